@@ -96,7 +96,7 @@ ok AS (
     SELECT * FROM rd2
     WHERE strpos(umi, 'N') = 0 AND umi NOT IN ('AAAAAAAA', 'CCCCCCCC', 'GGGGGGGG', 'TTTTTTTT')
 ),
-rawset AS (SELECT DISTINCT raw_cb FROM ok),
+rawset AS (SELECT DISTINCT raw_cb FROM rd2),
 cmap AS (
     SELECT r.raw_cb,
            CASE WHEN r.raw_cb IN (SELECT cb FROM wl) THEN r.raw_cb
