@@ -113,3 +113,53 @@ counted AS (
     WHERE ok.sample_id <> 'Undetermined' AND m.status IN ('exact', 'corrected')
       AND length(ok.ins) >= 15
 )"""
+
+# Annotation lines as parsed rows: the nine fields, comments and empty lines
+# dropped, a trailing carriage return removed.
+def ann_fields_sql(catalogs: list[str]) -> str:
+    names = ", ".join(f"'{c}'" for c in catalogs)
+    return f"""
+ann AS (
+    SELECT catalog, line_no, regexp_replace(text, '\\r$', '') AS t FROM annotation_lines
+    WHERE catalog IN ({names})
+),
+ann2 AS (
+    SELECT catalog, line_no, string_split(t, chr(9)) AS f FROM ann
+    WHERE t <> '' AND NOT starts_with(t, '#')
+),
+rowsf AS (
+    SELECT catalog, line_no, f[1] AS chrom, f[2] AS source, f[3] AS type,
+           TRY_CAST(f[4] AS BIGINT) AS start, TRY_CAST(f[5] AS BIGINT) AS "end",
+           TRY_CAST(nullif(f[6], '.') AS DOUBLE) AS score, f[7] AS strand,
+           TRY_CAST(nullif(f[8], '.') AS INT) AS phase, f[9] AS attr
+    FROM ann2
+)"""
+
+
+def gff3_attr_sql(attr: str, key: str) -> str:
+    """First value of a GFF3 attribute (the first comma item of its first occurrence)."""
+    return (
+        f"list_filter(list_transform(string_split({attr}, ';'), lambda p: "
+        f"CASE WHEN strpos(p, '=') > 0 AND split_part(p, '=', 1) = '{key}' "
+        f"THEN string_split(substr(p, strpos(p, '=') + 1), ',')[1] END), lambda x: x IS NOT NULL)[1]"
+    )
+
+
+_GTF_PAIR_SQL = '([^\\s;"]+)\\s+("[^"]*"|[^;]*)'
+
+
+def gtf_attrs_sql(attr: str) -> str:
+    """GTF attributes as a list of {key, value} structs with quotes removed."""
+    k = f"regexp_extract_all({attr}, '{_GTF_PAIR_SQL}', 1)"
+    v = f"regexp_extract_all({attr}, '{_GTF_PAIR_SQL}', 2)"
+    return (
+        f"list_transform(range(1, len({k}) + 1), lambda i: {{'key': {k}[i], 'value': "
+        f"CASE WHEN starts_with(trim({v}[i]), '\"') AND ends_with(trim({v}[i]), '\"') "
+        f"AND length(trim({v}[i])) >= 2 THEN substr(trim({v}[i]), 2, length(trim({v}[i])) - 2) "
+        f"ELSE trim({v}[i]) END}})"
+    )
+
+
+def gtf_attr_sql(attrs: str, key: str, last: bool = False) -> str:
+    idx = -1 if last else 1
+    return f"list_filter({attrs}, lambda a: a.key = '{key}')[{idx}].value"
