@@ -28,13 +28,19 @@ def revcomp(seq) -> Column:
 
 
 def hamming_sql(a: str, b: str, n_mismatch: bool = True) -> str:
-    """SQL text of :func:`hamming` over two SQL expressions."""
-    pa, pb = f"substr({a}, i, 1)", f"substr({b}, i, 1)"
-    cond = f"{pa} != {pb}"
+    """SQL text of :func:`hamming` over two SQL expressions.
+
+    Both strings are split into characters once and compared pairwise, so the
+    cost is linear in the length (character-indexed ``substr`` would walk the
+    string from its start for every position).
+    """
+    cond = "x != y"
     if n_mismatch:
-        cond += f" OR {pa} = 'N' OR {pb} = 'N'"
-    n = f"greatest(length({a}), length({b}))"
-    return f"CAST(IF({n} = 0, 0, size(filter(sequence(1, {n}), i -> {cond}))) AS INT)"
+        cond += " OR x = 'N' OR y = 'N'"
+    return (
+        f"CAST(size(filter(zip_with(split({a}, ''), split({b}, ''), "
+        f"(x, y) -> coalesce({cond}, true)), z -> z)) AS INT)"
+    )
 
 
 def hamming(a, b, n_mismatch: bool = True) -> Column:
@@ -43,33 +49,23 @@ def hamming(a, b, n_mismatch: bool = True) -> Column:
     Positions past the end of the shorter string count as differences, so
     strings of unequal length compare over the shorter with the excess added.
     With ``n_mismatch`` an ``N`` on either side always counts as a difference.
-    Arguments are column names or SQL expressions given as strings, or Columns.
+    Arguments are column names (or SQL expressions given as strings) or Columns.
     """
     if isinstance(a, str) and isinstance(b, str):
         return F.expr(hamming_sql(_sql_ref(a), _sql_ref(b), n_mismatch))
-    return _hamming_cols(col_of(a), col_of(b), n_mismatch)
-
-
-def _sql_ref(name: str) -> str:
-    return name if any(ch in name for ch in "(). ") else f"`{name}`"
-
 
-def _hamming_cols(a: Column, b: Column, n_mismatch: bool) -> Column:
-    n = F.greatest(F.length(a), F.length(b))
-
-    def differs(i: Column) -> Column:
-        x = a.substr(i, F.lit(1))
-        y = b.substr(i, F.lit(1))
+    def differs(x: Column, y: Column) -> Column:
         p = x != y
         if n_mismatch:
             p = p | (x == F.lit("N")) | (y == F.lit("N"))
-        return p
+        return F.coalesce(p, F.lit(True))
 
-    return (
-        F.when(n == 0, F.lit(0))
-        .otherwise(F.size(F.filter(F.sequence(F.lit(1), n), differs)))
-        .cast("int")
-    )
+    pairs = F.zip_with(F.split(col_of(a), ""), F.split(col_of(b), ""), differs)
+    return F.size(F.filter(pairs, lambda z: z)).cast("int")
+
+
+def _sql_ref(name: str) -> str:
+    return name if any(ch in name for ch in "(). ") else f"`{name}`"
 
 
 def clean_dna(c) -> Column:

@@ -165,3 +165,23 @@ def strand_rank(strand: str = "strand") -> Column:
 def genomic_order(chrom: str = "chrom", strand: str = "strand") -> list[Column]:
     """Sort keys of the merged catalogue: natural chromosome, strand, start, end."""
     return [natural_chrom_rank(chrom), F.col(chrom), strand_rank(strand), F.col("start"), F.col("end")]
+
+
+def running_sum(
+    df: DataFrame, order: str, col: str, out: str, by: list[str] | None = None, bucket: int = BUCKET
+) -> DataFrame:
+    """Add ``out``: the sum of ``col`` over rows strictly before each row in ``order``.
+
+    ``order`` is a numeric key unique within ``by``. Sums run inside buckets of
+    the key and each bucket's starting total comes from a summary with one row
+    per bucket, so no task sees more than a bucket.
+    """
+    by = list(by or [])
+    work = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket)).cast("long"))
+    w_in = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    work = work.withColumn("_in", F.coalesce(F.sum(col).over(w_in), F.lit(0)))
+    totals = work.groupBy(*by, "_b").agg(F.sum(col).alias("_t"))
+    w_carry = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*by, "_b", F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_carry"))
+    out_df = work.join(carry, by + ["_b"], "left")
+    return out_df.withColumn(out, (F.col("_in") + F.col("_carry")).cast("long")).drop("_b", "_in", "_carry")
