@@ -104,7 +104,8 @@ def counted_molecule_reads(
     at least ``min_len`` bases. Reads are pre-aggregated per raw barcode before
     the barcode mapping (from ``cb_mapping``) is joined, so the join sees one
     row per molecule and raw barcode rather than one per read, and a hot cell
-    is already collapsed map-side.
+    is already collapsed map-side. ``rep_read`` is the smallest read id of the
+    molecule, its representative read.
     """
     eligible = reads.filter(
         (F.col("sample_id") != UNDETERMINED)
@@ -112,12 +113,12 @@ def counted_molecule_reads(
         & (F.col("insert_len") >= min_len)
     )
     per_raw = eligible.groupBy("run_id", "sample_id", "raw_cb", "insert", "umi").agg(
-        F.count(F.lit(1)).alias("reads")
+        F.count(F.lit(1)).alias("reads"), F.min("read_id").alias("rep")
     )
     accepted = mapping.filter(F.col("cb_status").isin(EXACT, CORRECTED))
     mapped = per_raw.join(accepted, F.col("raw_cb") == F.col("_raw"), "inner")
     return mapped.groupBy("run_id", "sample_id", "cb", "insert", "umi").agg(
-        F.sum("reads").alias("reads")
+        F.sum("reads").alias("reads"), F.min("rep").alias("rep_read")
     )
 
 
