@@ -137,15 +137,13 @@ def distinct_clusters(clusters: DataFrame, columns: list[str]) -> DataFrame:
     return clusters.select(*cols).dropDuplicates(["read_id"])
 
 
-def assign_samples(
-    clusters: DataFrame, samples: DataFrame, mismatches: int = INDEX_MISMATCHES
-) -> DataFrame:
-    """Assign distinct clusters of accepted runs to samples by the index read.
+def index_lookup(samples: DataFrame, mismatches: int = INDEX_MISMATCHES) -> tuple[DataFrame, DataFrame]:
+    """Accepted runs and the index-neighbour lookup of their samples.
 
-    ``clusters`` must already hold one row per read_id and an ``i1_seq``
-    column. Adds project_id, sample_id and index_mismatches; unassigned
-    clusters (and a null index read) go to 'Undetermined' with a null
-    distance. Clusters of rejected runs are dropped.
+    The lookup has (_run, _key, _project, _sample, _dist). Both are derived
+    from the sheet entries of accepted runs, which are persisted and counted
+    once; they carry a broadcast hint only when that count keeps the lookup
+    small.
     """
     sheet, n = persisted_count(
         sheet_entries(samples).join(accepted_runs(samples), "run_id", "left_semi")
@@ -154,7 +152,6 @@ def assign_samples(
     small = n * 41 <= BROADCAST_MAX_ROWS
     runs = broadcast_if(sheet.select("run_id").distinct(), small)
     neighbours = index_neighbours(sheet, mismatches)
-    kept = clusters.join(runs, "run_id", "left_semi")
     lookup = broadcast_if(
         neighbours.select(
             F.col("run_id").alias("_run"),
@@ -165,6 +162,21 @@ def assign_samples(
         ),
         small,
     )
+    return runs, lookup
+
+
+def assign_samples(
+    clusters: DataFrame, samples: DataFrame, mismatches: int = INDEX_MISMATCHES
+) -> DataFrame:
+    """Assign distinct clusters of accepted runs to samples by the index read.
+
+    ``clusters`` must already hold one row per read_id and an ``i1_seq``
+    column. Adds project_id, sample_id and index_mismatches; unassigned
+    clusters (and a null index read) go to 'Undetermined' with a null
+    distance. Clusters of rejected runs are dropped.
+    """
+    runs, lookup = index_lookup(samples, mismatches)
+    kept = clusters.join(runs, "run_id", "left_semi")
     hit = kept.join(
         lookup, (F.col("run_id") == F.col("_run")) & (F.col("i1_seq") == F.col("_key")), "left"
     )
