@@ -18,9 +18,10 @@ Plan:
 
 The seed table is size-checked. When small it is broadcast and probed while
 the genome blocks stream through the explode, so the genome is never
-shuffled and a block's sequence is never copied per position. Above the
-limit the genome k-mers are shuffled against the seeds without the block
-text, and candidates fetch their window from the blocks in a second join.
+shuffled. Above the limit the genome k-mers (with their short windows) are
+shuffled against the seeds. A block's sequence is never copied per
+position: each position carries only its k-mer and windows as long as the
+longest insert.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ EXACT_SEED = 16
 HALF_SEED = 10
 # Seeds above this count are joined by shuffle instead of broadcast.
 SEED_BROADCAST_ROWS = 5_000_000
+# Bases per genome block; each exploded position carries two windows, never the block.
+BLOCK = 1 << 14
 
 
 def _queries(inserts: DataFrame) -> DataFrame:
@@ -55,32 +58,43 @@ def _queries(inserts: DataFrame) -> DataFrame:
     ).select("insert", F.col("_s.strand").alias("strand"), F.col("_s.q").alias("q"))
 
 
-def _probe(blocks: DataFrame, seeds: DataFrame, k: int, small: bool, span_ext: bool) -> DataFrame:
+def _probe(
+    blocks: DataFrame, seeds: DataFrame, k: int, small: bool, span_ext: bool, width: int
+) -> DataFrame:
     """Genome positions whose k-mer equals a seed; returns candidates with their window.
 
     ``seeds`` has (key, insert, strand, q, n, seed_off). A candidate starts at
     ``pos - seed_off`` (0-based in the block) and must start inside the block
     core. With ``span_ext`` positions in the block extension are probed too,
     for seeds that sit at the end of the query.
+
+    Each block is turned into an array of (pos, k-mer, forward window,
+    backward window) in one expression and then exploded, so a generated row
+    carries at most ``2 * width`` bases and never the block itself. The forward
+    window starts at the position, the backward window ends at the k-mer's
+    end; a seed at offset 0 reads its window from the first, a seed at the end
+    of the query from the second.
     """
-    limit = "length(seq) - {k}".format(k=k) if span_ext else "core_len - 1"
+    limit = f"length(seq) - {k}" if span_ext else "core_len - 1"
     # Block sequences are binary, so slicing at a byte offset is O(1).
     seeds = seeds.withColumn("key", F.col("key").cast("binary"))
+    bwd = f", 'bwd', substr(seq, greatest(p + {k} - {width}, 0) + 1, least({width}, p + {k}))" if span_ext else ""
+    items = (
+        f"transform(IF({limit} >= 0, sequence(0, {limit}), array()), p -> named_struct("
+        f"'pos', p, 'key', substr(seq, p + 1, {k}), 'fwd', substr(seq, p + 1, {width}){bwd}))"
+    )
     pos = blocks.select(
-        "chrom", "block_id", "block_start", "core_len", "seq",
-        F.explode(F.expr(f"sequence(0, greatest({limit}, -1))")).alias("pos"),
-    ).filter(F.col("pos") >= 0)
-    if small:
-        kmers = pos.withColumn("key", F.expr(f"substr(seq, pos + 1, {k})"))
-        cand = kmers.join(F.broadcast(seeds), "key")
-    else:
-        kmers = pos.select("chrom", "block_id", "pos", F.expr(f"substr(seq, pos + 1, {k})").alias("key"))
-        hits = kmers.join(seeds, "key")
-        cand = hits.join(blocks, ["chrom", "block_id"])
+        "chrom", "block_start", "core_len", F.explode(F.expr(items)).alias("_p")
+    ).select("chrom", "block_start", "core_len", "_p.*")
+    cand = pos.join(F.broadcast(seeds) if small else seeds, "key")
     cand = cand.withColumn("start0", F.col("pos") - F.col("seed_off")).filter(
         (F.col("start0") >= 0) & (F.col("start0") < F.col("core_len"))
     )
-    return cand.withColumn("window", F.expr("CAST(substr(seq, start0 + 1, n) AS STRING)")).filter(
+    if span_ext:
+        win = "IF(seed_off = 0, substr(fwd, 1, n), substr(bwd, length(bwd) - n + 1, n))"
+    else:
+        win = "substr(fwd, 1, n)"
+    return cand.withColumn("window", F.expr(f"CAST({win} AS STRING)")).filter(
         F.length("window") == F.col("n")
     ).select(
         "insert", "strand", "q", "n", "chrom", "seed_off",
@@ -101,7 +115,8 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     ins = ins.persist(StorageLevel.MEMORY_AND_DISK)
     stats = ins.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("insert")).alias("longest")).first()
     n_ins, longest = stats["n"], stats["longest"] or 0
-    blocks = genome_blocks(chunks, overlap=max(256, longest)).withColumn(
+    width = max(256, longest)
+    blocks = genome_blocks(chunks, block=BLOCK, overlap=width).withColumn(
         "seq", F.col("seq").cast("binary")
     )
     queries = _queries(ins).withColumn("n", F.length("q"))
@@ -112,7 +127,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         F.lit(0).alias("seed_off"),
     )
     small = n_ins * 2 <= SEED_BROADCAST_ROWS
-    exact = _probe(blocks, seeds1, EXACT_SEED, small, span_ext=False).filter(
+    exact = _probe(blocks, seeds1, EXACT_SEED, small, span_ext=False, width=width).filter(
         F.col("window") == F.col("q")
     ).select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm"))
     exact = exact.persist()
@@ -135,7 +150,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         ).alias("_seed"),
     ).select(F.col("_seed.key").alias("key"), "insert", "strand", "q", "n", F.col("_seed.seed_off").alias("seed_off"))
     seeds2 = seeds2.filter(F.instr("key", "N") == 0)
-    cand = _probe(blocks, seeds2, HALF_SEED, small, span_ext=True)
+    cand = _probe(blocks, seeds2, HALF_SEED, small, span_ext=True, width=width)
     first_exact = F.expr(
         f"substr(window, 1, {HALF_SEED}) = substr(q, 1, {HALF_SEED}) AND instr(substr(q, 1, {HALF_SEED}), 'N') = 0"
     )

@@ -50,6 +50,25 @@ def matches(c: Column, pattern: str) -> Column:
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
+def filter_features(
+    df: DataFrame, col: str, keep: list[str] | None = None, drop: list[str] | None = None
+) -> DataFrame:
+    """Keep rows whose ``col`` is in ``keep`` and drop rows whose value is in ``drop``.
+
+    A null is in no list, so a drop list keeps null rows and a keep list drops them.
+    """
+    if keep is not None:
+        df = df.filter(in_list(F.col(col), keep))
+    if drop is not None:
+        df = df.filter(~in_list(F.col(col), drop))
+    return df
+
+
+def replace_rows(df: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in ``changed``, plus the changed rows."""
+    return df.join(changed.select(key), key, "left_anti").unionByName(changed, allowMissingColumns=True)
+
+
 def expand_rows(df: DataFrame, n: Column) -> DataFrame:
     """Repeat each row ``n`` times in place; ``copy`` (0-based) numbers the copies."""
     return df.select("*", F.posexplode(F.array_repeat(F.lit(0), n.cast("int"))).alias("copy", "_z")).drop("_z")
@@ -91,7 +110,7 @@ def mirbase_genes(raw: DataFrame) -> DataFrame:
     primaries = rows.filter(prim)
     primaries = make_unique(primaries, "ID", "_", "line_no")
     primaries = make_unique(primaries, "Name", "-", "line_no")
-    rows = primaries.unionByName(rows.filter(~prim | F.col("type").isNull()))
+    rows = replace_rows(rows, primaries, "line_no")
     rows = make_unique(rows, "Name", "_", "line_no")
     rows = expand_rows(rows, F.when(F.col("type") == "miRNA", 2).otherwise(1))
     mature = matches(F.col("ID"), "MIM")
@@ -307,7 +326,7 @@ def gencode_clean(raw: DataFrame) -> DataFrame:
     A null tag or biotype is in no list, so untagged rows and rows without a
     gene type stay.
     """
-    rows = gencode_tags(raw).filter(~in_list(F.col("tag"), GENCODE_DROP_TAGS))
+    rows = filter_features(gencode_tags(raw), "tag", drop=GENCODE_DROP_TAGS)
     rows = rows.withColumns(
         {
             "gene_id": attr_first("gene_id"),
@@ -318,8 +337,8 @@ def gencode_clean(raw: DataFrame) -> DataFrame:
             "transcript_biotype": attr_first("transcript_type"),
             "exon_id": attr_first("exon_id"),
         }
-    ).filter(~in_list(F.col("gene_biotype"), GENCODE_DROP_BIOTYPES))
-    return conform(rows, ["line_no"])
+    )
+    return conform(filter_features(rows, "gene_biotype", drop=GENCODE_DROP_BIOTYPES), ["line_no"])
 
 
 # --- RefSeq ----------------------------------------------------------------

@@ -71,18 +71,64 @@ def _merges(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def umi_components(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
-    """Per group: reads, distinct UMIs and molecules (connected components of one-substitution links).
+def _directional(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Directional grouping: a UMI absorbs a neighbour with at most about half its reads.
 
-    Spark finds the edges; only groups that have at least one edge are passed,
-    as their edge list, to a grouped Arrow function that counts unions. A
-    group's edges are bounded by the UMI space (4^8 values), whatever the
-    group's read count.
+    Edges run a -> b when count(a) >= 2 * count(b) - 1. Groups grow from the
+    most-read UMIs along edges to UMIs not yet grouped; ``merges`` is the
+    number of UMIs absorbed into another's group.
+    """
+    counts = dict(zip(pdf["umi_a"], pdf["n_a"]))
+    counts.update(zip(pdf["umi_b"], pdf["n_b"]))
+    out_edges: dict[str, list[str]] = {u: [] for u in counts}
+    for a, b, na, nb in zip(pdf["umi_a"], pdf["umi_b"], pdf["n_a"], pdf["n_b"]):
+        if na >= 2 * nb - 1:
+            out_edges[a].append(b)
+        if nb >= 2 * na - 1:
+            out_edges[b].append(a)
+    seen: set[str] = set()
+    groups = 0
+    for u in sorted(counts, key=lambda x: (-counts[x], x)):
+        if u in seen:
+            continue
+        groups += 1
+        stack = [u]
+        seen.add(u)
+        while stack:
+            for v in out_edges[stack.pop()]:
+                if v not in seen:
+                    seen.add(v)
+                    stack.append(v)
+    out = pdf.iloc[:1][[c for c in pdf.columns if c not in ("umi_a", "umi_b", "n_a", "n_b")]].copy()
+    out["merges"] = len(counts) - groups
+    return out
+
+
+def umi_components(mol: DataFrame, keys: list[str] = KEYS, method: str = "cluster") -> DataFrame:
+    """Per group: reads, distinct UMIs and molecules.
+
+    'cluster': connected components of one-substitution links. 'directional':
+    a UMI only absorbs a neighbour with at most about half its reads.
+    'exact': every distinct UMI is a molecule. Spark finds the edges; only
+    groups with at least one edge are passed, as their edge list, to a grouped
+    Arrow function. A group's edges are bounded by the UMI space (4^8 values),
+    whatever the group's read count.
     """
     groups = mol.groupBy(*keys).agg(F.count(F.lit(1)).alias("umis"), F.sum("reads").alias("reads"))
+    if method == "exact":
+        return groups.withColumn("molecules", F.col("umis")).select(*keys, "reads", "umis", "molecules")
     edges = umi_edges(mol, keys)
     schema = ", ".join(f"{k} string" for k in keys) + ", merges long"
-    merges = edges.groupBy(*keys).applyInPandas(_merges, schema)
+    if method == "cluster":
+        merges = edges.groupBy(*keys).applyInPandas(_merges, schema)
+    elif method == "directional":
+        n = mol.select(*keys, "umi", "reads")
+        edges = edges.join(
+            n.withColumnsRenamed({"umi": "umi_a", "reads": "n_a"}), keys + ["umi_a"]
+        ).join(n.withColumnsRenamed({"umi": "umi_b", "reads": "n_b"}), keys + ["umi_b"])
+        merges = edges.groupBy(*keys).applyInPandas(_directional, schema)
+    else:
+        raise ValueError(f"unknown UMI method {method}")
     return (
         groups.join(merges, keys, "left")
         .withColumn("molecules", F.col("umis") - F.coalesce(F.col("merges"), F.lit(0)))

@@ -68,3 +68,29 @@ def trim_report(df: DataFrame, min_len: int = MIN_INSERT) -> DataFrame:
         F.count_if(F.col("insert_len") >= min_len).alias("kept"),
         F.count_if(F.col("insert_len") < min_len).alias("too_short"),
     )
+
+
+def split_cycles(
+    df: DataFrame,
+    col: str = "cycles",
+    names: tuple[str, ...] = ("r1", "i1", "r2", "r3"),
+    lengths: tuple[int | None, ...] = (8, 8, 16, None),
+) -> DataFrame:
+    """Cut a cluster's bases and qualities (``col`` as struct<seq, qual>) into reads by a cycle mask.
+
+    ``lengths`` gives the cycles of each read in order (``y*,I*,y*,y*``); None
+    takes the rest. A short cluster yields short reads, never masked or padded.
+    """
+    out = df
+    start = 1
+    for name, n in zip(names, lengths):
+        take = F.lit(1 << 20) if n is None else F.lit(n)
+        out = out.withColumn(
+            name,
+            F.struct(
+                F.col(f"{col}.seq").substr(F.lit(start), take).alias("seq"),
+                F.col(f"{col}.qual").substr(F.lit(start), take).alias("qual"),
+            ),
+        )
+        start += n or 0
+    return out

@@ -52,8 +52,24 @@ def feature_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     return out.groupBy("run_id", "sample_id", "status").agg(F.count(F.lit(1)).alias("reads"))
 
 
+def molecule_gene_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The counted molecule table (persisted) and the gene sets of its distinct inserts.
+
+    Only inserts that carry counted molecules are aligned, and the clusters are
+    de-duplicated once for both.
+    """
+    mol = molecule_reads(spark, folder).persist()
+    return mol, gn.insert_genes(placements_of(spark, folder, mol), catalogue_genes(spark, folder))
+
+
+def placements_of(spark: SparkSession, folder: str, mol: DataFrame) -> DataFrame:
+    """Accepted placements of the distinct inserts of a molecule table."""
+    return align.accepted(align.place_inserts(mol.select("insert"), genome_chunks(spark, folder)))
+
+
 def _gene_molecules(spark: SparkSession, folder: str) -> DataFrame:
-    return gn.gene_molecules(molecule_reads(spark, folder), insert_gene_sets(spark, folder))
+    mol, sets = molecule_gene_sets(spark, folder)
+    return gn.gene_molecules(mol, sets)
 
 
 def cell_gene_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +144,8 @@ def tag_alignments(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     """One representative read per molecule, grouped by cell, with the molecule's genes."""
-    mol = molecule_reads(spark, folder)
-    sets = insert_gene_sets(spark, folder).select("insert", "genes")
-    out = mol.join(sets, "insert", "left")
+    mol, sets = molecule_gene_sets(spark, folder)
+    out = mol.join(sets.select("insert", "genes"), "insert", "left")
     return out.select(
         "run_id", "sample_id", "cb", "umi", "insert",
         F.coalesce(F.col("genes"), F.array().cast("array<string>")).alias("genes"),
@@ -142,8 +157,9 @@ def mature_mirna_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cell by mature-miRNA molecules for inserts lying inside exactly one padded mature interval."""
     mature = cat.mature_level(cat.mirgenedb_genes(_gff3(spark, folder, "mirgenedb")))
     genes = gn.gene_rows(mature)
-    sets = gn.insert_genes(kept_placements(spark, folder), genes, contained=True)
-    mg = gn.gene_molecules(molecule_reads(spark, folder), sets)
+    mol = molecule_reads(spark, folder).persist()
+    sets = gn.insert_genes(placements_of(spark, folder, mol), genes, contained=True)
+    mg = gn.gene_molecules(mol, sets)
     return gn.single_gene_counts(mg).select(
         "run_id", "sample_id", "cb", F.col("gene_id").alias("mature_id"), "umis", "reads"
     )
@@ -160,7 +176,8 @@ def count_by_biotype_round(spark: SparkSession, folder: str) -> DataFrame:
     small = feats.filter((F.col("assignation_round") == "small") & (F.col("type") == "gene"))
     long_exon = feats.filter((F.col("assignation_round") == "long") & (F.col("type") == "exon"))
     long_gene = feats.filter((F.col("assignation_round") == "long") & (F.col("type") == "gene"))
-    placed = kept_placements(spark, folder).persist()
+    mol = molecule_reads(spark, folder).persist()
+    placed = placements_of(spark, folder, mol).persist()
     per_round = []
     for order, (name, rows) in enumerate(
         [("small", small), ("long_exon", long_exon), ("long_gene", long_gene)]
@@ -174,7 +191,6 @@ def count_by_biotype_round(spark: SparkSession, folder: str) -> DataFrame:
     chosen = allr.withColumn("_r", F.row_number().over(first)).filter("_r = 1").select(
         "insert", "round", "genes"
     )
-    mol = molecule_reads(spark, folder).join(chosen, "insert")
-    return mol.groupBy("run_id", "sample_id", "cb", "round").agg(
+    return mol.join(chosen, "insert").groupBy("run_id", "sample_id", "cb", "round").agg(
         F.count_distinct("umi", "genes").alias("molecules"), F.sum("reads").alias("reads")
     )
