@@ -26,11 +26,10 @@ longest insert.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from picoseq.functions.dna import hamming_sql, revcomp
 from picoseq.sources.genome import genome_blocks
 
@@ -77,7 +76,7 @@ def _probe(
     """
     limit = f"length(seq) - {k}" if span_ext else "core_len - 1"
     # Block sequences are binary, so slicing at a byte offset is O(1).
-    seeds = seeds.withColumn("key", F.col("key").cast("binary"))
+    seeds = seeds.withColumn("key", F.col("key").cast("binary")).drop("k")
     bwd = f", 'bwd', substr(seq, greatest(p + {k} - {width}, 0) + 1, least({width}, p + {k}))" if span_ext else ""
     items = (
         f"transform(IF({limit} >= 0, sequence(0, {limit}), array()), p -> named_struct("
@@ -119,6 +118,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     blocks = genome_blocks(chunks, block=BLOCK, overlap=width).withColumn(
         "seq", F.col("seq").cast("binary")
     )
+    small = n_ins * 2 <= SEED_BROADCAST_ROWS
     queries = _queries(ins).withColumn("n", F.length("q"))
 
     # Pass 1: exact placements, seeded by the first 16 bases.
@@ -126,7 +126,6 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         F.col("q").substr(1, EXACT_SEED).alias("key"), "insert", "strand", "q", "n",
         F.lit(0).alias("seed_off"),
     )
-    small = n_ins * 2 <= SEED_BROADCAST_ROWS
     exact = _probe(blocks, seeds1, EXACT_SEED, small, span_ext=False, width=width).filter(
         F.col("window") == F.col("q")
     ).select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm"))
@@ -137,24 +136,30 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         exact.select("insert"), "insert", "left_anti"
     )
     q2 = _queries(rest).withColumn("n", F.length("q"))
+    # One of the two halves is exact; its outer 10 bases are the seed.
+    q2 = q2.withColumn("k", F.lit(HALF_SEED))
     seeds2 = q2.select(
-        "insert", "strand", "q", "n",
+        "insert", "strand", "q", "n", "k",
         F.explode(
             F.array(
-                F.struct(F.col("q").substr(1, HALF_SEED).alias("key"), F.lit(0).alias("seed_off")),
-                F.struct(
-                    F.expr(f"substr(q, n - {HALF_SEED} + 1, {HALF_SEED})").alias("key"),
-                    (F.col("n") - HALF_SEED).alias("seed_off"),
-                ),
+                F.struct(F.expr("substr(q, 1, k)").alias("key"), F.lit(0).alias("seed_off")),
+                F.struct(F.expr("substr(q, n - k + 1, k)").alias("key"), (F.col("n") - F.col("k")).alias("seed_off")),
             )
         ).alias("_seed"),
-    ).select(F.col("_seed.key").alias("key"), "insert", "strand", "q", "n", F.col("_seed.seed_off").alias("seed_off"))
+    ).select(F.col("_seed.key").alias("key"), "k", "insert", "strand", "q", "n", F.col("_seed.seed_off").alias("seed_off"))
     seeds2 = seeds2.filter(F.instr("key", "N") == 0)
     cand = _probe(blocks, seeds2, HALF_SEED, small, span_ext=True, width=width)
-    first_exact = F.expr(
-        f"substr(window, 1, {HALF_SEED}) = substr(q, 1, {HALF_SEED}) AND instr(substr(q, 1, {HALF_SEED}), 'N') = 0"
+    half = "CAST(floor(n / 2) AS INT)"
+    first_half = f"substr(window, 1, {half}) = substr(q, 1, {half}) AND instr(substr(q, 1, {half}), 'N') = 0"
+    last_half = (
+        f"substr(window, n - {half} + 1, {half}) = substr(q, n - {half} + 1, {half}) "
+        f"AND instr(substr(q, n - {half} + 1, {half}), 'N') = 0"
+    )
+    # A candidate must have its seed's half exact; one found from both seeds is
+    # kept only from the first.
+    cand = cand.filter(
+        F.expr(f"IF(seed_off = 0, {first_half}, ({last_half}) AND NOT ({first_half}))")
     )
-    cand = cand.filter((F.col("seed_off") == 0) | ~first_exact)
     one = cand.withColumn("nm", F.expr(hamming_sql("window", "q", True))).filter(
         (F.col("nm") == 1) & (F.col("n") * 1 >= 20 * F.col("nm")) & (F.col("n") - F.col("nm") >= MIN_MATCHED)
     ).select("insert", "chrom", "start", "strand", "n", "nm")
