@@ -18,10 +18,8 @@ Plan:
 
 The seed table is size-checked. When small it is broadcast and probed while
 the genome blocks stream through the explode, so the genome is never
-shuffled. Above the limit the genome k-mers (with their short windows) are
-shuffled against the seeds. A block's sequence is never copied per
-position: each position carries only its k-mer and windows as long as the
-longest insert.
+shuffled. Above the limit only (block, position, k-mer) rows are shuffled
+against the seeds and candidates fetch their windows afterwards.
 """
 
 from __future__ import annotations
@@ -67,33 +65,27 @@ def _probe(
     core. With ``span_ext`` positions in the block extension are probed too,
     for seeds that sit at the end of the query.
 
-    Each block is turned into an array of (pos, k-mer, forward window,
-    backward window) in one expression and then exploded, so a generated row
-    carries at most ``2 * width`` bases and never the block itself. The forward
-    window starts at the position, the backward window ends at the k-mer's
-    end; a seed at offset 0 reads its window from the first, a seed at the end
-    of the query from the second.
+    With broadcast seeds the explode, the k-mer slice, the hash probe and the
+    window slice fuse into one code-generated stage: a position only refers to
+    its block's (binary, 16 KiB) sequence and only matching positions produce
+    a row. With shuffled seeds only (block, position, k-mer) moves, and the
+    candidates fetch their window from the blocks afterwards.
     """
     limit = f"length(seq) - {k}" if span_ext else "core_len - 1"
-    # Block sequences are binary, so slicing at a byte offset is O(1).
     seeds = seeds.withColumn("key", F.col("key").cast("binary")).drop("k")
-    bwd = f", 'bwd', substr(seq, greatest(p + {k} - {width}, 0) + 1, least({width}, p + {k}))" if span_ext else ""
-    items = (
-        f"transform(IF({limit} >= 0, sequence(0, {limit}), array()), p -> named_struct("
-        f"'pos', p, 'key', substr(seq, p + 1, {k}), 'fwd', substr(seq, p + 1, {width}){bwd}))"
-    )
     pos = blocks.select(
-        "chrom", "block_start", "core_len", F.explode(F.expr(items)).alias("_p")
-    ).select("chrom", "block_start", "core_len", "_p.*")
-    cand = pos.join(F.broadcast(seeds) if small else seeds, "key")
+        "chrom", "block_id", "block_start", "core_len", "seq",
+        F.explode(F.expr(f"IF({limit} >= 0, sequence(0, {limit}), array())")).alias("pos"),
+    )
+    if small:
+        cand = pos.withColumn("key", F.expr(f"substr(seq, pos + 1, {k})")).join(F.broadcast(seeds), "key")
+    else:
+        keys = pos.select("chrom", "block_id", "pos", F.expr(f"substr(seq, pos + 1, {k})").alias("key"))
+        cand = keys.join(seeds, "key").join(blocks, ["chrom", "block_id"])
     cand = cand.withColumn("start0", F.col("pos") - F.col("seed_off")).filter(
         (F.col("start0") >= 0) & (F.col("start0") < F.col("core_len"))
     )
-    if span_ext:
-        win = "IF(seed_off = 0, substr(fwd, 1, n), substr(bwd, length(bwd) - n + 1, n))"
-    else:
-        win = "substr(fwd, 1, n)"
-    return cand.withColumn("window", F.expr(f"CAST({win} AS STRING)")).filter(
+    return cand.withColumn("window", F.expr("CAST(substr(seq, start0 + 1, n) AS STRING)")).filter(
         F.length("window") == F.col("n")
     ).select(
         "insert", "strand", "q", "n", "chrom", "seed_off",
@@ -157,9 +149,10 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     # A candidate must have its seed's half exact; one found from both seeds is
     # kept only from the first.
+    # The survivors are cached without their blocks before the per-base count.
     cand = cand.filter(
         F.expr(f"IF(seed_off = 0, {first_half}, ({last_half}) AND NOT ({first_half}))")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     one = cand.withColumn("nm", F.expr(hamming_sql("window", "q", True))).filter(
         (F.col("nm") == 1) & (F.col("n") * 1 >= 20 * F.col("nm")) & (F.col("n") - F.col("nm") >= MIN_MATCHED)
     ).select("insert", "chrom", "start", "strand", "n", "nm")
