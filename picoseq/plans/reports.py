@@ -49,30 +49,41 @@ def gather_reports(spark: SparkSession, folder: str) -> DataFrame:
     ).filter(F.col("kind").isNotNull())
 
 
+def _kind_dir(suffix: str) -> str:
+    return suffix.strip("_").replace(".", "_")
+
+
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Report files under ``root`` as one long table (sample, kind, line number, text).
+    """Reports written by :func:`write_reports` under ``root`` as one long table.
 
-    Lines are numbered per file from the scan order within that file.
+    Columns: run_id, sample_id, kind, text. The run and the report file name
+    come from the partition folders; the sample is the file name without its
+    suffix.
     """
-    from picoseq.operators.ordering import with_row_id
-
-    globs = [f"{root.rstrip('/')}/**/*{suffix}" for suffix in REPORT_SUFFIXES]
-    df = spark.read.option("recursiveFileLookup", "true").text(globs).select(
-        F.col("_metadata.file_name").alias("_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("text"),
-    )
-    kind, sample = _kind_and_sample(F.col("_name"))
-    out = df.select(sample.alias("sample_id"), kind.alias("kind"), "path", "_seq", "text")
-    return with_row_id(out, ["_seq"], by=["path"], name="line_no").drop("_seq")
+    parts = []
+    for suffix, kind in REPORT_SUFFIXES.items():
+        path = f"{root.rstrip('/')}/{_kind_dir(suffix)}"
+        df = spark.read.option("basePath", path).text(path)
+        parts.append(
+            df.select(
+                F.col("run_id").cast("string").alias("run_id"),
+                F.expr(f"substr(file, 1, length(file) - {len(suffix)})").alias("sample_id"),
+                F.lit(kind).alias("kind"),
+                F.col("value").alias("text"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def write_reports(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the four report kinds per sample as ``<out>/<run>/<sample><suffix>`` text files.
+    """Write the four report kinds per sample under ``<out>/<kind>/run_id=<run>/file=<sample><suffix>/``.
 
     Each report is rendered by Spark into text lines and written with
-    ``partitionBy`` on run and file name, one folder per report file.
+    ``partitionBy`` on run and file name, one folder per report file, its
+    lines in order across the part files.
     """
     from picoseq.plans import counts, genes
 
@@ -105,7 +116,7 @@ def write_reports(spark: SparkSession, folder: str, out: str) -> None:
             .select("run_id", "file", "value")
             .write.mode("overwrite")
             .partitionBy("run_id", "file")
-            .text(f"{out.rstrip('/')}/{suffix.strip('_').replace('.', '_')}")
+            .text(f"{out.rstrip('/')}/{_kind_dir(suffix)}")
         )
 
 
