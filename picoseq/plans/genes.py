@@ -63,8 +63,9 @@ def molecule_gene_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def placements_of(spark: SparkSession, folder: str, mol: DataFrame) -> DataFrame:
-    """Accepted placements of the distinct inserts of a molecule table."""
-    return align.accepted(align.place_inserts(mol.select("insert"), genome_chunks(spark, folder)))
+    """Accepted placements of the distinct inserts of a molecule table (persisted: the
+    gene-set join reads them twice)."""
+    return align.accepted(align.place_inserts(mol.select("insert"), genome_chunks(spark, folder))).persist()
 
 
 def _gene_molecules(spark: SparkSession, folder: str) -> DataFrame:
