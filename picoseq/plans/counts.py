@@ -120,7 +120,8 @@ SELECT run_id, sample_id, status, count(*) AS reads FROM st GROUP BY ALL
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample: reads, valid-barcode share, saturation, called cells and medians."""
-    reads = inputs.assigned_reads(spark, folder).filter(F.col("sample_id") != UNDETERMINED)
+    # Read twice (per-sample totals and molecules): de-duplicated once.
+    reads = inputs.assigned_reads(spark, folder).filter(F.col("sample_id") != UNDETERMINED).persist()
     mapping = inputs.cb_mapping(spark, folder)
     per_sample = (
         reads.join(mapping, F.col("raw_cb") == F.col("_raw"), "left")
