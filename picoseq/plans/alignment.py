@@ -50,8 +50,9 @@ def align_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct read: run, insert and alignment outcome."""
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len")
-    outcome = align.insert_outcomes(reads.filter(F.col("insert_len") >= MIN_INSERT), placements(spark, folder))
+    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len").persist()
+    kept = reads.filter(F.col("insert_len") >= MIN_INSERT)
+    outcome = align.insert_outcomes(kept, align.place_inserts(kept, genome_chunks(spark, folder)))
     return reads.join(outcome.select("insert", "outcome", "loci"), "insert", "left").withColumn(
         "outcome", F.when(F.col("insert_len") < MIN_INSERT, "too_short").otherwise(F.col("outcome"))
     )

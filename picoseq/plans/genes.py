@@ -35,8 +35,9 @@ def insert_gene_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Per aligned read: the catalogue genes overlapping any of its placements on the same strand."""
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert")
-    sets = insert_gene_sets(spark, folder)
+    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len").persist()
+    sets = gn.insert_genes(placements_of(spark, folder, reads.filter(F.col("insert_len") >= MIN_INSERT)),
+                           catalogue_genes(spark, folder))
     out = reads.join(sets, "insert")
     return gn.feature_status(out).select(
         "run_id", "read_id", "insert", "genes", "gene_names",
@@ -46,8 +47,9 @@ def assign_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Reads per gene-assignment outcome per sample: unmapped, no gene, one gene, multi-gene."""
-    reads = inputs.assigned_reads(spark, folder).select("run_id", "sample_id", "insert")
-    sets = insert_gene_sets(spark, folder).select("insert", "genes")
+    reads = inputs.assigned_reads(spark, folder).select("run_id", "sample_id", "insert", "insert_len").persist()
+    placed = placements_of(spark, folder, reads.filter(F.col("insert_len") >= MIN_INSERT))
+    sets = gn.insert_genes(placed, catalogue_genes(spark, folder)).select("insert", "genes")
     out = gn.feature_status(reads.join(sets, "insert", "left"))
     return out.groupBy("run_id", "sample_id", "status").agg(F.count(F.lit(1)).alias("reads"))
 
