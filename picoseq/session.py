@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,24 +38,20 @@ def local_session(app: str = "picoseq", cores: str = "*", partitions: int = 8) -
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset.
+    """Return the session's checkpoint folder, which every executor must reach.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; that value is
-    always used as is. Only a session without one (a local run or a test) gets
-    a fresh temporary folder.
+    A cluster names it in ``spark.checkpoint.dir`` and Spark applies that
+    setting itself. A session without one keeps its checkpoints in a folder of
+    its SQL warehouse, which is shared by the same executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
-    if configured:
-        if current is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
     if current is not None:
         return current
-    folder = tempfile.mkdtemp(prefix="picoseq-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    )
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
