@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from picoseq.llm.tables import ascii_lower, read, row_key
-from picoseq.session import cut_lineage
+from picoseq.session import BROADCAST_MAX_ROWS, broadcast_if, cut_lineage
 
 WINDOW_WORDS = 13
 # A document is contaminated from this share of words inside windows (1 in 20).
@@ -44,7 +44,8 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 def keyed_by_rarest(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the word of each window that documents have least often, and its place (from 0)."""
-    wanted = windows.select(F.explode("gram").alias("word")).distinct()
+    wanted = cut_lineage(windows.select(F.explode("gram").alias("word")).distinct())
+    wanted = broadcast_if(wanted, wanted.count() <= BROADCAST_MAX_ROWS)
     seen = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = seen.join(wanted, "word", "left_semi").groupBy("word").count()
     places = windows.select("gram", "items", F.posexplode("gram").alias("place", "word"))
