@@ -36,30 +36,35 @@ LEARNING_RATE = 0.02
 DECAY = 1e-4
 GOOD = 0.7
 SEED = 11
-CACHED_WORDS = 500_000
 
 
-class WordSlots(dict):
-    """Slots of a word's spelling and shape, remembered for words already seen."""
+# Letters become A or a (bytes outside ASCII count as small letters), digits 9.
+SHAPES = bytes(
+    65 if 65 <= c <= 90 else 97 if 97 <= c <= 122 or c > 127 else 57 if 48 <= c <= 57 else c for c in range(256)
+)
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a" if m[0].islower() else "Aa", word[:64])
-        shape = re.sub(r"\d+", "9", shape)
-        slots = (zlib.crc32(word.encode(errors="replace")) % SLOTS, zlib.crc32(b"\0" + shape.encode(errors="replace")) % SLOTS)
-        if len(self) < CACHED_WORDS:
-            self[word] = slots
-        return slots
 
+class ShapeSlots(dict):
+    """Slot of a word's shape, in which a run of one sign counts once."""
 
-SAME_AS_BEFORE = zlib.crc32(b"\0=") % SLOTS
+    def __missing__(self, signs: bytes) -> int:
+        slot = zlib.crc32(b" " + re.sub(rb"(.)\1+", rb"\1", signs)) % SLOTS
+        if len(signs) < 64:
+            self[signs] = slot
+        return slot
 
 
-def document_slots(text: str | None, slots: WordSlots) -> np.ndarray:
-    """Two slots for each word; a word that repeats the one before has a shape of its own."""
-    words = (text or "").split()
-    found = np.fromiter((x for word in words for x in slots[word]), np.int64, 2 * len(words)).reshape(-1, 2)
-    again = np.flatnonzero(found[1:, 0] == found[:-1, 0]) + 1
-    found[again, 1] = SAME_AS_BEFORE
+SAME_AS_BEFORE = zlib.crc32(b" =") % SLOTS
+
+
+def document_slots(text: bytes | None, shapes: ShapeSlots) -> np.ndarray:
+    """Slots of spelling and shape for each word; a repeated word has a shape of its own."""
+    words = (text or b"").split()
+    found = np.empty((len(words), 2), np.int64)
+    found[:, 0] = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % SLOTS
+    signs = (text or b"").translate(SHAPES).split()
+    found[:, 1] = np.fromiter(map(shapes.__getitem__, signs), np.int64, len(words))
+    found[np.flatnonzero(found[1:, 0] == found[:-1, 0]) + 1, 1] = SAME_AS_BEFORE
     return found
 
 
@@ -78,10 +83,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
-        slots, total = WordSlots(), np.zeros(SLOTS * DIMENSIONS)
+        shapes, total = ShapeSlots(), np.zeros(SLOTS * DIMENSIONS)
         for batch in batches:
             for text in batch.column(0):
-                words = document_slots(text.as_py(), slots)
+                words = document_slots(text.as_py(), shapes)
                 for at in range(0, len(words) - 1, 65536):
                     left, right = words[at : at + 65536], words[at + 1 : at + 65537]
                     left = left[: len(right)]
@@ -94,7 +99,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         values = pa.FixedSizeListArray.from_arrays(total[used].ravel(), DIMENSIONS).cast(pa.list_(pa.float64()))
         yield pa.record_batch([pa.array(used, pa.int32()), values], ["slot", "vector"])
 
-    parts = docs.select("text").mapInArrow(gather, "slot int, vector array<double>")
+    parts = docs.select(F.col("text").cast("binary")).mapInArrow(gather, "slot int, vector array<double>")
     sums = parts.groupBy("slot").agg(F.array(*(F.sum(F.col("vector")[i]) for i in range(DIMENSIONS))).alias("vector"))
     vectors = np.zeros((SLOTS, DIMENSIONS))
     table = sums.toArrow()
@@ -104,14 +109,13 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return (vectors / np.where(length > 0, length, 1)).astype(np.float32)
 
 
-def pooled(texts: pa.Array, vectors: np.ndarray, slots: WordSlots) -> np.ndarray:
+def pooled(texts: pa.Array, vectors: np.ndarray, shapes: ShapeSlots) -> np.ndarray:
     """Mean spelling and shape vector of each document; zero without words."""
     out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
     for i, text in enumerate(texts):
-        words = document_slots(text.as_py(), slots)
-        if len(words):
-            counts = [np.unique(words[:, side], return_counts=True) for side in (0, 1)]
-            out[i] = np.concatenate([n @ vectors[slot] for slot, n in counts]) / len(words)
+        words = document_slots(text.as_py(), shapes)
+        for at in range(0, len(words), 65536):
+            out[i] += vectors[words[at : at + 65536]].sum(0).ravel() / len(words)
     return out
 
 
@@ -187,15 +191,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network | Non
     known = known.filter("quality = most").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = WordSlots()
+        shapes = ShapeSlots()
         for batch in batches:
-            rows = pooled(batch.column(2), vectors, slots)
+            rows = pooled(batch.column(2), vectors, shapes)
             values = pa.FixedSizeListArray.from_arrays(rows.ravel(), rows.shape[1]).cast(pa.list_(pa.float32()))
             yield pa.record_batch([batch.column(0), batch.column(1), values], ["doc_id", "quality", "features"])
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id", "quality")), "doc_id")
     rows = (
-        labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+        labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("text").cast("binary"))
         .mapInArrow(features, "doc_id long, quality int, features array<float>")
         .toArrow()
         .sort_by([("doc_id", "ascending")])
@@ -211,14 +215,14 @@ def quality_score(text: Column, vectors: np.ndarray, network: Network | None) ->
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slots = WordSlots()
+        shapes = ShapeSlots()
         for texts in batches:
             if network is None:
                 yield pa.array(np.full(len(texts), 0.5))
             else:
-                yield pa.array(network.probabilities(pooled(texts, vectors, slots)))
+                yield pa.array(network.probabilities(pooled(texts, vectors, shapes)))
 
-    return score(text)
+    return score(text.cast("binary"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
