@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from picoseq.llm.components import connected_components
-from picoseq.llm.tables import read
+from picoseq.llm.tables import read, row_key
 from picoseq.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -198,6 +198,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS, block_rows: int = BLOCK_
     return met.select(F.explode(links_within(F.col("prints"), radius)).alias("link")).select("link.a", "link.b")
 
 
+def linked_prints(marked: DataFrame, radius: int) -> DataFrame:
+    """``print`` and ``root``, the fingerprint that names its group, for every fingerprint of a table."""
+    # One row per fingerprint: exact copies are never compared.
+    prints = cut_lineage(marked.select("print").distinct())
+    roots = connected_components(near_links(prints, radius)).withColumnRenamed("node", "print")
+    return cut_lineage(prints.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group documents whose fingerprints are chained by at most ``radius`` differing bits.
 
@@ -209,15 +217,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     than ``doc_id`` and ``text`` are ignored.
     """
     marked = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
-    # One row per fingerprint: exact copies are never compared.
-    prints = cut_lineage(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    roots = cut_lineage(connected_components(near_links(prints.select("print"), radius)).withColumnRenamed("node", "print"))
-    least = roots.join(prints, "print").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    linked = roots.join(least, "root").select("print", "least_id")
-    named = prints.join(linked, "print", "left").select("print", F.coalesce("least_id", "first_id").alias("component_id"))
+    roots = linked_prints(marked, radius)
+    first = marked.groupBy("print").agg(F.min("doc_id").alias("first_id")).join(roots, "print")
+    names = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = roots.join(names, "root").select("print", "component_id")
     return marked.join(named, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
+def first_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One document of each group of near duplicates, with all columns: the one with the smallest id.
+
+    Repeated rows are a group like any other, and one of them stays.
+    """
+    marked = cut_lineage(docs.select(row_key().alias("key"), fingerprint(F.col("text"), shingle).alias("print")))
+    least = marked.groupBy("print").agg(F.min("key").alias("key")).join(linked_prints(marked, radius), "print")
+    kept = least.groupBy("root").agg(F.min("key").alias("key")).select("key")
+    whole = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
+    return whole.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group every document of the corpus with its near copies."""
     groups = near_duplicates(read(spark, folder, "documents"))

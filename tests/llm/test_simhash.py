@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from picoseq.llm.simhash import group_forest, near_duplicates, text_fingerprint
+from picoseq.llm.simhash import first_of_each_group, group_forest, near_duplicates, text_fingerprint
 
 
 def plain_fingerprint(text):
@@ -80,6 +80,15 @@ def test_groups_match_all_pairs(spark):
     assert sorted(((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in out), key=key) == sorted(expected, key=key)
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join("w%d" % (i * i % 97) for i in range(200))
+    rows = [(5, text), (3, text + " end"), (3, text + " end"), (9, "other"), (None, None), (7, "")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, print int")
+    kept = first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "" for r in kept.collect())) == ["", "other", text + " end"]
+
+
 def test_split_groups_and_chains_keep_every_link(spark):
     from picoseq.llm.components import connected_components
     from picoseq.llm.simhash import near_links
