@@ -8,14 +8,15 @@ place its sentences are removed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest, xxh64_intdigest
 
-from picoseq.llm.tables import read, row_key
+from picoseq.llm.tables import read
+from picoseq.session import cut_lineage
 
 # A run has at least this many sentences and words.
 RUN_SENTENCES = 3
@@ -25,6 +26,10 @@ RUN_WORDS = 12
 LONG_SENTENCE = 20
 CUT_EVERY = 6
 
+# A run has at most RUN_WORDS sentences, as each has a word.
+SPOT_BITS = 4
+PLACE_BITS = 36
+
 SENTENCE = re.compile(r"[^\n.!?]*(?:\n|[.!?]+(?=\s|$)|[.!?]+|$)")
 WORD = re.compile(r"\S+")
 
@@ -60,49 +65,62 @@ def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     return found
 
 
-def runs(text: str) -> Iterator[tuple[int, int, int]]:
-    """Hash, first and last sentence of the shortest full run from each sentence on."""
+def runs(text: str) -> tuple[list[int], list[int]]:
+    """Hashes of the shortest full run from each sentence on, and their spots.
+
+    A spot is the number of the run's first sentence times 16 plus its length.
+    """
     own = sentences(text)
+    marks = [xxh64_digest(" ".join(words)) for _, _, words in own]
+    sizes = [len(words) for _, _, words in own]
+    hashes, spots = [], []
     last = words = 0
-    for first in range(len(own)):
+    for first, size in enumerate(sizes):
         while last < len(own) and (last - first < RUN_SENTENCES or words < RUN_WORDS):
-            words += len(own[last][2])
+            words += sizes[last]
             last += 1
         if last - first < RUN_SENTENCES or words < RUN_WORDS:
-            return
-        run = " ".join(" ".join(sentence[2]) for sentence in own[first:last])
-        yield xxh64_intdigest(run) - (1 << 63), first, last - 1
-        words -= len(own[first][2])
+            break
+        hashes.append(xxh64_intdigest(b"".join(marks[first:last])))
+        spots.append(first << SPOT_BITS | last - first)
+        words -= size
+    return hashes, spots
 
 
 def run_hashes(text: Column) -> Column:
-    @F.arrow_udf("array<struct<run: long, first: int, last: int>>")
+    @F.arrow_udf("array<struct<run: long, spot: long>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("run", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
-        return pa.array([[dict(zip(("run", "first", "last"), r)) for r in runs(t.as_py() or "")] for t in texts], kind)
+        found = [runs(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *(len(hashes) for hashes, _ in found)])
+        values = np.fromiter((h for hashes, _ in found for h in hashes), np.uint64, ends[-1]).view(np.int64)
+        spots = np.fromiter((s for _, own in found for s in own), np.int64, ends[-1])
+        pairs = pa.StructArray.from_arrays([pa.array(values), pa.array(spots)], ["run", "spot"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
 
     return hashed(text)
 
 
-def without_sentences(text: Column, ranges: Column) -> Column:
-    """Struct of the text without the given ranges of sentences, and how many those were."""
+def dropped_sentences(spots: list[int]) -> set[int]:
+    return {i for s in spots for i in range(s >> SPOT_BITS, (s >> SPOT_BITS) + s % (1 << SPOT_BITS))}
+
+
+def without_sentences(text: Column, spots: Column) -> Column:
+    """Struct of the text without the sentences at the given spots, and how many those were."""
 
     @F.arrow_udf("struct<text: string, n_removed: long>")
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), gone.to_pylist()):
-            if spans:
-                dropped = {i for span in spans for i in range(span["first"], span["last"] + 1)}
-                own = sentences(text)
+        kept, counts = [], []
+        for text, own_spots in zip(texts, gone):
+            text, own_spots = text.as_py(), own_spots.as_py()
+            dropped = dropped_sentences(own_spots or [])
+            if dropped:
                 # Text before the first sentence is white space only.
-                text = "".join(text[s:e] for i, (s, e, _) in enumerate(own) if i not in dropped)
-                out.append((text, len(dropped)))
-            else:
-                out.append((text, 0))
-        kind = pa.struct([("text", pa.string()), ("n_removed", pa.int64())])
-        return pa.array([dict(zip(("text", "n_removed"), row)) for row in out], kind)
+                text = "".join(text[s:e] for i, (s, e, _) in enumerate(sentences(text)) if i not in dropped)
+            kept.append(text)
+            counts.append(len(dropped))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts, pa.int64())], ["text", "n_removed"])
 
-    return cut(text, ranges)
+    return cut(text, spots)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -115,18 +133,24 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     first keeps it. Repeated rows with the same id are one document and treated
     alike. Null and empty texts stay as they are. Other columns are ignored.
     """
-    keyed = docs.select("doc_id", "text", row_key().alias("key"))
-    places = keyed.select("key", F.inline(run_hashes(F.col("text")))).select(
-        "run", F.struct("key.id", "key.hash", "first").alias("place"), "last"
-    )
-    repeated = places.groupBy("run").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
-    repeated = repeated.filter(~F.col("kept").eqNullSafe(F.col("other"))).select("run", "kept")
-    later = places.join(repeated, "run").filter(~F.col("place").eqNullSafe(F.col("kept")))
-    ranges = later.groupBy(F.struct("place.id", "place.hash").alias("key")).agg(
-        F.collect_set(F.struct("place.first", "last")).alias("ranges")
+    # Part of the text's hash above the bits of the spot tells texts with the same id apart.
+    part = F.xxhash64("text").bitwiseAND(-1 << PLACE_BITS)
+    keyed = docs.select("doc_id", "text", part.alias("part"))
+    places = keyed.select("doc_id", "part", F.inline(run_hashes(F.col("text")))).select(
+        "run", "doc_id", F.col("part").bitwiseOR(F.col("spot")).alias("place")
     )
-    cut = without_sentences(F.col("text"), F.col("ranges")).alias("cut")
-    return keyed.join(ranges, "key", "left").select("doc_id", cut).select("doc_id", "cut.text", "cut.n_removed")
+    # Most runs occur once. They go no further than this count and one join.
+    repeated = places.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+    found = cut_lineage(places.join(repeated, "run", "left_semi"))
+    first = found.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    later = found.join(first, "run").filter(F.struct("doc_id", "place") != F.col("first"))
+    low = (1 << PLACE_BITS) - 1
+    spots = later.groupBy(
+        F.struct("doc_id", F.col("place").bitwiseAND(~low).alias("part")).alias("key")
+    ).agg(F.collect_set(F.col("place").bitwiseAND(low)).alias("spots"))
+    whole = keyed.select("doc_id", "text", F.struct("doc_id", "part").alias("key"))
+    cut = without_sentences(F.col("text"), F.col("spots")).alias("cut")
+    return whole.join(spots, "key", "left").select("doc_id", cut).select("doc_id", "cut.text", "cut.n_removed")
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from picoseq.llm.repeated_passages import remove_repeated, runs, sentences
+from picoseq.llm.repeated_passages import dropped_sentences, remove_repeated, runs, sentences
 
 
 def prose(rng, words):
@@ -18,9 +18,9 @@ def plain_removal(rows):
     """Runs in order of (id, text) and place; every later one loses its sentences."""
     seen, gone = {}, {}
     for i, t in sorted({(i, t) for i, t in rows if t}):
-        for run, first, last in runs(t):
+        for run, spot in zip(*runs(t)):
             if run in seen:
-                gone.setdefault((i, t), set()).update(range(first, last + 1))
+                gone.setdefault((i, t), set()).update(dropped_sentences([spot]))
             seen.setdefault(run, (i, t))
     return gone
 
