@@ -86,7 +86,7 @@ def trimmed_insert_len(r3_seq) -> Column:
     leftmost run of eight A; failing that, a trailing run of three to seven A
     is removed. N never counts as A.
     """
-    cdna = F.substring(col_of(r3_seq), CDNA_PREFIX + 1, 1 << 20)
+    cdna = F.substring(col_of(r3_seq), F.lit(CDNA_PREFIX + 1), F.length(col_of(r3_seq)))
     n = F.length(cdna)
     hit = F.instr(cdna, "A" * POLYA_RUN)
     tail = n - F.length(F.regexp_replace(cdna, "A+$", ""))

@@ -107,7 +107,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     stats = ins.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("insert")).alias("longest")).first()
     n_ins, longest = stats["n"], stats["longest"] or 0
     width = max(256, longest)
-    blocks = genome_blocks(chunks, block=BLOCK, overlap=width).withColumn(
+    blocks = genome_blocks(chunks, block=max(BLOCK, width), overlap=width).withColumn(
         "seq", F.col("seq").cast("binary")
     )
     small = n_ins * 2 <= SEED_BROADCAST_ROWS

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from picoseq.operators import intervals
 from picoseq.operators.ordering import fill_down, genomic_order, make_unique
+from picoseq.session import cut_lineage
 from picoseq.sources.annotation import attr_all, attr_first, attr_last
 
 FEATURE_COLS = [
@@ -155,7 +156,10 @@ def mirgenedb_aliases(raw: DataFrame) -> DataFrame:
 
 def mirgenedb_genes(raw: DataFrame) -> DataFrame:
     """Precursors -> gene rows, arms -> transcript and exon rows, ids from unique aliases."""
-    rows = mirgenedb_aliases(raw).withColumn("_aord", F.col("line_no") * 1024 + F.col("position"))
+    rows = cut_lineage(mirgenedb_aliases(raw))
+    # Lines are spaced by the longest alias list, so aliases never reach the next line.
+    longest = rows.agg(F.max("position")).first()[0] or 0
+    rows = rows.withColumn("_aord", F.col("line_no") * (longest + 1) + F.col("position"))
     rows = make_unique(rows, "Alias", ".", "_aord")
     rows = expand_rows(rows, F.when(F.col("type") == "miRNA", 2).otherwise(1))
     mature_alias = matches(F.col("Alias"), "MIM")
@@ -187,6 +191,11 @@ def mirgenedb_genes(raw: DataFrame) -> DataFrame:
     return conform(out, ["line_no", "position", "copy"])
 
 
+def original_accession(alias: Column) -> Column:
+    """The accession of a mature miRNA without the number that told its copies apart."""
+    return F.regexp_replace(alias, r"\.[0-9]+$", "")
+
+
 def mature_level(genes: DataFrame, pad: int = MATURE_PAD) -> DataFrame:
     """Promote each mature miRNA to a padded gene of its own.
 

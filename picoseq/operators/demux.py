@@ -112,7 +112,7 @@ def index_neighbours(entries: DataFrame, mismatches: int = INDEX_MISMATCHES) ->
                 F.sequence(F.lit(1), F.length(idx)),
                 lambda p: F.transform(
                     F.array(*[F.lit(c) for c in "ACGTN"]),
-                    lambda c: F.concat(idx.substr(F.lit(1), p - 1), c, idx.substr(p + 1, F.lit(1 << 16))),
+                    lambda c: F.concat(idx.substr(F.lit(1), p - 1), c, idx.substr(p + 1, F.length(idx))),
                 ),
             )
         ),

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from picoseq.operators import intervals
+from picoseq.operators.quantify import umi_components
+from picoseq.session import cut_lineage
 
 CELL = ["run_id", "sample_id", "cb"]
 EM_TOLERANCE = 0.01
@@ -46,10 +48,12 @@ def insert_genes(placements: DataFrame, genes: DataFrame, contained: bool = Fals
     pairs = intervals.overlap_join(a, b, strand="same")
     if contained:
         pairs = pairs.filter((F.col("a_start") >= F.col("b_start")) & (F.col("a_end") <= F.col("b_end")))
-    sets = pairs.groupBy(F.col("a_insert").alias("insert")).agg(
-        F.array_sort(F.collect_set("b_gene_id")).alias("genes"),
-        F.array_sort(F.collect_set("b_gene_name")).alias("gene_names"),
+    # One name per gene, so that ids and names stay side by side.
+    named = pairs.groupBy(F.col("a_insert").alias("insert"), F.col("b_gene_id").alias("id")).agg(
+        F.coalesce(F.min("b_gene_name"), F.lit("")).alias("name")
     )
+    sets = named.groupBy("insert").agg(F.array_sort(F.collect_list(F.struct("id", "name"))).alias("_genes"))
+    sets = sets.select("insert", F.col("_genes.id").alias("genes"), F.col("_genes.name").alias("gene_names"))
     placed = placements.select("insert").distinct()
     return placed.join(sets, "insert", "left").select(
         "insert",
@@ -76,15 +80,15 @@ def gene_molecules(mol: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def single_gene_counts(mg: DataFrame) -> DataFrame:
-    """Per (run, sample, cell, gene): distinct UMIs and reads of single-gene molecules.
+    """Per (run, sample, cell, gene): molecules and reads of single-gene inserts.
 
-    A UMI seen with several inserts of the same gene counts once.
+    A UMI seen with several inserts of the same gene counts once, and so do
+    UMIs of a cell and gene that are chained by single substitutions.
     """
     single = mg.filter(F.size("genes") == 1).withColumn("gene_id", F.col("genes")[0])
     per_umi = single.groupBy(*CELL, "gene_id", "umi").agg(F.sum("reads").alias("reads"))
-    return per_umi.groupBy(*CELL, "gene_id").agg(
-        F.count(F.lit(1)).alias("umis"), F.sum("reads").alias("reads")
-    )
+    collapsed = umi_components(cut_lineage(per_umi), [*CELL, "gene_id"])
+    return collapsed.select(*CELL, "gene_id", F.col("molecules").alias("umis"), "reads")
 
 
 def multi_gene_classes(mg: DataFrame) -> DataFrame:
@@ -92,18 +96,21 @@ def multi_gene_classes(mg: DataFrame) -> DataFrame:
 
     A molecule is a UMI of a cell; its gene set is the intersection over its
     multi-gene inserts. UMIs already counted for a single gene in that cell,
-    and empty intersections, are not shared.
+    and empty intersections, are not shared. UMIs of a cell and gene set that
+    are chained by single substitutions are one molecule.
     """
     single_umis = mg.filter(F.size("genes") == 1).select(*CELL, "umi").distinct()
     multi = mg.filter(F.size("genes") > 1).join(single_umis, CELL + ["umi"], "left_anti")
-    per_umi = multi.groupBy(*CELL, "umi").agg(F.collect_set("genes").alias("_sets"))
+    per_umi = multi.groupBy(*CELL, "umi").agg(F.collect_set("genes").alias("_sets"), F.sum("reads").alias("reads"))
     per_umi = per_umi.withColumn(
         "genes",
         F.array_sort(
-            F.aggregate(F.slice("_sets", 2, 1 << 20), F.col("_sets")[0], lambda acc, x: F.array_intersect(acc, x))
+            F.aggregate("_sets", F.col("_sets")[0], lambda acc, x: F.array_intersect(acc, x))
         ),
     ).filter(F.size("genes") > 0)
-    return per_umi.groupBy(*CELL, "genes").agg(F.count(F.lit(1)).alias("molecules"))
+    keyed = per_umi.select(*CELL, F.array_join("genes", "\t").alias("gene_set"), "umi", "reads")
+    collapsed = umi_components(cut_lineage(keyed), [*CELL, "gene_set"])
+    return collapsed.select(*CELL, F.split("gene_set", "\t").alias("genes"), "molecules")
 
 
 def _exploded(classes: DataFrame) -> DataFrame:

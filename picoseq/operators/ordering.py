@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,8 +79,8 @@ def fill_down(
     w_in = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         work = work.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(w_in))
-    # Read twice (bucket summary and final join): cached once.
-    work = work.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read twice (bucket summary and final join): written once.
+    work = cut_lineage(work)
     summary = work.groupBy(*by, "_b").agg(
         *[
             F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}")
@@ -117,9 +116,9 @@ def make_unique(
     """
     by = list(by or [])
     out = out or col
-    # The input is read twice below (occurrences and originals); keeping it
-    # cached stops chained calls from re-deriving it at every level.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The input is read several times below. Written once, it keeps the plan of
+    # chained calls as small as that of one.
+    df = cut_lineage(df)
     w = Window.partitionBy(*by, col).orderBy(order)
     occ = df.withColumn("_occ", F.row_number().over(w))
     originals = df.select(*by, F.col(col).alias("_orig")).filter(F.col("_orig").isNotNull()).distinct()
@@ -186,8 +185,8 @@ def running_sum(
     work = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket)).cast("long"))
     w_in = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     work = work.withColumn("_in", F.coalesce(F.sum(col).over(w_in), F.lit(0)))
-    # Read twice (bucket totals and final join): cached once.
-    work = work.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read twice (bucket totals and final join): written once.
+    work = cut_lineage(work)
     totals = work.groupBy(*by, "_b").agg(F.sum(col).alias("_t"))
     w_carry = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*by, "_b", F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_carry"))

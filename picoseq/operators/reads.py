@@ -84,7 +84,7 @@ def split_cycles(
     out = df
     start = 1
     for name, n in zip(names, lengths):
-        take = F.lit(1 << 20) if n is None else F.lit(n)
+        take = F.length(F.col(f"{col}.seq")) if n is None else F.lit(n)
         out = out.withColumn(
             name,
             F.struct(

@@ -9,6 +9,7 @@ from picoseq.functions.dna import MIN_INSERT
 from picoseq.operators import align
 from picoseq.plans import inputs
 from picoseq.plans.reads import trimmed_reads
+from picoseq.session import cut_lineage
 from picoseq.sources.genome import genome_chunks as chunks_of
 
 
@@ -50,7 +51,8 @@ def align_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct read: run, insert and alignment outcome."""
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len").persist()
+    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len")
+    reads = cut_lineage(reads)
     kept = reads.filter(F.col("insert_len") >= MIN_INSERT)
     outcome = align.insert_outcomes(kept, align.place_inserts(kept, genome_chunks(spark, folder)))
     return reads.join(outcome.select("insert", "outcome", "loci"), "insert", "left").withColumn(

@@ -10,6 +10,7 @@ from picoseq.operators import intervals
 from picoseq.operators.ordering import genomic_order, make_unique, with_row_id
 from picoseq.plans import inputs
 from picoseq.plans.sql_snippets import ann_fields_sql, gff3_attr_sql, gtf_attr_sql, gtf_attrs_sql
+from picoseq.session import cut_lineage
 from picoseq.sinks.gtf import gtf_text
 from picoseq.sources.annotation import attr_first, catalog_lines, parse_gff3, parse_gtf
 
@@ -441,13 +442,17 @@ def dashr_catalogue_convert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged catalogue before sorting, with its tie-break columns."""
+    """The merged catalogue before sorting, with its tie-break columns.
+
+    It is written once: every job that reads it starts from one small table
+    instead of the plans of all conversions.
+    """
     raw = _gff3(spark, folder, *GFF3_CATALOGS)
     mirbase = cat.mirbase_genes(raw.filter(F.col("catalog") == "mirbase"))
     dashr = cat.dashr_genes(raw.filter(F.col("catalog") == "dashr"))
     gencode = cat.gencode_clean(_gtf(spark, folder))
     refseq = cat.refseq_rrna(raw.filter(F.col("catalog") == "refseq"))
-    return cat.combine_annotations(mirbase, dashr, gencode, refseq)
+    return cut_lineage(cat.combine_annotations(mirbase, dashr, gencode, refseq))
 
 
 def annotation_catalogue_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,10 +468,9 @@ def write_annotation(spark: SparkSession, folder: str, out: str) -> dict:
     """Write the merged catalogue as gzipped GTF and the biotype table as CSV under ``out``."""
     from picoseq.sinks.gtf import write_gtf
 
-    merged = merged_catalogue(spark, folder).persist()
+    merged = merged_catalogue(spark, folder)
     write_gtf(cat.sort_genomic(merged), f"{out.rstrip('/')}/catalogue_gtf")
     cat.biotype_rounds(merged).coalesce(1).write.mode("overwrite").csv(
         f"{out.rstrip('/')}/biotypes", header=True
     )
-    merged.unpersist()
     return {"gtf": f"{out}/catalogue_gtf", "biotypes": f"{out}/biotypes"}

@@ -10,6 +10,7 @@ from picoseq.operators.barcodes import CORRECTED, EXACT
 from picoseq.operators.demux import UNDETERMINED
 from picoseq.plans import inputs
 from picoseq.plans.sql_snippets import COUNTED_CTES
+from picoseq.session import cut_lineage
 
 
 def molecule_reads(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,7 @@ SELECT run_id, sample_id, status, count(*) AS reads FROM st GROUP BY ALL
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample: reads, valid-barcode share, saturation, called cells and medians."""
     # Read twice (per-sample totals and molecules): de-duplicated once.
-    reads = inputs.assigned_reads(spark, folder).filter(F.col("sample_id") != UNDETERMINED).persist()
+    reads = cut_lineage(inputs.assigned_reads(spark, folder).filter(F.col("sample_id") != UNDETERMINED))
     mapping = inputs.cb_mapping(spark, folder)
     per_sample = (
         reads.join(mapping, F.col("raw_cb") == F.col("_raw"), "left")

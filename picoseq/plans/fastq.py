@@ -10,6 +10,7 @@ from picoseq.operators import genes as gn
 from picoseq.operators.reads import with_barcode, with_insert
 from picoseq.plans import inputs
 from picoseq.plans.genes import catalogue_genes, placements_of
+from picoseq.session import cut_lineage
 from picoseq.sources import fastq as fq
 
 
@@ -88,7 +89,7 @@ def fastq_mode_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     mapping = bc.barcode_mapping(raw, inputs.whitelist_cbs(spark, folder)).select(
         F.col("raw_cb").alias("_raw"), "cb", F.col("status").alias("cb_status")
     )
-    mol = inputs.counted_molecule_reads(reads, mapping).persist()
+    mol = cut_lineage(inputs.counted_molecule_reads(reads, mapping))
     sets = gn.insert_genes(placements_of(spark, folder, mol), catalogue_genes(spark, folder))
     mg = gn.gene_molecules(mol, sets)
     return gn.single_gene_counts(mg).select("run_id", "sample_id", "cb", "gene_id", "umis", "reads")

@@ -15,6 +15,7 @@ from picoseq.plans.alignment import genome_chunks
 from picoseq.plans.annotation import _gff3, merged_catalogue
 from picoseq.plans.counts import molecule_reads
 from picoseq.plans.reads import trimmed_reads
+from picoseq.session import cut_lineage
 
 
 def kept_placements(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def insert_gene_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Per aligned read: the catalogue genes overlapping any of its placements on the same strand."""
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len").persist()
+    reads = cut_lineage(trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len"))
     sets = gn.insert_genes(placements_of(spark, folder, reads.filter(F.col("insert_len") >= MIN_INSERT)),
                            catalogue_genes(spark, folder))
     out = reads.join(sets, "insert")
@@ -47,67 +48,73 @@ def assign_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Reads per gene-assignment outcome per sample: unmapped, no gene, one gene, multi-gene."""
-    reads = inputs.assigned_reads(spark, folder).select("run_id", "sample_id", "insert", "insert_len").persist()
-    placed = placements_of(spark, folder, reads.filter(F.col("insert_len") >= MIN_INSERT))
+    # Counted per insert first: the join sees a frequent insert once, not once per read.
+    inserts = cut_lineage(
+        inputs.assigned_reads(spark, folder)
+        .groupBy("run_id", "sample_id", "insert", "insert_len")
+        .agg(F.count(F.lit(1)).alias("reads"))
+    )
+    placed = placements_of(spark, folder, inserts.filter(F.col("insert_len") >= MIN_INSERT))
     sets = gn.insert_genes(placed, catalogue_genes(spark, folder)).select("insert", "genes")
-    out = gn.feature_status(reads.join(sets, "insert", "left"))
-    return out.groupBy("run_id", "sample_id", "status").agg(F.count(F.lit(1)).alias("reads"))
+    out = gn.feature_status(inserts.join(sets, "insert", "left"))
+    return out.groupBy("run_id", "sample_id", "status").agg(F.sum("reads").alias("reads"))
 
 
 def molecule_gene_sets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The counted molecule table (persisted) and the gene sets of its distinct inserts.
+    """The counted molecule table (written once) and the gene sets of its distinct inserts.
 
     Only inserts that carry counted molecules are aligned, and the clusters are
     de-duplicated once for both.
     """
-    mol = molecule_reads(spark, folder).persist()
+    mol = cut_lineage(molecule_reads(spark, folder))
     return mol, gn.insert_genes(placements_of(spark, folder, mol), catalogue_genes(spark, folder))
 
 
 def placements_of(spark: SparkSession, folder: str, mol: DataFrame) -> DataFrame:
-    """Accepted placements of the distinct inserts of a molecule table (persisted: the
+    """Accepted placements of the distinct inserts of a molecule table (written once: the
     gene-set join reads them twice)."""
-    return align.accepted(align.place_inserts(mol.select("insert"), genome_chunks(spark, folder))).persist()
+    return cut_lineage(align.accepted(align.place_inserts(mol.select("insert"), genome_chunks(spark, folder))))
 
 
 def _gene_molecules(spark: SparkSession, folder: str) -> DataFrame:
     mol, sets = molecule_gene_sets(spark, folder)
-    return gn.gene_molecules(mol, sets)
+    return cut_lineage(gn.gene_molecules(mol, sets))
 
 
 def cell_gene_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Single-gene molecules (distinct UMIs) and reads per sample, cell and gene."""
+    """Single-gene molecules (collapsed UMIs) and reads per sample, cell and gene."""
     return gn.single_gene_counts(_gene_molecules(spark, folder)).select(
         "run_id", "sample_id", "cb", "gene_id", "umis", "reads"
     )
 
 
-def _shared(spark: SparkSession, folder: str, method: str) -> DataFrame:
-    mg = _gene_molecules(spark, folder).persist()
-    single = gn.single_gene_counts(mg)
-    return gn.distribute(single, gn.multi_gene_classes(mg), method).select(
+def shared_counts(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    """Gene counts per sample and cell, multi-gene molecules shared by ``method``."""
+    mg = _gene_molecules(spark, folder)
+    single, classes = cut_lineage(gn.single_gene_counts(mg)), cut_lineage(gn.multi_gene_classes(mg))
+    return gn.distribute(single, classes, method).select(
         "run_id", "sample_id", "cb", "gene_id", "unique", "shared", "umis"
     )
 
 
 def multi_gene_uniform(spark: SparkSession, folder: str) -> DataFrame:
     """Gene counts with each multi-gene molecule shared equally among its genes."""
-    return _shared(spark, folder, "Uniform")
+    return shared_counts(spark, folder, "Uniform")
 
 
 def multi_gene_propunique(spark: SparkSession, folder: str) -> DataFrame:
     """Gene counts with multi-gene molecules shared by the cell's single-gene counts."""
-    return _shared(spark, folder, "PropUnique")
+    return shared_counts(spark, folder, "PropUnique")
 
 
 def multi_gene_rescue(spark: SparkSession, folder: str) -> DataFrame:
     """Gene counts with multi-gene molecules shared by single-gene plus uniform counts."""
-    return _shared(spark, folder, "Rescue")
+    return shared_counts(spark, folder, "Rescue")
 
 
 def multi_gene_em(spark: SparkSession, folder: str) -> DataFrame:
     """Gene counts with multi-gene molecules shared by per-cell expectation-maximisation."""
-    return _shared(spark, folder, "EM")
+    return shared_counts(spark, folder, "EM")
 
 
 def tag_alignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +164,13 @@ def split_by_cell(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mature_mirna_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cell by mature-miRNA molecules for inserts lying inside exactly one padded mature interval."""
+    """Cell by mature-miRNA molecules for inserts lying inside padded intervals of one mature miRNA.
+
+    A mature miRNA with several precursors is one feature under its accession.
+    """
     mature = cat.mature_level(cat.mirgenedb_genes(_gff3(spark, folder, "mirgenedb")))
-    genes = gn.gene_rows(mature)
-    mol = molecule_reads(spark, folder).persist()
+    genes = gn.gene_rows(mature).withColumn("gene_id", cat.original_accession(F.col("gene_id")))
+    mol = cut_lineage(molecule_reads(spark, folder))
     sets = gn.insert_genes(placements_of(spark, folder, mol), genes, contained=True)
     mg = gn.gene_molecules(mol, sets)
     return gn.single_gene_counts(mg).select(
@@ -179,8 +189,8 @@ def count_by_biotype_round(spark: SparkSession, folder: str) -> DataFrame:
     small = feats.filter((F.col("assignation_round") == "small") & (F.col("type") == "gene"))
     long_exon = feats.filter((F.col("assignation_round") == "long") & (F.col("type") == "exon"))
     long_gene = feats.filter((F.col("assignation_round") == "long") & (F.col("type") == "gene"))
-    mol = molecule_reads(spark, folder).persist()
-    placed = placements_of(spark, folder, mol).persist()
+    mol = cut_lineage(molecule_reads(spark, folder))
+    placed = placements_of(spark, folder, mol)
     per_round = []
     for order, (name, rows) in enumerate(
         [("small", small), ("long_exon", long_exon), ("long_gene", long_gene)]

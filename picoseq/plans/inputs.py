@@ -14,6 +14,7 @@ from picoseq.operators.barcodes import (
     CORRECTED,
     EXACT,
     barcode_mapping,
+    require_rows,
     valid_whitelist,
 )
 from picoseq.operators.demux import UNDETERMINED, assign_samples, distinct_clusters
@@ -88,7 +89,8 @@ def raw_barcodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cb_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Raw barcode -> (cb, status) for every raw barcode in the clusters, size-checked for broadcast."""
-    mapping = barcode_mapping(raw_barcodes(spark, folder), whitelist_cbs(spark, folder))
+    whitelist = require_rows(whitelist_cbs(spark, folder), "cell-barcode whitelist")
+    mapping = barcode_mapping(raw_barcodes(spark, folder), whitelist)
     return small_side(
         mapping.select(F.col("raw_cb").alias("_raw"), "cb", F.col("status").alias("cb_status"))
     )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from picoseq.operators import genes as gn
 from picoseq.plans import counts, demux, genes, reports
 from picoseq.plans.annotation import write_annotation
 
@@ -12,16 +12,25 @@ MODES = ("demux", "fastq", "complete")
 
 
 def complete_mode_run(spark: SparkSession, folder: str, method: str = "Uniform") -> DataFrame:
-    """Demultiplex every accepted run, then quantify every sample to gene counts per cell.
+    """Demultiplex every accepted run, quantify every sample, and sum it up: a row per sample.
 
-    Multi-gene molecules are shared by ``method`` (the configured default is
-    'Uniform'); ``unique`` holds the single-gene molecules and ``umis`` the
-    total.
+    Beside the figures of the run summary a row has the clusters assigned to
+    the sample with their share of the run, and from the gene counts the number
+    of genes seen, of single-gene molecules and of molecules shared among genes
+    by ``method``. A sample without counted molecules has zeros.
     """
-    mg = genes._gene_molecules(spark, folder).persist()
-    single = gn.single_gene_counts(mg)
-    return gn.distribute(single, gn.multi_gene_classes(mg), method).select(
-        "run_id", "sample_id", "cb", "gene_id", "unique", "shared", "umis"
+    counted = genes.shared_counts(spark, folder, method)
+    per_sample = counted.groupBy("run_id", "sample_id").agg(
+        F.count_distinct("gene_id").alias("genes"),
+        F.sum("unique").alias("single_gene_molecules"),
+        F.sum("shared").alias("shared_molecules"),
+    )
+    assigned = demux.demultiplex_stats(spark, folder).select("run_id", "sample_id", "clusters", "share")
+    quality = counts.run_summary(spark, folder)
+    return (
+        assigned.join(quality, ["run_id", "sample_id"])
+        .join(per_sample, ["run_id", "sample_id"], "left")
+        .fillna(0, ["genes", "single_gene_molecules", "shared_molecules"])
     )
 
 
@@ -50,7 +59,7 @@ def run(spark: SparkSession, folder: str, out: str, mode: str = "complete", fast
         paths["annotation"] = write_annotation(spark, folder, f"{out}/annotation")
         counts.write_sequence_counts(spark, folder, f"{out}/sequence_counts")
         counts.write_sparse_matrices(spark, folder, f"{out}/sequence_matrix")
-        complete_mode_run(spark, folder).write.mode("overwrite").partitionBy(
+        genes.multi_gene_uniform(spark, folder).write.mode("overwrite").partitionBy(
             "run_id", "sample_id"
         ).parquet(f"{out}/gene_counts")
         reports.write_reports(spark, folder, f"{out}/reports")

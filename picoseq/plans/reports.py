@@ -18,6 +18,12 @@ REPORT_SUFFIXES = {
 }
 
 
+SUMMARY_FIGURES = [
+    "reads", "valid_barcode_share", "counted_reads", "molecules", "saturation",
+    "cells", "median_umis", "median_features",
+]
+
+
 def _kind_and_sample(name: F.Column) -> tuple[F.Column, F.Column]:
     kind = F.lit(None).cast("string")
     sample = F.lit(None).cast("string")
@@ -29,24 +35,28 @@ def _kind_and_sample(name: F.Column) -> tuple[F.Column, F.Column]:
 
 
 def gather_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Report files of a demultiplexing or counting output listing, by kind and sample.
+    """Contents of all per-sample reports as one long table.
 
     A file is a report when its name ends in one of the four suffixes; the
-    sample is the name without the suffix, and the run the folder after
-    'demux/'. The newest delivery of a path wins.
+    sample is the name without the suffix, and the run is the folder that holds
+    it. Summaries and statistics give a name and a value per line, the sorted
+    UMI counts a value alone (``line_no`` is the cell's rank). Values stay text,
+    as some are no numbers. Empty lines are left out.
     """
-    files = inputs.output_files(spark, folder)
-    latest = files.groupBy("path").agg(F.max_by(F.struct("bytes", "modified_at"), "modified_at").alias("_k"))
-    named = latest.withColumn("_name", F.element_at(F.split("path", "/"), -1))
+    lines = spark.read.parquet(f"{folder}/report_lines.parquet")
+    named = lines.withColumn("_name", F.element_at(F.split("path", "/"), -1))
     kind, sample = _kind_and_sample(F.col("_name"))
+    text = F.regexp_replace("text", r"^\s+|\s+$", "")
+    # The last comma or stretch of blanks stands before the value.
+    name = F.regexp_extract(text, r"^(.*\S)\s*[,\s]\s*\S+$", 1)
     return named.select(
-        F.regexp_extract("path", r"demux/([^/]+)/", 1).alias("run_id"),
+        F.element_at(F.split("path", "/"), -2).alias("run_id"),
         sample.alias("sample_id"),
         kind.alias("kind"),
-        "path",
-        F.col("_k.bytes").alias("bytes"),
-        F.col("_k.modified_at").alias("modified_at"),
-    ).filter(F.col("kind").isNotNull())
+        "line_no",
+        F.when(name != "", name).alias("name"),
+        F.regexp_extract(text, r"([^,\s]+)$", 1).alias("value"),
+    ).filter(F.col("kind").isNotNull() & (F.col("value") != ""))
 
 
 def _kind_dir(suffix: str) -> str:
@@ -88,11 +98,13 @@ def write_reports(spark: SparkSession, folder: str, out: str) -> None:
     from picoseq.plans import counts, genes
 
     parts = {
+        # A line for each figure; a missing one keeps its name and has no value.
         "_Summary.csv": counts.run_summary(spark, folder).select(
             "run_id", "sample_id",
-            F.concat_ws(",", *[F.col(c).cast("string") for c in [
-                "reads", "valid_barcode_share", "counted_reads", "molecules", "saturation",
-                "cells", "median_umis", "median_features"]]).alias("value"),
+            F.posexplode(F.array(*[
+                F.concat(F.lit(f"{c},"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+                for c in SUMMARY_FIGURES
+            ])).alias("_o", "value"),
         ),
         "_UMIperCellSorted.txt": counts.barcode_rank(spark, folder).select(
             "run_id", "sample_id", F.col("rank").alias("_o"), F.concat_ws("\t", "rank", "cb", "umis").alias("value")

@@ -84,7 +84,7 @@ def approx_top_sequences(spark: SparkSession, folder: str, share: float = HEAVY_
         ["run_id", "r3_seq"],
     )
     n = trimmed_insert_len("r3_seq")
-    ins = reads.select("run_id", n.alias("n"), F.expr("substr(r3_seq, 5, 1 << 20)").alias("_cdna")).filter(
+    ins = reads.select("run_id", n.alias("n"), F.expr("substr(r3_seq, 5)").alias("_cdna")).filter(
         F.col("n") >= MIN_INSERT
     ).select("run_id", F.expr("substr(_cdna, 1, n)").alias("insert"))
     per = ins.groupBy("run_id", "insert").agg(F.count(F.lit(1)).alias("reads_est"))

@@ -35,11 +35,11 @@ GM = "run_id string, sample_id string, cb string, insert string, umi string, rea
 @pytest.mark.parametrize("method", ["Uniform", "PropUnique", "Rescue", "EM"])
 def test_sharing_conserves_molecules(spark, method):
     rows = [
-        ("r", "s", "C", "i1", "U1", 2, ["G1"]), ("r", "s", "C", "i2", "U2", 1, ["G1"]),
-        ("r", "s", "C", "i3", "U3", 1, ["G2"]), ("r", "s", "C", "i4", "U4", 1, ["G1", "G2"]),
-        ("r", "s", "C", "i5", "U5", 1, ["G1", "G2", "G3"]), ("r", "s", "C", "i6", "U6", 1, ["G3", "G4"]),
-        ("r", "s", "C", "i7", "U1", 1, ["G1", "G2"]),   # UMI already counted for one gene: not shared
-        ("r", "s", "D", "i4", "U9", 1, ["G1", "G2"]),   # a cell without single-gene support
+        ("r", "s", "C", "i1", "AAAAAAAC", 2, ["G1"]), ("r", "s", "C", "i2", "CCCCCCCA", 1, ["G1"]),
+        ("r", "s", "C", "i3", "GGGGGGGA", 1, ["G2"]), ("r", "s", "C", "i4", "TTTTTTTA", 1, ["G1", "G2"]),
+        ("r", "s", "C", "i5", "AACCAACC", 1, ["G1", "G2", "G3"]), ("r", "s", "C", "i6", "GGTTGGTT", 1, ["G3", "G4"]),
+        ("r", "s", "C", "i7", "AAAAAAAC", 1, ["G1", "G2"]),   # a UMI already counted for one gene: not shared
+        ("r", "s", "D", "i4", "ACACACAC", 1, ["G1", "G2"]),   # a cell without single-gene support
     ]
     mg = spark.createDataFrame(rows, GM)
     single = gn.single_gene_counts(mg)
