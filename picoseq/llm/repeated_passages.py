@@ -31,36 +31,39 @@ SPOT_BITS = 4
 PLACE_BITS = 36
 
 SENTENCE = re.compile(r"[^\n.!?]*(?:\n|[.!?]+(?=\s|$)|[.!?]+|$)")
-WORD = re.compile(r"\S+")
+SPACED_WORD = re.compile(r"\s*\S+")
+
+
+def lowered(text: str) -> str:
+    """The text in lower case, sign by sign where whole strings would change their length."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 def sentences(text: str) -> list[tuple[int, int, list[str]]]:
     """Start, end and lower-cased words of each sentence; together they make up the text."""
-    found, start = [], 0
+    found: list[tuple[int, int, list[str]]] = []
+    start, low = 0, lowered(text)
     for match in SENTENCE.finditer(text):
         end = match.end()
         # A full stop inside a word, as in a number or an address, ends nothing.
         if end < len(text) and text[end - 1] != "\n" and not text[end].isspace():
             continue
-        words = text[start:end].lower().split()
-        if len(words) <= LONG_SENTENCE:
-            if words:
-                found.append((start, end, words))
-            elif found:
-                found[-1] = (found[-1][0], end, found[-1][2])
-            else:
-                continue
+        words = low[start:end].split()
+        if len(words) > LONG_SENTENCE:
+            at = start
+            for word in SPACED_WORD.findall(low, start, end):
+                at += len(word)
+                if xxh64_intdigest(word.lstrip()) % CUT_EVERY == 0:
+                    found.append((start, at, low[start:at].split()))
+                    start = at
+            words = low[start:end].split()
+        if words:
+            found.append((start, end, words))
+        elif found:
+            found[-1] = (found[-1][0], end, found[-1][2])
         else:
-            part: list[str] = []
-            for word in WORD.finditer(text, start, end):
-                part.append(word[0].lower())
-                if xxh64_intdigest(part[-1]) % CUT_EVERY == 0:
-                    found.append((start, word.end(), part))
-                    start, part = word.end(), []
-            if part:
-                found.append((start, end, part))
-            else:
-                found[-1] = (found[-1][0], end, found[-1][2])
+            continue
         start = end
     return found
 
