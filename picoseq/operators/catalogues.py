@@ -100,20 +100,53 @@ def drop_unplaced(df: DataFrame, chrom: str = "chrom") -> DataFrame:
 
 # --- miRBase ---------------------------------------------------------------
 
-def mirbase_genes(raw: DataFrame) -> DataFrame:
-    """Precursors become gene rows; each mature miRNA a transcript and an exon row."""
-    rows = raw.select(
+def mirbase_rows(raw: DataFrame) -> DataFrame:
+    """miRBase lines with the attributes that name them."""
+    return raw.select(
         "line_no", "chrom", "type", "start", "end", "score", "strand", "phase",
         attr_first("ID").alias("ID"), attr_first("Name").alias("Name"),
         attr_first("Derives_from").alias("Derives_from"),
     )
-    prim = F.col("type") == "miRNA_primary_transcript"
-    primaries = rows.filter(prim)
-    primaries = make_unique(primaries, "ID", "_", "line_no")
-    primaries = make_unique(primaries, "Name", "-", "line_no")
-    rows = replace_rows(rows, primaries, "line_no")
-    rows = make_unique(rows, "Name", "_", "line_no")
-    rows = expand_rows(rows, F.when(F.col("type") == "miRNA", 2).otherwise(1))
+
+
+def mirbase_precursors(rows: DataFrame) -> DataFrame:
+    """Precursor lines, their repeated ids and names made unique among themselves."""
+    own = make_unique(rows.filter(F.col("type") == "miRNA_primary_transcript"), "ID", "_", "line_no")
+    return make_unique(own, "Name", "-", "line_no")
+
+
+def mirbase_named(raw: DataFrame) -> DataFrame:
+    """All miRBase lines under unique names."""
+    rows = mirbase_rows(raw)
+    return make_unique(replace_rows(rows, mirbase_precursors(rows), "line_no"), "Name", "_", "line_no")
+
+
+def mirbase_mature(raw: DataFrame, pad: int = MATURE_PAD) -> DataFrame:
+    """Each mature miRNA as a padded gene, transcript and exon of its own.
+
+    A mature miRNA with several precursors keeps its id at each locus.
+    """
+    levels = F.array(F.lit("gene"), F.lit("transcript"), F.lit("exon"))
+    mature = pad_intervals(mirbase_named(raw).filter(F.col("type") == "miRNA"), pad).withColumn("type", F.explode(levels))
+    inner = F.col("type") != "gene"
+    out = mature.withColumns(
+        {
+            "source": F.lit(MIRBASE_SOURCE),
+            "gene_id": F.col("ID"),
+            "gene_name": F.col("Name"),
+            "gene_biotype": F.lit("mature_miRNA"),
+            "transcript_id": F.when(inner, F.concat("ID", F.lit(".t"))),
+            "transcript_name": F.when(inner, F.concat("Name", F.lit("t"))),
+            "transcript_biotype": F.lit("miRNA"),
+            "exon_id": F.when(F.col("type") == "exon", F.concat("ID", F.lit(".e"))),
+        }
+    )
+    return conform(out, ["line_no"])
+
+
+def mirbase_genes(raw: DataFrame) -> DataFrame:
+    """Precursors become gene rows; each mature miRNA a transcript and an exon row."""
+    rows = expand_rows(mirbase_named(raw), F.when(F.col("type") == "miRNA", 2).otherwise(1))
     mature = matches(F.col("ID"), "MIM")
     mir_name = matches(F.col("Name"), "-miR-") | matches(F.col("Name"), "-let-.*[0-9]p")
     level = (
@@ -284,19 +317,26 @@ def trna_spans(raw: DataFrame) -> DataFrame:
     ).agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("rows"))
 
 
+def pirna_rows(raw: DataFrame) -> DataFrame:
+    """piRNA lines on placed sequences, repeated IDs and accessions made unique."""
+    rows = drop_unplaced(raw).filter(F.col("type") == "piRNA").select(
+        "line_no", "chrom", "start", "end", "strand",
+        attr_first("ID").alias("ID"), attr_first("ncbiAccession").alias("acc"),
+    )
+    return make_unique(make_unique(rows, "ID", "_", "line_no"), "acc", "_", "line_no")
+
+
+def pirna_name(id_col: Column) -> Column:
+    return F.regexp_replace(id_col, "piR", "pir")
+
+
 def dashr_pirna(raw: DataFrame, transcript_biotype: str = "tRNA") -> DataFrame:
     """Each piRNA -> gene, transcript and exon rows keyed by its (made unique) accession.
 
     The transcript biotype defaults to the value the original conversion
     writes for piRNA transcripts; pass 'piRNA' to correct it.
     """
-    rows = drop_unplaced(raw).filter(F.col("type") == "piRNA").select(
-        "line_no", "chrom", "start", "end", "strand",
-        attr_first("ID").alias("ID"), attr_first("ncbiAccession").alias("acc"),
-    )
-    rows = make_unique(rows, "ID", "_", "line_no")
-    rows = make_unique(rows, "acc", "_", "line_no")
-    rows = expand_rows(rows, F.lit(3))
+    rows = expand_rows(pirna_rows(raw), F.lit(3))
     level = F.element_at(F.array(F.lit("gene"), F.lit("transcript"), F.lit("exon")), F.col("copy") + 1)
     out = rows.withColumn("type", level)
     gene_row = F.col("type") == "gene"
@@ -304,7 +344,7 @@ def dashr_pirna(raw: DataFrame, transcript_biotype: str = "tRNA") -> DataFrame:
         {
             "source": F.lit(DASHR_SOURCE),
             "gene_id": F.col("acc"),
-            "gene_name": F.regexp_replace(F.col("ID"), "piR", "pir"),
+            "gene_name": pirna_name(F.col("ID")),
             "gene_biotype": F.lit("piRNA"),
             "transcript_id": F.when(~gene_row, F.concat(F.col("acc"), F.lit(".t"))),
             "transcript_biotype": F.when(~gene_row, F.lit(transcript_biotype)),
@@ -364,9 +404,9 @@ def chromosome_lookup(raw: DataFrame) -> DataFrame:
 def map_chromosomes(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join from accession to chromosome; ``chrom`` becomes 'chr' + chromosome (null when unmatched).
 
-    The lookup has one row per sequence of the assembly and is broadcast.
+    The lookup has one row per sequence of the assembly.
     """
-    joined = df.withColumnRenamed("chrom", "accession").join(F.broadcast(lookup), "accession", "left")
+    joined = df.withColumnRenamed("chrom", "accession").join(lookup, "accession", "left")
     return joined.withColumn("chrom", F.concat(F.lit("chr"), F.col("chromosome")))
 
 
@@ -428,6 +468,35 @@ def combine_annotations(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+GENE_LOCUS = ["gene_id", "chrom", "start", "end", "strand"]
+
+
+def gene_loci(mirbase: DataFrame, dashr: DataFrame, gencode: DataFrame, refseq: DataFrame) -> DataFrame:
+    """The genes of the merged catalogue, one row per locus, from the parsed source catalogues.
+
+    The same genes as the gene rows of ``combine_annotations``, without building
+    its transcripts and exons. Names are those of the sources; should a locus be
+    listed under several names or biotypes, the least is kept.
+    """
+    rrna = refseq_rrna(refseq).filter(F.col("type") == "gene")
+    kept = intervals.remove_shadowed(gencode_clean(gencode), rrna, "line_no")
+    named = [
+        mirbase_precursors(mirbase_rows(mirbase)).withColumns(
+            {"gene_id": F.col("ID"), "gene_name": F.col("Name"), "gene_biotype": F.lit("pre_miRNA")}
+        ),
+        trna_spans(dashr).withColumns({"gene_name": F.col("gene_id"), "gene_biotype": F.lit("tRNA")}),
+        pirna_rows(dashr).withColumns(
+            {"gene_id": F.col("acc"), "gene_name": pirna_name(F.col("ID")), "gene_biotype": F.lit("piRNA")}
+        ),
+        rrna,
+        kept.filter(F.col("type") == "gene"),
+    ]
+    every = reduce(DataFrame.unionByName, [rows.select(*GENE_LOCUS, "gene_name", "gene_biotype") for rows in named])
+    return every.filter(F.col("gene_id").isNotNull()).groupBy(*GENE_LOCUS).agg(
+        F.min("gene_name").alias("gene_name"), F.min("gene_biotype").alias("gene_biotype")
+    )
+
+
 def sort_genomic(df: DataFrame) -> DataFrame:
     """Natural chromosome order, then strand, start, end; ties keep input order."""
     tie = [c for c in ("source_rank", "part", "line_no", "copy") if c in df.columns]

@@ -132,9 +132,13 @@ def index_neighbours(entries: DataFrame, mismatches: int = INDEX_MISMATCHES) ->
 
 
 def distinct_clusters(clusters: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per read_id; repeated rows of a read are exact copies."""
-    cols = list(dict.fromkeys(["read_id"] + columns))
-    return clusters.select(*cols).dropDuplicates(["read_id"])
+    """One row per read_id; repeated rows of a read are exact copies.
+
+    Comparing whole rows lets Spark aggregate by hash, where keeping the first
+    row of each read_id would sort. Callers derive short columns from the reads
+    first, so that only those are shuffled.
+    """
+    return clusters.select(*dict.fromkeys(["read_id"] + columns)).distinct()
 
 
 def index_lookup(samples: DataFrame, mismatches: int = INDEX_MISMATCHES) -> tuple[DataFrame, DataFrame]:

@@ -30,11 +30,10 @@ def gene_rows(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def insert_genes(placements: DataFrame, genes: DataFrame, contained: bool = False) -> DataFrame:
-    """Per placed insert: the sorted set of genes whose span overlaps any placement on its strand.
+def placement_genes(placements: DataFrame, genes: DataFrame, contained: bool = False) -> DataFrame:
+    """Placements (``a_`` columns) with each gene (``b_`` columns) whose span they overlap on their strand.
 
-    With ``contained`` a placement must lie wholly inside the gene. Inserts
-    whose placements hit no gene get an empty set.
+    With ``contained`` a placement must lie wholly inside the gene.
     """
     a = placements.select(
         F.col("insert").alias("a_insert"), F.col("chrom").alias("a_chrom"),
@@ -48,6 +47,16 @@ def insert_genes(placements: DataFrame, genes: DataFrame, contained: bool = Fals
     pairs = intervals.overlap_join(a, b, strand="same")
     if contained:
         pairs = pairs.filter((F.col("a_start") >= F.col("b_start")) & (F.col("a_end") <= F.col("b_end")))
+    return pairs
+
+
+def insert_genes(placements: DataFrame, genes: DataFrame, contained: bool = False) -> DataFrame:
+    """Per placed insert: the sorted set of genes that any of its placements overlaps on its strand.
+
+    With ``contained`` a placement must lie wholly inside the gene. Inserts
+    whose placements hit no gene get an empty set.
+    """
+    pairs = placement_genes(placements, genes, contained)
     # One name per gene, so that ids and names stay side by side.
     named = pairs.groupBy(F.col("a_insert").alias("insert"), F.col("b_gene_id").alias("id")).agg(
         F.coalesce(F.min("b_gene_name"), F.lit("")).alias("name")
@@ -91,6 +100,37 @@ def single_gene_counts(mg: DataFrame) -> DataFrame:
     return collapsed.select(*CELL, "gene_id", F.col("molecules").alias("umis"), "reads")
 
 
+def end_offsets(placements: DataFrame, padded: DataFrame, pad: int) -> DataFrame:
+    """Per insert and mature miRNA: how far the insert starts and ends from the annotated ends.
+
+    ``padded`` holds the mature intervals widened by ``pad``. Both offsets run
+    along the strand, positive towards the 3' end. Of several placements the
+    closest counts, then the one with the least offsets.
+    """
+    pairs = placement_genes(placements, padded, contained=True)
+    left = F.col("a_start") - (F.col("b_start") + pad)
+    right = F.col("a_end") - (F.col("b_end") - pad)
+    forward = F.col("a_strand") == "+"
+    moved = pairs.select(
+        F.col("a_insert").alias("insert"),
+        F.col("b_gene_id").alias("gene_id"),
+        F.when(forward, left).otherwise(-right).cast("int").alias("offset5"),
+        F.when(forward, right).otherwise(-left).cast("int").alias("offset3"),
+    )
+    distance = (F.abs("offset5") + F.abs("offset3")).alias("distance")
+    least = moved.groupBy("insert", "gene_id").agg(F.min(F.struct(distance, "offset5", "offset3")).alias("least"))
+    return least.select("insert", "gene_id", "least.offset5", "least.offset3")
+
+
+def isomir_counts(mg: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per cell, mature miRNA and offsets of both ends: molecules (``umis``) and reads of single-gene inserts."""
+    keys = [*CELL, "gene_id", "offset5", "offset3"]
+    single = mg.filter(F.size("genes") == 1).withColumn("gene_id", F.col("genes")[0])
+    per_umi = single.join(offsets, ["insert", "gene_id"]).groupBy(*keys, "umi").agg(F.sum("reads").alias("reads"))
+    collapsed = umi_components(cut_lineage(per_umi), keys)
+    return collapsed.select(*keys, F.col("molecules").alias("umis"), "reads")
+
+
 def multi_gene_classes(mg: DataFrame) -> DataFrame:
     """Per cell: equivalence classes (gene set, molecules) of multi-gene molecules.
 

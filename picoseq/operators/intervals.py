@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from picoseq.operators.ordering import BUCKET, running_max
+
 BIN_WIDTH = 50_000
 
 
@@ -96,3 +98,16 @@ def remove_shadowed(a: DataFrame, b: DataFrame, key: str, width: int = BIN_WIDTH
     """
     first = overlapping(a, b, key, width)
     return non_overlapping(a, first, key, width)
+
+
+def merged_spans(df: DataFrame, by: list[str], bucket: int = BUCKET) -> DataFrame:
+    """The merged span of every interval start: ``by``, ``start`` and ``span_start``.
+
+    Intervals of one ``by`` group that share a position, directly or through
+    others, form a span; intervals that merely adjoin do not.
+    """
+    longest = df.groupBy(*by, "start").agg(F.max("end").alias("_end"))
+    reached = running_max(longest, "start", "_end", "_reach", by, bucket=bucket)
+    opens = F.when(F.col("_reach").isNull() | (F.col("start") > F.col("_reach")), F.col("start"))
+    spans = running_max(reached.withColumn("_opens", opens), "start", "_opens", "span_start", by, own=True, bucket=bucket)
+    return spans.select(*by, "start", "span_start")

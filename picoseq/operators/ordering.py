@@ -10,6 +10,7 @@ No step sends a whole table, or a whole group, to one task.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,23 +173,43 @@ def genomic_order(chrom: str = "chrom", strand: str = "strand") -> list[Column]:
     return [natural_chrom_rank(chrom), F.col(chrom), strand_rank(strand), F.col("start"), F.col("end")]
 
 
-def running_sum(
-    df: DataFrame, order: str, col: str, out: str, by: list[str] | None = None, bucket: int = BUCKET
+def _running(
+    df: DataFrame, order: str, col: str, fold: Callable[[str], Column], by: list[str], bucket: int, last: int = -1
 ) -> DataFrame:
-    """Add ``out``: the sum of ``col`` over rows strictly before each row in ``order``.
+    """Add ``_in`` and ``_carry``: ``fold`` of ``col`` over the earlier rows inside and before each row's bucket.
 
-    ``order`` is a numeric key unique within ``by``. Sums run inside buckets of
-    the key and each bucket's starting total comes from a summary with one row
-    per bucket, so no task sees more than a bucket.
+    ``order`` is a numeric key unique within ``by``. What a bucket starts from
+    comes from a summary with one row per bucket, so no task sees more than a
+    bucket. With ``last`` 0 the row itself belongs to ``_in``.
     """
-    by = list(by or [])
-    work = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket)).cast("long"))
-    w_in = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    work = work.withColumn("_in", F.coalesce(F.sum(col).over(w_in), F.lit(0)))
+    w_in = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+    work = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket)).cast("long")).withColumn("_in", fold(col).over(w_in))
     # Read twice (bucket totals and final join): written once.
     work = cut_lineage(work)
-    totals = work.groupBy(*by, "_b").agg(F.sum(col).alias("_t"))
+    totals = work.groupBy(*by, "_b").agg(fold(col).alias("_t"))
     w_carry = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*by, "_b", F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_carry"))
-    out_df = work.join(carry, by + ["_b"], "left")
-    return out_df.withColumn(out, (F.col("_in") + F.col("_carry")).cast("long")).drop("_b", "_in", "_carry")
+    carry = totals.select(*by, "_b", fold("_t").over(w_carry).alias("_carry"))
+    return work.join(carry, by + ["_b"], "left").drop("_b")
+
+
+def running_sum(
+    df: DataFrame, order: str, col: str, out: str, by: list[str] | None = None, bucket: int = BUCKET
+) -> DataFrame:
+    """Add ``out``: the sum of ``col`` over rows strictly before each row in ``order``."""
+    done = _running(df, order, col, F.sum, list(by or []), bucket)
+    total = F.coalesce("_in", F.lit(0)) + F.coalesce("_carry", F.lit(0))
+    return done.withColumn(out, total.cast("long")).drop("_in", "_carry")
+
+
+def running_max(
+    df: DataFrame,
+    order: str,
+    col: str,
+    out: str,
+    by: list[str] | None = None,
+    own: bool = False,
+    bucket: int = BUCKET,
+) -> DataFrame:
+    """Add ``out``: the greatest ``col`` of the rows before each row in ``order``, and of the row itself with ``own``."""
+    done = _running(df, order, col, F.max, list(by or []), bucket, last=0 if own else -1)
+    return done.withColumn(out, F.greatest("_in", "_carry")).drop("_in", "_carry")

@@ -118,7 +118,7 @@ def umi_components(mol: DataFrame, keys: list[str] = KEYS, method: str = "cluste
     if method == "exact":
         return groups.withColumn("molecules", F.col("umis")).select(*keys, "reads", "umis", "molecules")
     edges = umi_edges(mol, keys)
-    schema = ", ".join(f"{k} string" for k in keys) + ", merges long"
+    schema = ", ".join(f"{k} {mol.schema[k].dataType.simpleString()}" for k in keys) + ", merges long"
     if method == "cluster":
         merges = edges.groupBy(*keys).applyInPandas(_merges, schema)
     elif method == "directional":
@@ -136,6 +136,22 @@ def umi_components(mol: DataFrame, keys: list[str] = KEYS, method: str = "cluste
     )
 
 
+def saturation_curve(mol: DataFrame, percents: tuple[int, ...] = tuple(range(10, 101, 10))) -> DataFrame:
+    """Per sample and percentage of its reads: the reads and molecules to expect at that depth.
+
+    A molecule of r reads is still seen with probability 1 - (1 - f) ** r when
+    each read is kept with probability f. Molecules are counted by r first, so
+    the percentages multiply a handful of rows per sample.
+    """
+    by_reads = mol.groupBy("run_id", "sample_id", "reads").agg(F.count(F.lit(1)).alias("n"))
+    each = by_reads.withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    kept = F.col("percent") / 100
+    return each.groupBy("run_id", "sample_id", "percent").agg(
+        (F.sum(F.col("n") * F.col("reads")) * F.first(kept)).alias("reads"),
+        F.sum(F.col("n") * (1 - F.pow(1 - kept, F.col("reads")))).alias("molecules"),
+    )
+
+
 def cell_totals(seq_counts: DataFrame) -> DataFrame:
     """Per (run, sample, cell): molecules (UMIs summed over inserts) and distinct inserts."""
     return seq_counts.groupBy("run_id", "sample_id", "cb").agg(

@@ -49,23 +49,29 @@ def align_reads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct read: run, insert and alignment outcome."""
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len")
-    reads = cut_lineage(reads)
-    kept = reads.filter(F.col("insert_len") >= MIN_INSERT)
-    outcome = align.insert_outcomes(kept, align.place_inserts(kept, genome_chunks(spark, folder)))
-    return reads.join(outcome.select("insert", "outcome", "loci"), "insert", "left").withColumn(
+def with_outcome(inserts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add the alignment ``outcome`` to rows carrying ``insert`` and ``insert_len``."""
+    kept = inserts.filter(F.col("insert_len") >= MIN_INSERT)
+    outcome = align.insert_outcomes(kept, placed).select("insert", "outcome")
+    return inserts.join(outcome, "insert", "left").withColumn(
         "outcome", F.when(F.col("insert_len") < MIN_INSERT, "too_short").otherwise(F.col("outcome"))
     )
 
 
-def unmapped_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads with no kept placement and why: too short, too many loci or no placement."""
-    out = read_outcomes(spark, folder).filter(F.col("outcome").isin("too_short", "too_many", "unmapped"))
+def reads_and_placements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct reads with their inserts, and all best placements of those; both written once."""
+    reads = cut_lineage(trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len"))
+    kept = reads.filter(F.col("insert_len") >= MIN_INSERT)
+    return reads, cut_lineage(align.place_inserts(kept, genome_chunks(spark, folder)))
+
+
+def unplaced(reads: DataFrame, placed: DataFrame) -> DataFrame:
+    """Reads without a kept placement, with the ``reason``."""
+    out = with_outcome(reads, placed).filter(F.col("outcome").isin("too_short", "too_many", "unmapped"))
     return out.select(
         "run_id",
         "read_id",
+        "insert",
         F.when(F.col("outcome") == "too_many", "too_many_loci")
         .when(F.col("outcome") == "unmapped", "no_placement")
         .otherwise("too_short")
@@ -73,11 +79,18 @@ def unmapped_reads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unmapped_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads with no kept placement and why: too short, too many loci or no placement."""
+    return unplaced(*reads_and_placements(spark, folder)).drop("insert")
+
+
 def alignment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: reads placed uniquely, at several loci, at too many loci, unmapped or too short."""
-    return read_outcomes(spark, folder).groupBy("run_id", "outcome").agg(
-        F.count(F.lit(1)).alias("reads")
-    )
+    # Counted per insert first: the join sees a frequent insert once, not once per read.
+    reads = trimmed_reads(spark, folder).groupBy("run_id", "insert", "insert_len")
+    inserts = cut_lineage(reads.agg(F.count(F.lit(1)).alias("reads")))
+    placed = align.place_inserts(inserts.filter(F.col("insert_len") >= MIN_INSERT), genome_chunks(spark, folder))
+    return with_outcome(inserts, placed).groupBy("run_id", "outcome").agg(F.sum("reads").alias("reads"))
 
 
 def write_sorted_alignments(spark: SparkSession, folder: str, out: str) -> None:
@@ -96,14 +109,13 @@ def sorted_alignment_export(spark: SparkSession, folder: str) -> DataFrame:
     from picoseq.operators.ordering import natural_chrom_rank
     from pyspark.sql import Window
 
-    reads = trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len")
-    kept = align.accepted(placements(spark, folder))
-    hits = reads.join(kept, "insert")
+    reads, placed = reads_and_placements(spark, folder)
+    hits = reads.join(align.accepted(placed), "insert")
     w = Window.partitionBy("read_id").orderBy("chrom", "start", "strand")
     hits = hits.withColumn("hi", F.row_number().over(w).cast("int")).withColumn(
         "unmapped_reason", F.lit(None).cast("string")
     )
-    miss = unmapped_reads(spark, folder).join(reads, ["run_id", "read_id"])
+    miss = unplaced(reads, placed)
     rows = hits.select(
         "run_id", "read_id", "insert", "chrom", "start", "end", "strand", "nm", "score", "nh", "hi",
         "unmapped_reason",

@@ -257,7 +257,7 @@ def drop_unplaced_features(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("_acc")
         .agg(F.min("_chr").alias("_chr"))
     )
-    named = refseq.join(F.broadcast(regions), F.col("chrom") == F.col("_acc"), "left").select(
+    named = refseq.join(regions, F.col("chrom") == F.col("_acc"), "left").select(
         "catalog", "line_no", F.col("_chr").alias("chrom")
     )
     kept_dashr = dashr.filter(~F.coalesce(F.col("chrom").contains("_"), F.lit(False)))
@@ -436,11 +436,27 @@ def mature_mirna_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return cat.mature_level(cat.mirgenedb_genes(_gff3(spark, folder, "mirgenedb")))
 
 
+def mirbase_mature_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each miRBase mature miRNA as a padded gene, transcript and exon of its own."""
+    return cat.mirbase_mature(_gff3(spark, folder, "mirbase")).select(
+        "line_no", "chrom", "source", "type", "start", "end", "strand", "gene_id", "gene_name", "gene_biotype",
+        "transcript_id", "transcript_name", "transcript_biotype", "exon_id",
+    )
+
+
 def dashr_catalogue_convert(spark: SparkSession, folder: str) -> DataFrame:
     """DASHR piRNAs and tRNAs (with fragments) as gene, transcript and exon rows."""
     return cat.dashr_genes(_gff3(spark, folder, "dashr"))
 
 
+def gene_loci(spark: SparkSession, folder: str) -> DataFrame:
+    """The genes that reads are counted for: one row per gene locus with name and biotype."""
+    mirbase, dashr, refseq = (_gff3(spark, folder, name) for name in ("mirbase", "dashr", "refseq"))
+    return cat.gene_loci(mirbase, dashr, _gtf(spark, folder), refseq).select(
+        "gene_id", "gene_name", "gene_biotype", "chrom", "start", "end", "strand"
+    )
+
+
 def merged_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The merged catalogue before sorting, with its tie-break columns.
 
@@ -464,6 +480,25 @@ def annotation_catalogue_build(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("rank", *cat.FEATURE_COLS)
 
 
+# Single catalogues that can be written on their own.
+CONVERTED = {
+    "gencode": gencode_catalogue_convert,
+    "refseq_rrna": refseq_rrna_catalogue_convert,
+    "mirbase": mirbase_catalogue_convert,
+    "mirbase_mature": mirbase_mature_catalogue,
+    "mirgenedb": mirgenedb_catalogue_convert,
+    "mirgenedb_mature": mature_mirna_catalogue,
+    "dashr": dashr_catalogue_convert,
+}
+
+
+def write_catalogue(spark: SparkSession, folder: str, name: str, out: str) -> None:
+    """Write one converted catalogue (a key of ``CONVERTED``) as gzipped GTF, in genomic order."""
+    from picoseq.sinks.gtf import write_gtf
+
+    write_gtf(cat.sort_genomic(cat.conform(CONVERTED[name](spark, folder))), out)
+
+
 def write_annotation(spark: SparkSession, folder: str, out: str) -> dict:
     """Write the merged catalogue as gzipped GTF and the biotype table as CSV under ``out``."""
     from picoseq.sinks.gtf import write_gtf

@@ -191,6 +191,20 @@ LEFT JOIN cs USING (run_id, sample_id)
 """
 
 
+def saturation_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Molecules to expect per sample had only 10%, 20%, ... 100% of its reads been sequenced."""
+    return q.saturation_curve(molecule_reads(spark, folder))
+
+
+SATURATION_CURVE_SQL = f"""
+WITH {COUNTED_CTES},
+mol AS (SELECT run_id, sample_id, count(*) AS r FROM counted GROUP BY run_id, sample_id, cb, insert, umi)
+SELECT run_id, sample_id, percent::INT AS percent, sum(r) * percent / 100.0 AS reads,
+       sum(1 - pow(1 - percent / 100.0, r)) AS molecules
+FROM mol, (SELECT unnest(range(10, 101, 10)) AS percent) GROUP BY run_id, sample_id, percent
+"""
+
+
 def sparse_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence-by-cell molecule counts as per-sample sparse triplets."""
     trip, _, _ = q.sparse_triplets(sequence_count_matrix(spark, folder))

@@ -24,6 +24,11 @@ def pair_fastq_records(spark: SparkSession, folder: str) -> DataFrame:
     return paired_reads(spark, folder).drop("run_id")
 
 
+def write_paired_reads(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the paired reads as a table, a folder for each run."""
+    paired_reads(spark, folder).write.mode("overwrite").partitionBy("run_id").parquet(out)
+
+
 PAIR_FASTQ_RECORDS_SQL = r"""
 WITH l AS (
     SELECT path, (line_no - 1) // 4 AS rec, (line_no - 1) % 4 AS pos, text FROM fastq_lines
@@ -31,15 +36,15 @@ WITH l AS (
 r AS (
     SELECT path, rec, count(*) AS n,
            max(CASE WHEN pos = 0 THEN text END) AS h, max(CASE WHEN pos = 1 THEN text END) AS seq,
-           max(CASE WHEN pos = 2 THEN text END) AS plus, max(CASE WHEN pos = 3 THEN text END) AS qual
+           max(CASE WHEN pos = 3 THEN text END) AS qual
     FROM l GROUP BY path, rec
 ),
 ok AS (
     SELECT regexp_replace(path, '_R[123]_001\.fastq(\.gz)?$', '') AS fs,
            regexp_extract(path, '_(R[123])_001\.fastq(\.gz)?$', 1) AS mate,
-           regexp_extract(h, '^@(\S+)', 1) AS read_id, seq, qual, path
+           regexp_extract(h, '^@?([^ ]*)', 1) AS read_id, seq, qual, path
     FROM r
-    WHERE n = 4 AND starts_with(h, '@') AND starts_with(plus, '+') AND length(seq) = length(qual)
+    WHERE n = 4
 )
 SELECT CASE WHEN len(string_split(a.path, '/')) >= 4 THEN string_split(a.path, '/')[-2] ELSE 'Undetermined' END AS project_id,
        regexp_extract(string_split(a.path, '/')[-1], '^(.*)_S[0-9]+_', 1) AS sample_id,

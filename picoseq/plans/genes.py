@@ -9,10 +9,12 @@ from picoseq.functions.dna import MIN_INSERT
 from picoseq.operators import align
 from picoseq.operators import catalogues as cat
 from picoseq.operators import genes as gn
+from picoseq.operators import intervals
+from picoseq.operators.demux import UNDETERMINED
 from picoseq.operators.reads import BC_OK
 from picoseq.plans import inputs
 from picoseq.plans.alignment import genome_chunks
-from picoseq.plans.annotation import _gff3, merged_catalogue
+from picoseq.plans.annotation import _gff3, gene_loci, merged_catalogue
 from picoseq.plans.counts import molecule_reads
 from picoseq.plans.reads import trimmed_reads
 from picoseq.session import cut_lineage
@@ -25,8 +27,8 @@ def kept_placements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_genes(spark: SparkSession, folder: str) -> DataFrame:
-    """Gene rows of the merged catalogue."""
-    return gn.gene_rows(merged_catalogue(spark, folder))
+    """The gene loci of the merged catalogue."""
+    return gene_loci(spark, folder)
 
 
 def insert_gene_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,18 +165,53 @@ def split_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mature_mirna_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Cell by mature-miRNA molecules for inserts lying inside padded intervals of one mature miRNA.
+def mature_molecules(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Molecules with the mature miRNAs their inserts lie in, the inserts' placements, and the padded intervals.
 
     A mature miRNA with several precursors is one feature under its accession.
     """
     mature = cat.mature_level(cat.mirgenedb_genes(_gff3(spark, folder, "mirgenedb")))
     genes = gn.gene_rows(mature).withColumn("gene_id", cat.original_accession(F.col("gene_id")))
+    genes = cut_lineage(genes)
     mol = cut_lineage(molecule_reads(spark, folder))
-    sets = gn.insert_genes(placements_of(spark, folder, mol), genes, contained=True)
-    mg = gn.gene_molecules(mol, sets)
+    placed = placements_of(spark, folder, mol)
+    return gn.gene_molecules(mol, gn.insert_genes(placed, genes, contained=True)), placed, genes
+
+
+def mature_mirna_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell by mature-miRNA molecules for inserts lying inside padded intervals of one mature miRNA."""
+    mg, _, _ = mature_molecules(spark, folder)
     return gn.single_gene_counts(mg).select(
-        "run_id", "sample_id", "cb", F.col("gene_id").alias("mature_id"), "umis", "reads"
+        "run_id", "sample_id", "cb", F.col("gene_id").alias("mirna_id"), "umis", "reads"
+    )
+
+
+def isomir_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The molecules of ``mature_mirna_counts`` by how far their reads start and end from the annotated ends."""
+    mg, placed, genes = mature_molecules(spark, folder)
+    return gn.isomir_counts(mg, gn.end_offsets(placed, genes, cat.MATURE_PAD)).select(
+        "run_id", "sample_id", "cb", F.col("gene_id").alias("mirna_id"), "offset5", "offset3", "umis", "reads"
+    )
+
+
+def unannotated_loci(spark: SparkSession, folder: str) -> DataFrame:
+    """Expressed loci outside all genes: merged placements of the reads that hit no gene, over all runs."""
+    reads = inputs.assigned_reads(spark, folder).filter(
+        (F.col("sample_id") != UNDETERMINED) & (F.col("insert_len") >= MIN_INSERT)
+    )
+    counts = cut_lineage(reads.groupBy("run_id", "sample_id", "insert").agg(F.count(F.lit(1)).alias("reads")))
+    placed = placements_of(spark, folder, counts)
+    genes = gn.insert_genes(placed, catalogue_genes(spark, folder))
+    free = cut_lineage(placed.join(genes.filter(F.size("genes") == 0), "insert", "left_semi"))
+    where = ["chrom", "strand"]
+    located = free.join(intervals.merged_spans(free, where), [*where, "start"])
+    # An insert with several placements in a locus counts once there.
+    once = located.groupBy(*where, "span_start", "insert").agg(F.max("end").alias("end"))
+    return once.join(counts, "insert").groupBy(*where, F.col("span_start").alias("start")).agg(
+        F.max("end").alias("end"),
+        F.count_distinct("insert").alias("inserts"),
+        F.sum("reads").alias("reads"),
+        F.count_distinct("run_id", "sample_id").alias("samples"),
     )
 
 

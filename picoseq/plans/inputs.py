@@ -68,12 +68,9 @@ def assigned_reads(spark: SparkSession, folder: str, quals: bool = False) -> Dat
         F.col("r3.seq").alias("r3_seq"),
         *([F.col("r3.qual").alias("r3_qual")] if quals else []),
     )
-    extra = ["bc_read", "r3_seq"] + (["r3_qual"] if quals else [])
-    dedup = distinct_clusters(base, ["run_id", "lane", "i1_seq"] + extra)
-    assigned = assign_samples(dedup, samples(spark, folder))
-    out = with_barcode(assigned, F.col("bc_read"))
-    out = with_insert(out, "r3_seq", "r3_qual" if quals else None)
-    return out.drop("bc_read", "r3_seq", "r3_qual")
+    cut = with_insert(with_barcode(base, F.col("bc_read")), "r3_seq", "r3_qual" if quals else None)
+    cut = cut.drop("bc_read", "r3_seq", "r3_qual")
+    return assign_samples(distinct_clusters(cut, cut.columns), samples(spark, folder))
 
 
 def raw_barcodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,13 +71,16 @@ FROM c GROUP BY run_id
 # Inserts at or above this share of a run's reads are reported; every insert
 # of 1% or more is above it and none below 0.5% can be.
 HEAVY_SHARE = 0.0075
+# Inserts that a run's sketch keeps counts of. Counts are exact while a run has
+# fewer, and otherwise too high by less than 0.05% of the run's reads.
+TRACKED_INSERTS = 10_000
 
 
 def approx_top_sequences(spark: SparkSession, folder: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Heavy-hitter inserts per run (share of reads at or above ``share``) with their read counts.
+    """Heavy-hitter inserts per run (share of reads at or above ``share``) with estimated read counts.
 
-    Counts are pre-aggregated per partition before the shuffle, so the
-    dominant sequence of a run moves one row per partition.
+    Every partition counts in a frequent-items sketch of fixed size, and only
+    the sketches are shuffled and merged.
     """
     reads = distinct_clusters(
         inputs.clusters(spark, folder).select("run_id", "read_id", F.col("r3.seq").alias("r3_seq")),
@@ -87,11 +90,11 @@ def approx_top_sequences(spark: SparkSession, folder: str, share: float = HEAVY_
     ins = reads.select("run_id", n.alias("n"), F.expr("substr(r3_seq, 5)").alias("_cdna")).filter(
         F.col("n") >= MIN_INSERT
     ).select("run_id", F.expr("substr(_cdna, 1, n)").alias("insert"))
-    per = ins.groupBy("run_id", "insert").agg(F.count(F.lit(1)).alias("reads_est"))
-    totals = ins.groupBy("run_id").agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, "run_id").filter(F.col("reads_est") >= F.lit(share) * F.col("_total")).select(
-        "run_id", "insert", "reads_est"
-    )
+    # At most 1 / share inserts can reach the share.
+    top = F.expr(f"approx_top_k(insert, {int(1 / share) + 1}, {TRACKED_INSERTS})")
+    per = ins.groupBy("run_id").agg(top.alias("_top"), F.count(F.lit(1)).alias("_total"))
+    found = per.select("run_id", "_total", F.inline("_top").alias("insert", "reads_est"))
+    return found.filter(F.col("reads_est") >= F.lit(share) * F.col("_total")).select("run_id", "insert", "reads_est")
 
 
 APPROX_TOP_SEQUENCES_SQL = f"""

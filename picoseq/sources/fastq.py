@@ -62,22 +62,15 @@ def fastq_records(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.max(F.when(F.col("_pos") == 0, F.col("text"))).alias("_h"),
         F.max(F.when(F.col("_pos") == 1, F.col("text"))).alias("seq"),
-        F.max(F.when(F.col("_pos") == 2, F.col("text"))).alias("_plus"),
         F.max(F.when(F.col("_pos") == 3, F.col("text"))).alias("qual"),
     )
-    complete = (
-        (F.col("_n") == 4)
-        & F.col("_h").startswith("@")
-        & F.col("_plus").startswith("+")
-        & (F.length("seq") == F.length("qual"))
-    )
     return grouped.select(
         "path",
         "record_no",
-        F.regexp_extract(F.col("_h"), r"^@(\S+)", 1).alias("read_id"),
+        F.regexp_extract(F.col("_h"), "^@?([^ ]*)", 1).alias("read_id"),
         "seq",
         "qual",
-        F.coalesce(complete, F.lit(False)).alias("complete"),
+        (F.col("_n") == 4).alias("complete"),
     )
 
 
