@@ -16,7 +16,7 @@ Plan:
     window is verified to differ in exactly one position. A candidate found
     by both seeds is kept only from the first.
 
-The seed table is size-checked. When small it is broadcast and probed while
+The bytes of the seed table are checked. When small it is broadcast and probed while
 the genome blocks stream through the explode, so the genome is never
 shuffled. Above the limit only (block, position, k-mer) rows are shuffled
 against the seeds and candidates fetch their windows afterwards.
@@ -36,8 +36,10 @@ MAX_LOCI = 50
 MIN_MATCHED = 16
 EXACT_SEED = 16
 HALF_SEED = 10
-# Seeds above this count are joined by shuffle instead of broadcast.
-SEED_BROADCAST_ROWS = 5_000_000
+# Seed tables above this size are joined by shuffle instead of broadcast.
+SEED_BROADCAST_BYTES = 512 << 20
+# What a seed takes beside the insert and its query.
+SEED_BYTES = 80
 # Bases per genome block; each exploded position carries two windows, never the block.
 BLOCK = 1 << 14
 
@@ -104,13 +106,13 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     """
     ins = inserts.select("insert").filter(F.length("insert") >= MIN_MATCHED).distinct()
     ins = ins.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = ins.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("insert")).alias("longest")).first()
-    n_ins, longest = stats["n"], stats["longest"] or 0
-    width = max(256, longest)
+    bases = F.length("insert")
+    stats = ins.agg(F.count(F.lit(1)).alias("n"), F.max(bases).alias("longest"), F.sum(bases).alias("bases")).first()
+    width = max(256, stats["longest"] or 0)
+    seed_bytes = 2 * (stats["bases"] or 0) + SEED_BYTES * stats["n"]
     blocks = genome_blocks(chunks, block=max(BLOCK, width), overlap=width).withColumn(
         "seq", F.col("seq").cast("binary")
     )
-    small = n_ins * 2 <= SEED_BROADCAST_ROWS
     queries = _queries(ins).withColumn("n", F.length("q"))
 
     # Pass 1: exact placements, seeded by the first 16 bases.
@@ -118,7 +120,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         F.col("q").substr(1, EXACT_SEED).alias("key"), "insert", "strand", "q", "n",
         F.lit(0).alias("seed_off"),
     )
-    exact = _probe(blocks, seeds1, EXACT_SEED, small, span_ext=False, width=width).filter(
+    exact = _probe(blocks, seeds1, EXACT_SEED, 2 * seed_bytes <= SEED_BROADCAST_BYTES, span_ext=False, width=width).filter(
         F.col("window") == F.col("q")
     ).select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm"))
     exact = exact.persist()
@@ -140,7 +142,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
         ).alias("_seed"),
     ).select(F.col("_seed.key").alias("key"), "k", "insert", "strand", "q", "n", F.col("_seed.seed_off").alias("seed_off"))
     seeds2 = seeds2.filter(F.instr("key", "N") == 0)
-    cand = _probe(blocks, seeds2, HALF_SEED, small, span_ext=True, width=width)
+    cand = _probe(blocks, seeds2, HALF_SEED, 4 * seed_bytes <= SEED_BROADCAST_BYTES, span_ext=True, width=width)
     half = "CAST(floor(n / 2) AS INT)"
     first_half = f"substr(window, 1, {half}) = substr(q, 1, {half}) AND instr(substr(q, 1, {half}), 'N') = 0"
     last_half = (

@@ -9,9 +9,12 @@ from picoseq.plans.sql_snippets import DEMUX_CTES
 from picoseq.streaming import clusters as st
 
 
-def streaming_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per-sample cluster counts of a cluster stream, each read id counted once."""
-    return st.run_demux_counts(spark, folder, inputs.samples(spark, folder)).select(
+def streaming_demultiplex(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Running per-sample cluster counts of a cluster stream, each read id counted once.
+
+    Calls with the same ``state`` folder continue one another.
+    """
+    return st.run_demux_counts(spark, folder, inputs.samples(spark, folder), state).select(
         "run_id", "sample_id", "clusters", "exact"
     )
 
@@ -23,9 +26,12 @@ FROM dm GROUP BY 1, 2
 """
 
 
-def streaming_barcode_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running reads per run and raw cell barcode of a cluster stream."""
-    return st.run_barcode_counts(spark, folder).select("run_id", "raw_cb", "reads")
+def streaming_barcode_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Running reads per run and raw cell barcode of a cluster stream.
+
+    Calls with the same ``state`` folder continue one another.
+    """
+    return st.run_barcode_counts(spark, folder, state).select("run_id", "raw_cb", "reads")
 
 
 STREAMING_BARCODE_COUNTS_SQL = """

@@ -3,13 +3,13 @@
 Clusters arrive as Parquet files in a folder. Each read id counts once,
 however often or late it arrives: repeated ids are dropped against the
 streaming state, which is checkpointed with the query's progress, so a
-stopped query resumes without loss or double counting. Aggregates are
-emitted in complete mode and written idempotently per micro-batch.
+stopped query resumes without loss or double counting. Each micro-batch
+writes only the counts that it changed, to a folder of its own that a repeated
+batch replaces. Counts never fall, so the greatest one of a key is its latest.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def cluster_stream(
     spark: SparkSession, folder: str, name: str = "seq_clusters", max_files: int | None = None
 ) -> DataFrame:
     """The cluster table of ``folder`` (files matching ``name*``) read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -64,7 +64,7 @@ def barcode_counts(stream: DataFrame) -> DataFrame:
 def run_to_table(
     aggregate: DataFrame, out: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ):
-    """Start the aggregate in complete mode, overwriting ``out`` with each micro-batch's result.
+    """Start the aggregate in update mode, adding the changed counts of each micro-batch to ``out``.
 
     With ``available_now`` the query processes what is there and stops; run it
     again with the same ``checkpoint`` to resume.
@@ -73,28 +73,36 @@ def run_to_table(
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
     return writer.start()
 
 
-def _scratch(spark: SparkSession, kind: str) -> tuple[str, str]:
-    root = os.path.join(ensure_checkpoint_dir(spark), f"stream-{kind}-{uuid.uuid4().hex}")
-    return os.path.join(root, "state"), os.path.join(root, "result")
+def latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The running counts that ``run_to_table`` has written to ``out`` so far."""
+    changes = spark.read.parquet(out).drop("batch")
+    return changes.groupBy(*keys).agg(*(F.max(c).alias(c) for c in changes.columns if c not in keys))
 
 
-def run_demux_counts(spark: SparkSession, folder: str, samples: DataFrame) -> DataFrame:
-    """Process every cluster file now available and return the running per-sample counts."""
-    ck, out = _scratch(spark, "demux")
-    run_to_table(demux_counts(cluster_stream(spark, folder), samples), out, ck).awaitTermination()
-    return spark.read.parquet(out)
+def _process(aggregate: DataFrame, keys: list[str], state: str | None) -> DataFrame:
+    spark = aggregate.sparkSession
+    state = (state or f"{ensure_checkpoint_dir(spark)}/stream-{uuid.uuid4().hex}").rstrip("/")
+    run_to_table(aggregate, f"{state}/counts", f"{state}/progress").awaitTermination()
+    return latest(spark, f"{state}/counts", keys)
+
+
+def run_demux_counts(spark: SparkSession, folder: str, samples: DataFrame, state: str | None = None) -> DataFrame:
+    """Process every cluster file that is new and return the running per-sample counts.
+
+    ``state`` is the folder that keeps progress and counts; a later call with the
+    same one goes on where this one stopped. Without it the stream starts anew.
+    """
+    return _process(demux_counts(cluster_stream(spark, folder), samples), ["run_id", "sample_id"], state)
 
 
-def run_barcode_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Process every cluster file now available and return reads per run and raw barcode."""
-    ck, out = _scratch(spark, "barcodes")
-    run_to_table(barcode_counts(cluster_stream(spark, folder)), out, ck).awaitTermination()
-    return spark.read.parquet(out)
+def run_barcode_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Process every cluster file that is new and return reads per run and raw barcode (``state`` as above)."""
+    return _process(barcode_counts(cluster_stream(spark, folder)), ["run_id", "raw_cb"], state)

@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 
 from picoseq.operators import align
 from picoseq.plans import alignment
@@ -26,7 +27,9 @@ def test_small_tables_match_brute_force(spark, data_root):
     assert g == sorted(want)
 
 
-def test_invented_genome_edge_cases(spark):
+@pytest.mark.parametrize("limit", [0, align.SEED_BROADCAST_BYTES], ids=["shuffled seeds", "broadcast seeds"])
+def test_invented_genome_edge_cases(spark, monkeypatch, limit):
+    monkeypatch.setattr(align, "SEED_BROADCAST_BYTES", limit)
     # Made-up genome: a unit repeated across the block boundary, lower case and N stretches.
     rnd_unit = "ACGTTGCAAGCTTCGATCGGATCCTAGCTAGGCTTAACG"
     seq = "N" * 30 + rnd_unit + "ttagc" * 10 + rnd_unit + "GATTACA" * 9 + "N" * 5

@@ -26,18 +26,12 @@ def test_resume_after_stop(spark, data_root):
     os.makedirs(incoming)
     _write_parts(os.path.join(src_folder, "seq_clusters.parquet"), work, 2)
     samples = spark.read.parquet(os.path.join(src_folder, "run_samples.parquet"))
-    ck, out = os.path.join(work, "state"), os.path.join(work, "out")
+    state = os.path.join(work, "state")
     os.rename(os.path.join(work, "seq_clusters-0.parquet"), os.path.join(incoming, "seq_clusters-0.parquet"))
-    schema = spark.read.parquet(os.path.join(src_folder, "seq_clusters.parquet")).schema
-
-    def stream():
-        return spark.readStream.schema(schema).option("pathGlobFilter", "seq_clusters*.parquet").parquet(incoming)
-
-    st.run_to_table(st.demux_counts(stream(), samples), out, ck).awaitTermination()
-    first = {(r.run_id, r.sample_id): r.clusters for r in spark.read.parquet(out).collect()}
+    first = {(r.run_id, r.sample_id): r.clusters for r in st.run_demux_counts(spark, incoming, samples, state).collect()}
     os.rename(os.path.join(work, "seq_clusters-1.parquet"), os.path.join(incoming, "seq_clusters-1.parquet"))
-    st.run_to_table(st.demux_counts(stream(), samples), out, ck).awaitTermination()
-    final = {(r.run_id, r.sample_id): (r.clusters, r.exact) for r in spark.read.parquet(out).collect()}
+    resumed = st.run_demux_counts(spark, incoming, samples, state)
+    final = {(r.run_id, r.sample_id): (r.clusters, r.exact) for r in resumed.collect()}
 
     batch = dx.demux_stats(dx.demultiplex(spark.read.parquet(os.path.join(src_folder, "seq_clusters.parquet")), samples))
     want = {(r.run_id, r.sample_id): (r.clusters, r.exact) for r in batch.collect()}
