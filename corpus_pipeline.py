@@ -19,9 +19,11 @@ from picoseq.session import ensure_checkpoint_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    score = quality.quality_score(F.col("text"), *quality.learn(docs, read(spark, folder, "labels")))
-    return docs.filter(score >= quality.GOOD)
+    """Drop documents that the quality classifier rejects; without usable labels it rejects none."""
+    vectors, network = quality.learn(docs, read(spark, folder, "labels"))
+    if network is None:
+        return docs
+    return docs.filter(quality.quality_score(F.col("text"), vectors, network) >= quality.GOOD)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
