@@ -35,6 +35,10 @@ def test_every_decision_takes_effect(spark):
     masked = private[0][1].replace("someone@mail.example", "<email>")
     assert {r.doc_tokens for r in packed if r.doc_id == 700} == {len(tokenizer.encode(masked).ids) + 1}
 
+    docs, unlabelled = read(spark, folder, "documents"), f"{folder}/unlabelled"
+    read(spark, folder, "labels").limit(0).write.parquet(f"{unlabelled}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, unlabelled).count() == docs.count()
+
     empty = read(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, empty, folder)
