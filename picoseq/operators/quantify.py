@@ -28,10 +28,12 @@ def sequence_counts(mol: DataFrame) -> DataFrame:
 def umi_edges(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Pairs of distinct UMIs of one group that differ in exactly one position.
 
-    Each UMI is keyed once per masked position; a key holds at most four UMIs,
-    so the self-join never compares a whole group against itself.
+    Groups of one UMI are left out first. Each UMI is keyed once per masked
+    position; a key holds at most one UMI per base, so whole groups are never
+    compared.
     """
-    masked = mol.select(
+    size = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    masked = mol.select(*keys, "umi", size.alias("_n")).filter("_n > 1").select(
         *keys,
         "umi",
         F.explode(F.sequence(F.lit(1), F.lit(UMI_LEN))).alias("_p"),
@@ -39,11 +41,9 @@ def umi_edges(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
         "_mask",
         F.concat(F.expr("substr(umi, 1, _p - 1)"), F.lit("*"), F.expr("substr(umi, _p + 1)")),
     )
-    a = masked.withColumnRenamed("umi", "umi_a")
-    b = masked.withColumnRenamed("umi", "umi_b")
-    return a.join(b, keys + ["_p", "_mask"]).filter(F.col("umi_a") < F.col("umi_b")).select(
-        *keys, "umi_a", "umi_b"
-    )
+    near = masked.groupBy(*keys, "_p", "_mask").agg(F.collect_set("umi").alias("_near")).filter(F.size("_near") > 1)
+    first = near.select(*keys, "_near", F.explode("_near").alias("umi_a"))
+    return first.select(*keys, "umi_a", F.explode("_near").alias("umi_b")).filter(F.col("umi_a") < F.col("umi_b"))
 
 
 def _merges(pdf: pd.DataFrame) -> pd.DataFrame:

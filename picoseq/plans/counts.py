@@ -34,7 +34,7 @@ FROM counted GROUP BY ALL
 
 def umi_components(spark: SparkSession, folder: str) -> DataFrame:
     """Reads, distinct UMIs and one-substitution UMI components per cell and insert."""
-    return q.umi_components(molecule_reads(spark, folder)).select(
+    return q.umi_components(cut_lineage(molecule_reads(spark, folder))).select(
         "run_id", "sample_id", "cb", "insert", "reads", "umis", "molecules"
     )
 
