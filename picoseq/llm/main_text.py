@@ -3,9 +3,10 @@
 A page is cut into blocks of text. Elements that never hold main text (menus,
 footers, forms, scripts and the like, by tag or by the words of their class and
 id) are left out while the page is read. A first pass then decides blocks by
-their share of stop words, length and share of linked text; an article element
-decides for what it holds. In the second pass short blocks that are still
-undecided take the label of the nearest decided one.
+their share of stop words, length and share of linked text. An article element
+that holds most of the running text speaks for its unclear blocks and against those
+outside. In the second pass short blocks that are still undecided take the label of
+the nearest decided one.
 """
 
 from __future__ import annotations
@@ -134,21 +135,36 @@ class Blocks(HTMLParser):
         self.parts, self.linked, self.breaks = [], 0, 0
 
 
-def first_label(block: Block, has_article: bool) -> bool | None:
-    """Whether the block is main text; None if it is too short or too unclear to tell."""
-    links = block.linked / len(block.text)
-    if has_article:
-        if not block.in_article:
-            return False
-        return None if links > LINK_SHARE else True
-    if links > LINK_SHARE:
+def is_linked(block: Block) -> bool:
+    return block.linked > LINK_SHARE * len(block.text)
+
+
+def is_running(block: Block) -> bool:
+    """Whether the block reads like running text by its stop words and length."""
+    if is_linked(block) or len(block.text) < SHORT_CHARS:
         return False
-    if len(block.text) < SHORT_CHARS:
-        return None
     words = block.text.lower().split()
-    if sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words) >= STOP_WORD_SHARE * len(words):
-        return True
-    return True if len(block.text) >= LONG_CHARS else None
+    stops = sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words)
+    return stops >= STOP_WORD_SHARE * len(words) or len(block.text) >= LONG_CHARS
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text; None if it is too short or too unclear to tell."""
+    running = [is_running(block) for block in blocks]
+    inside = sum(len(block.text) for block in blocks if block.in_article)
+    outside = sum(len(block.text) for block, runs in zip(blocks, running) if runs and not block.in_article)
+    # A teaser in an article element says nothing about the story beside it.
+    telling = inside > outside
+
+    def label(block: Block, runs: bool) -> bool | None:
+        if runs:
+            return True
+        if is_linked(block):
+            # A short link in an article can be its headline.
+            return None if telling and block.in_article and len(block.text) < SHORT_CHARS else False
+        return block.in_article if telling else None
+
+    return [label(block, runs) for block, runs in zip(blocks, running)]
 
 
 def settled(labels: list[bool | None]) -> list[bool]:
@@ -173,8 +189,7 @@ def page_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    has_article = any(block.in_article for block in parser.blocks)
-    keep = settled([first_label(block, has_article) for block in parser.blocks])
+    keep = settled(first_labels(parser.blocks))
     return "\n".join(block.text for block, kept in zip(parser.blocks, keep) if kept)
 
 

@@ -25,6 +25,17 @@ def test_short_blocks_follow_their_neighbours_without_an_article():
     assert page_text(html) == f"{LONG}\nYes.\n{LONG}"
 
 
+def test_a_teaser_in_an_article_does_not_hide_the_story():
+    teaser = '<article class="card"><h3>Other news</h3><p>Read more.</article>'
+    text = page_text(f"<body><div><p>{LONG}<p>Yes.<p>{LONG}</div><div>{teaser}</div></body>")
+    assert text.startswith(f"{LONG}\nYes.\n{LONG}")
+
+
+def test_long_lists_of_links_in_an_article_are_left_out():
+    links = "".join(f'<a href="/{i}">Offer number {i} of the week</a> ' for i in range(9))
+    assert page_text(f"<article><p>{LONG}<p>{links}<p>{LONG}</article>") == f"{LONG}\n{LONG}"
+
+
 def test_odd_pages():
     assert page_text(None) == page_text("") == page_text("<nav>x</nav>") == ""
     assert page_text("only text & more") == "only text & more"
