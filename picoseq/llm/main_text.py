@@ -1,8 +1,9 @@
 """Main text of web pages by two-pass block rules.
 
 A page is cut into blocks of text. Elements that never hold main text (menus,
-footers, forms, scripts and the like, by tag or by the words of their class and
-id) are left out while the page is read. A first pass then decides blocks by
+footers, forms, scripts and the like, by tag or by a whole name in their class, id
+or role) are left out while the page is read. A name that only contains such a word
+counts against an element, unless most of the page's running text is in it. A first pass then decides blocks by
 their share of stop words, length and share of linked text. An article element
 that holds most of the running text speaks for its unclear blocks and against those
 outside. In the second pass short blocks that are still undecided take the label of
@@ -39,13 +40,15 @@ SKIPPED = frozenset(
     "nav footer aside form script style noscript template iframe object svg math button select textarea dialog title "
     "menu canvas audio video".split()
 )
-# Words in the class, id or role of containers without main text.
+# Names in the class, id or role of containers without main text.
 SKIPPED_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies copyright disqus footer gdpr menu modal nav navbar navigation newsletter notice notification "
     "pagination popup promo promotion related recommended replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget widgets".split()
 )
+# Before a listed word these tell what an element has beside its text, or lacks.
+MODIFIERS = frozenset("with without has have no hide show is".split())
 # Page headers; in an article they hold its headline.
 HEADERS = frozenset("header masthead".split())
 ARTICLES = frozenset("article main".split())
@@ -60,6 +63,7 @@ class Block(NamedTuple):
     text: str
     linked: int
     in_article: bool
+    suspects: tuple[int, ...] = ()
 
 
 class Blocks(HTMLParser):
@@ -68,7 +72,10 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        # Numbers of the open elements whose names count against them.
+        self.suspects: list[int] = []
+        self.suspected = 0
         self.count: Counter[str] = Counter()
         self.skipping = self.articles = 0
         self.parts: list[str] = []
@@ -87,8 +94,11 @@ class Blocks(HTMLParser):
             if self.open and self.open[-1][0] in ("p", tag) and self.open[-1][0] in ("p", "li", "td", "tr", "dt", "dd"):
                 self.pop()
         if tag not in VOID:
-            skipped = self.is_skipped(tag, dict(attrs))
-            self.open.append((tag, skipped))
+            skipped, suspect = self.judged(tag, dict(attrs))
+            self.open.append((tag, skipped, suspect))
+            if suspect:
+                self.suspects.append(self.suspected)
+                self.suspected += 1
             self.count[tag] += 1
             self.skipping += skipped
             self.articles += tag in ARTICLES
@@ -113,16 +123,25 @@ class Blocks(HTMLParser):
             if self.count["a"]:
                 self.linked += len(data.strip())
 
-    def is_skipped(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def judged(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
+        """Whether an element is left out, and whether its names only count against it."""
         if tag in ("html", "body", *ARTICLES) and not self.articles:
-            return False
-        names = set(re.findall("[a-z]+", " ".join(attrs.get(x) or "" for x in ("class", "id", "role")).lower()))
+            return False, False
+        names = set(" ".join(attrs.get(x) or "" for x in ("class", "id", "role")).lower().split())
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        header = not self.articles and (tag == "header" or names & HEADERS)
-        return bool(tag in SKIPPED or names & SKIPPED_NAMES or hidden or header)
+        listed = SKIPPED_NAMES if self.articles else SKIPPED_NAMES | HEADERS
+        header = not self.articles and tag == "header"
+        if tag in SKIPPED or names & listed or hidden or header:
+            return True, False
+        parts = (re.findall("[a-z]+", name) for name in names)
+        suspect = any(own and own[0] not in MODIFIERS and not listed.isdisjoint(own) for own in parts)
+        # Inside a line such an element is a button or a label, never the page's text.
+        return suspect and tag in INLINE, suspect and tag not in INLINE
 
     def pop(self) -> str:
-        tag, skipped = self.open.pop()
+        tag, skipped, suspect = self.open.pop()
+        if suspect:
+            self.suspects.pop()
         self.count[tag] -= 1
         self.skipping -= skipped
         self.articles -= tag in ARTICLES
@@ -131,7 +150,7 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0))
+            self.blocks.append(Block(text, self.linked, self.articles > 0, tuple(self.suspects)))
         self.parts, self.linked, self.breaks = [], 0, 0
 
 
@@ -167,6 +186,19 @@ def first_labels(blocks: list[Block]) -> list[bool | None]:
     return [label(block, runs) for block, runs in zip(blocks, running)]
 
 
+def without_suspects(blocks: list[Block]) -> list[Block]:
+    """Blocks outside elements with a suspect name, and in those that hold most of the running text."""
+    if not any(block.suspects for block in blocks):
+        return blocks
+    held: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        if is_running(block):
+            total += len(block.text)
+            held.update(dict.fromkeys(block.suspects, len(block.text)))
+    return [block for block in blocks if all(2 * held[suspect] > total for suspect in block.suspects)]
+
+
 def settled(labels: list[bool | None]) -> list[bool]:
     """Give undecided blocks the label of the nearest decided one; of two equally near, main text wins.
 
@@ -189,8 +221,9 @@ def page_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    keep = settled(first_labels(parser.blocks))
-    return "\n".join(block.text for block, kept in zip(parser.blocks, keep) if kept)
+    blocks = without_suspects(parser.blocks)
+    keep = settled(first_labels(blocks))
+    return "\n".join(block.text for block, kept in zip(blocks, keep) if kept)
 
 
 def main_text(html: Column) -> Column:

@@ -36,6 +36,12 @@ def test_long_lists_of_links_in_an_article_are_left_out():
     assert page_text(f"<article><p>{LONG}<p>{links}<p>{LONG}</article>") == f"{LONG}\n{LONG}"
 
 
+def test_names_that_only_contain_a_listed_word_do_not_hide_the_text():
+    for names in ('class="content with-sidebar"', 'id="page" class="no-comments"', 'class="social-page"'):
+        html = f'<body><div {names}><h1>Title</h1><p>{LONG}<p>{LONG}<div class="comment-list"><p>{LONG}</div></div>'
+        assert page_text(html) == f"Title\n{LONG}\n{LONG}"
+
+
 def test_odd_pages():
     assert page_text(None) == page_text("") == page_text("<nav>x</nav>") == ""
     assert page_text("only text & more") == "only text & more"
