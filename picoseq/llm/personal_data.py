@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers
 follow from patterns and checks alone. Further candidates (national phone
-numbers, account numbers, quoted credentials) are uncertain. Three labelers
+numbers, account numbers, credentials) are uncertain. Three labelers
 vote on each of them: one by the form of the value, one by lists of cue words
 before it, one by the characters around it. Expectation-maximisation estimates
 how reliable each labeler is from the votes of the whole corpus, and the
@@ -74,14 +74,21 @@ CANDIDATE_KINDS = [
         r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
     ),
     Kind("account", "[0-9]{13}", r"(?<![0-9.-])[0-9]{13,19}(?![0-9.-])"),
-    Kind("secret", '[=:]\\x20?"', r'(?<=[=:]\x20?")[^"\s]{16,200}(?=")'),
+    # Values after = or :, in either kind of quotes or in none. Without quotes a value
+    # ends in a letter or digit, and one of digits only is no credential.
+    Kind(
+        "secret",
+        r"[=:]\x20?[\"'A-Za-z0-9_]",
+        r"""(?<=[=:]\x20?")[^"\s]{16,}+(?=")|(?<=[=:]\x20?')[^'\s]{16,}+(?=')"""
+        r"|(?<=[=:]\x20?)(?![0-9.-]++(?![A-Za-z0-9_=+/~]))[A-Za-z0-9_](?:[.~+/-]*+[A-Za-z0-9_=]){15,}+",
+    ),
 ]
 KIND_ORDER = ["email", "ip", "card", "phone", "account", "secret"]
 # Forms that speak for a candidate of each kind.
 FORMS = {
     "phone": r"^\(?[2-9][0-9]{2}",
     "account": "^(?:4|5[1-5]|2[2-7]|3[47]|6)",
-    "secret": "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/=_-]+$",
+    "secret": "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/=_.~-]+$",
 }
 # Words shortly before a candidate that speak for each kind, and words that speak against all.
 CUES = {

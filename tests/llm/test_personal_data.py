@@ -63,6 +63,22 @@ def test_votes_decide_on_credentials(spark):
         assert bool(row.spans) == (row.doc_id < 40)
 
 
+def test_credentials_of_all_lengths_and_quotes_are_found(spark):
+    def value(i, n):
+        return "".join(hashlib.sha1(f"{i} {part}".encode()).hexdigest() for part in range(n))
+
+    # Made-up credentials, the first kind as long as signed web tokens.
+    forms = [lambda i: f'token: "{value(i, 4)}.{value(i, 5)}"', lambda i: f"secret = '{value(i, 1)}'", lambda i: f"api_key={value(i, 1)}"]
+    texts = [f"note {i} {forms[i % 3](i)}. End" for i in range(60)]
+    texts += [f"title {i}: {quote}long-plain-heading-words{quote} end" for i in range(20) for quote in ("'", '"', "")]
+    texts.append("a=" * 30_000 + "=a." * 20_000 + "='" * 20_000 + "=" + "1" * 50_000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_spans(docs).filter("doc_id < 120").collect():
+        found = [texts[row.doc_id][s.start : s.end] for s in row.spans]
+        assert len(found) == (row.doc_id < 60), texts[row.doc_id]
+        assert all(forms[row.doc_id % 3](row.doc_id).strip("\"'").endswith(f) for f in found)
+
+
 def test_reliable_labelers_outvote_a_noisy_one():
     share = label_probabilities({("for", "for", "for"): 40, ("for", "for", "against"): 40, ("against", "against", "for"): 45, ("against", "against", "against"): 45})
     assert share["for", "for", "against"] > 0.9 > 0.1 > share["against", "against", "for"]
