@@ -11,31 +11,35 @@ Plan:
     its reverse complement) are equi-joined to the genome's 16-mers and the
     whole window is compared for equality.
   * Pass 2 runs only for inserts of 20 or more bases without an exact
-    placement: a one-mismatch placement leaves the first or the last 10 bases
-    exact, so both 10-base seeds are joined to the genome's 10-mers and the
-    window is verified to differ in exactly one position. A candidate found
-    by both seeds is kept only from the first.
+    placement. Their first 20 bases are cut into blocks of 7, 7 and 6. A single
+    mismatch leaves two of them exact, so a seed of each two blocks finds every
+    placement, whatever the insert's length. These seeds of 13 or 14 bases, one of
+    them with a gap, rarely occur by chance even in a genome of billions of bases.
+    A candidate found by several seeds is kept from the first.
 
 The bytes of the seed table are checked. When small it is broadcast and probed while
 the genome blocks stream through the explode, so the genome is never
-shuffled. Above the limit only (block, position, k-mer) rows are shuffled
+shuffled. Above the limit only (block, position, seed) rows are shuffled
 against the seeds and candidates fetch their windows afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from picoseq.functions.dna import hamming_sql, revcomp
+from picoseq.functions.dna import revcomp
+from picoseq.session import cut_lineage
 from picoseq.sources.genome import genome_blocks
 
 MAX_MISMATCH = 1
 MAX_LOCI = 50
 MIN_MATCHED = 16
-EXACT_SEED = 16
-HALF_SEED = 10
+# A seed is one or more stretches of a query: (first base, length).
+EXACT_SEED = [[(0, 16)]]
+# Each two of the blocks 0-6, 7-13 and 14-19.
+ONE_MISMATCH_SEEDS = [[(0, 14)], [(0, 7), (14, 6)], [(7, 13)]]
+SEEDED = 20
 # Seed tables above this size are joined by shuffle instead of broadcast.
 SEED_BROADCAST_BYTES = 512 << 20
 # What a seed takes beside the insert and its query.
@@ -57,43 +61,49 @@ def _queries(inserts: DataFrame) -> DataFrame:
     ).select("insert", F.col("_s.strand").alias("strand"), F.col("_s.q").alias("q"))
 
 
-def _probe(
-    blocks: DataFrame, seeds: DataFrame, k: int, small: bool, span_ext: bool, width: int
+def _seed_keys(text: str, at: str, seeds: list[list[tuple[int, int]]]) -> str:
+    """SQL for an array with the hash of each seed of ``text`` at 0-based position ``at``."""
+    keys = (
+        f"xxhash64({i}, {', '.join(f'CAST(substr({text}, {at} + {first + 1}, {size}) AS BINARY)' for first, size in seed)})"
+        for i, seed in enumerate(seeds)
+    )
+    return f"array({', '.join(keys)})"
+
+
+def candidates(
+    blocks: DataFrame, queries: DataFrame, seeds: list[list[tuple[int, int]]], small: bool
 ) -> DataFrame:
-    """Genome positions whose k-mer equals a seed; returns candidates with their window.
+    """Genome windows that agree with a query in at least one seed.
 
-    ``seeds`` has (key, insert, strand, q, n, seed_off). A candidate starts at
-    ``pos - seed_off`` (0-based in the block) and must start inside the block
-    core. With ``span_ext`` positions in the block extension are probed too,
-    for seeds that sit at the end of the query.
+    ``queries`` has (insert, strand, q, n). Returns these with ``seed`` (its number),
+    ``chrom``, ``start`` and ``window``, the genome's bases under the query. Seeds with an
+    unknown base find nothing.
 
-    With broadcast seeds the explode, the k-mer slice, the hash probe and the
+    With broadcast seeds the explode, the hashing, the probe and the
     window slice fuse into one code-generated stage: a position only refers to
     its block's (binary, 16 KiB) sequence and only matching positions produce
-    a row. With shuffled seeds only (block, position, k-mer) moves, and the
+    a row. With shuffled seeds only (block, position, key) moves, and the
     candidates fetch their window from the blocks afterwards.
     """
-    limit = f"length(seq) - {k}" if span_ext else "core_len - 1"
-    seeds = seeds.withColumn("key", F.col("key").cast("binary")).drop("k")
+    keys = queries.select("*", F.posexplode(F.expr(_seed_keys("q", "0", seeds))).alias("seed", "key"))
+    known = [
+        " AND ".join(f"instr(substr(q, {first + 1}, {size}), 'N') = 0" for first, size in seed) for seed in seeds
+    ]
+    keys = keys.filter(F.expr(f"element_at(array({', '.join(known)}), seed + 1)"))
     pos = blocks.select(
-        "chrom", "block_id", "block_start", "core_len", "seq",
-        F.explode(F.expr(f"IF({limit} >= 0, sequence(0, {limit}), array())")).alias("pos"),
+        "chrom", "block_id", "block_start", "seq", F.explode(F.expr("sequence(0, core_len - 1)")).alias("pos")
     )
+    # Hashes of all seeds at a position: a match by chance falls out when windows are compared.
+    probes = F.explode(F.expr(_seed_keys("seq", "pos", seeds))).alias("key")
     if small:
-        cand = pos.withColumn("key", F.expr(f"substr(seq, pos + 1, {k})")).join(F.broadcast(seeds), "key")
+        found = pos.select("*", probes).join(F.broadcast(keys), "key")
     else:
-        keys = pos.select("chrom", "block_id", "pos", F.expr(f"substr(seq, pos + 1, {k})").alias("key"))
-        cand = keys.join(seeds, "key").join(blocks, ["chrom", "block_id"])
-    cand = cand.withColumn("start0", F.col("pos") - F.col("seed_off")).filter(
-        (F.col("start0") >= 0) & (F.col("start0") < F.col("core_len"))
-    )
-    return cand.withColumn("window", F.expr("CAST(substr(seq, start0 + 1, n) AS STRING)")).filter(
-        F.length("window") == F.col("n")
-    ).select(
-        "insert", "strand", "q", "n", "chrom", "seed_off",
-        (F.col("block_start") + F.col("start0") + 1).alias("start"),
-        "window",
-    )
+        found = pos.select("chrom", "block_id", "pos", probes).join(keys, "key").join(blocks, ["chrom", "block_id"])
+    return found.select(
+        "insert", "strand", "q", "n", "seed", "chrom",
+        (F.col("block_start") + F.col("pos") + 1).alias("start"),
+        F.expr("CAST(substr(seq, pos + 1, n) AS STRING)").alias("window"),
+    ).filter(F.length("window") == F.col("n"))
 
 
 def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -104,62 +114,38 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
     best placements). Blocks are extended by the longest insert, so a window
     is always compared in full.
     """
-    ins = inserts.select("insert").filter(F.length("insert") >= MIN_MATCHED).distinct()
-    ins = ins.persist(StorageLevel.MEMORY_AND_DISK)
+    ins = cut_lineage(inserts.select("insert").filter(F.length("insert") >= MIN_MATCHED).distinct())
     bases = F.length("insert")
     stats = ins.agg(F.count(F.lit(1)).alias("n"), F.max(bases).alias("longest"), F.sum(bases).alias("bases")).first()
     width = max(256, stats["longest"] or 0)
     seed_bytes = 2 * (stats["bases"] or 0) + SEED_BYTES * stats["n"]
-    blocks = genome_blocks(chunks, block=max(BLOCK, width), overlap=width).withColumn(
-        "seq", F.col("seq").cast("binary")
+    # Few bytes, but work for every task: a given number of partitions is never merged.
+    tasks = int(inserts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = genome_blocks(chunks, block=max(BLOCK, width), overlap=width).repartition(tasks, "chrom", "block_id")
+    blocks = cut_lineage(blocks.withColumn("seq", F.col("seq").cast("binary")))
+
+    def found(queries: DataFrame, seeds: list[list[tuple[int, int]]]) -> DataFrame:
+        small = 2 * len(seeds) * seed_bytes <= SEED_BROADCAST_BYTES
+        return candidates(blocks, _queries(queries).withColumn("n", F.length("q")), seeds, small)
+
+    exact = found(ins, EXACT_SEED).filter("window = q AND instr(q, 'N') = 0")
+    exact = cut_lineage(exact.select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm")))
+
+    rest = ins.filter(bases >= SEEDED).join(exact.select("insert"), "insert", "left_anti")
+    same = {
+        block: f"substr(window, {first}, {size}) = substr(q, {first}, {size}) AND instr(substr(q, {first}, {size}), 'N') = 0"
+        for block, first, size in (("a", 1, 7), ("b", 8, 7), ("c", 15, 6))
+    }
+    one = (
+        found(rest, ONE_MISMATCH_SEEDS)
+        .withColumns({block: F.expr(test) for block, test in same.items()})
+        .filter("CASE seed WHEN 0 THEN a AND b WHEN 1 THEN a AND c AND NOT b ELSE b AND c AND NOT a END")
+        # Strings of one length are one edit apart only by a substitution; an unknown base never matches.
+        .filter("levenshtein(translate(window, 'N', 'n'), q, 1) = 1")
+        .select("insert", "chrom", "start", "strand", "n", F.lit(1).alias("nm"))
     )
-    queries = _queries(ins).withColumn("n", F.length("q"))
 
-    # Pass 1: exact placements, seeded by the first 16 bases.
-    seeds1 = queries.filter(F.instr("q", "N") == 0).select(
-        F.col("q").substr(1, EXACT_SEED).alias("key"), "insert", "strand", "q", "n",
-        F.lit(0).alias("seed_off"),
-    )
-    exact = _probe(blocks, seeds1, EXACT_SEED, 2 * seed_bytes <= SEED_BROADCAST_BYTES, span_ext=False, width=width).filter(
-        F.col("window") == F.col("q")
-    ).select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm"))
-    exact = exact.persist()
-
-    # Pass 2: one mismatch, for inserts of 20+ bases without an exact placement.
-    rest = ins.filter(F.length("insert") >= 2 * HALF_SEED).join(
-        exact.select("insert"), "insert", "left_anti"
-    )
-    q2 = _queries(rest).withColumn("n", F.length("q"))
-    # One of the two halves is exact; its outer 10 bases are the seed.
-    q2 = q2.withColumn("k", F.lit(HALF_SEED))
-    seeds2 = q2.select(
-        "insert", "strand", "q", "n", "k",
-        F.explode(
-            F.array(
-                F.struct(F.expr("substr(q, 1, k)").alias("key"), F.lit(0).alias("seed_off")),
-                F.struct(F.expr("substr(q, n - k + 1, k)").alias("key"), (F.col("n") - F.col("k")).alias("seed_off")),
-            )
-        ).alias("_seed"),
-    ).select(F.col("_seed.key").alias("key"), "k", "insert", "strand", "q", "n", F.col("_seed.seed_off").alias("seed_off"))
-    seeds2 = seeds2.filter(F.instr("key", "N") == 0)
-    cand = _probe(blocks, seeds2, HALF_SEED, 4 * seed_bytes <= SEED_BROADCAST_BYTES, span_ext=True, width=width)
-    half = "CAST(floor(n / 2) AS INT)"
-    first_half = f"substr(window, 1, {half}) = substr(q, 1, {half}) AND instr(substr(q, 1, {half}), 'N') = 0"
-    last_half = (
-        f"substr(window, n - {half} + 1, {half}) = substr(q, n - {half} + 1, {half}) "
-        f"AND instr(substr(q, n - {half} + 1, {half}), 'N') = 0"
-    )
-    # A candidate must have its seed's half exact; one found from both seeds is
-    # kept only from the first.
-    # The survivors are cached without their blocks before the per-base count.
-    cand = cand.filter(
-        F.expr(f"IF(seed_off = 0, {first_half}, ({last_half}) AND NOT ({first_half}))")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    one = cand.withColumn("nm", F.expr(hamming_sql("window", "q", True))).filter(
-        (F.col("nm") == 1) & (F.col("n") * 1 >= 20 * F.col("nm")) & (F.col("n") - F.col("nm") >= MIN_MATCHED)
-    ).select("insert", "chrom", "start", "strand", "n", "nm")
-
-    placed = exact.unionByName(one)
+    placed = cut_lineage(exact.unionByName(one))
     loci = placed.groupBy("insert").agg(F.count(F.lit(1)).alias("loci"))
     return placed.join(loci, "insert").select(
         "insert", "chrom", "start",

@@ -25,14 +25,22 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def with_row_id(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "row_no") -> DataFrame:
+def with_row_id(
+    df: DataFrame,
+    order: list[str],
+    by: list[str] | None = None,
+    name: str = "row_no",
+    total: str | None = None,
+) -> DataFrame:
     """Add a 1-based position in ``order`` (within each ``by`` group when given).
 
     The table is range-partitioned and sorted by ``by + order``; each row's
     position inside its partition comes from ``monotonically_increasing_id``
-    taken right after the sort, and each partition's offset from a summary with
-    one row per partition. Ties in ``order`` are numbered in an arbitrary but
-    gap-free way.
+    taken right after the sort. What a partition adds to the positions of a group comes
+    from a summary with one row per partition and group, so a large group stays spread
+    over its partitions. Ties in ``order`` are numbered in an arbitrary but gap-free way.
+    ``total`` names a column for the number of rows in the group. Nulls in ``by`` are a
+    group of their own.
     """
     by = list(by or [])
     keys = by + list(order)
@@ -46,23 +54,25 @@ def with_row_id(df: DataFrame, order: list[str], by: list[str] | None = None, na
             {"_pid": F.shiftright(F.col("_mid"), 33), "_pos": F.col("_mid").bitwiseAND((1 << 33) - 1)}
         )
     )
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_off")
-    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        "_g", F.col("_off") + F.col("_pos") + 1
+    runs = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        F.col("_pid").alias("_in"),
+        *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_off"),
+        F.sum("_n").over(group).alias("_total"),
+    )
+    same = F.col("_pid") == F.col("_in")
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"_by{i}"))
+    # Without groups there is one row for each partition.
+    numbered = tagged.join(offsets if by else F.broadcast(offsets), same).withColumn(
+        name, F.col("_pos") + F.col("_off") + 1
     )
-    if by:
-        first = numbered.groupBy(*by).agg(F.min("_g").alias("_first"))
-        numbered = numbered.join(first, by).withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_first")
-    else:
-        numbered = numbered.withColumn(name, F.col("_g"))
-    return numbered.drop("_mid", "_pid", "_pos", "_off", "_g")
+    if total:
+        numbered = numbered.withColumn(total, F.col("_total"))
+    return numbered.drop("_mid", "_pid", "_pos", "_in", "_off", "_total", *(f"_by{i}" for i in range(len(by))))
 
 
 def fill_down(

@@ -1,13 +1,15 @@
 """Alignment against a brute-force scan of the genome, on the small tables and on invented reads."""
 
 import os
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from picoseq.operators import align
 from picoseq.plans import alignment
-from picoseq.sources.genome import genome_chunks
+from picoseq.sources.genome import genome_blocks, genome_chunks
 from tests.brute import genome_from_lines, insert_of, placements, revcomp
 
 
@@ -57,3 +59,24 @@ def test_invented_genome_edge_cases(spark, monkeypatch, limit):
     )
     assert got == want
     assert not any(g[0] == inserts[1] for g in got)
+
+
+def test_seeds_find_few_places_by_chance(spark):
+    rng = random.Random(6)
+    genome = "".join(rng.choices("ACGT", k=2_000_000))  # made up
+    chunks = spark.createDataFrame([("chrT", i, genome[i : i + 10_000]) for i in range(0, len(genome), 10_000)], "chrom string, offset long, seq string")
+    inserts, want = [], []
+    for n in [20, 21, 22, 23, 30, 60] * 50:
+        at, wrong = rng.randrange(len(genome) - n), rng.randrange(n)
+        own = genome[at : at + n]
+        own = own[:wrong] + rng.choice("ACGTN".replace(own[wrong], "")) + own[wrong + 1 :]
+        inserts.append((own,))
+        want.append((own, at + 1))
+    queries = spark.createDataFrame(inserts, "insert string").selectExpr("insert", "'+' strand", "insert q", "length(insert) n")
+    blocks = genome_blocks(chunks, block=align.BLOCK, overlap=256).repartition(8).withColumn("seq", F.col("seq").cast("binary"))
+    found = align.candidates(blocks, queries, align.ONE_MISMATCH_SEEDS, True).select("insert", "start").distinct().cache()
+    assert set(want) <= {tuple(r) for r in found.collect()}
+    # Two seeds of 10 bases would add about 4 places an insert.
+    assert found.count() < 1.2 * len(want)
+    placed = align.place_inserts(queries, chunks).filter("nm = 1 and strand = '+'")
+    assert set(want) <= {(r.insert, r.start) for r in placed.collect()}
