@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from picoseq.operators import intervals
 from picoseq.operators.quantify import umi_components
+from picoseq.operators.skew import spread_join
 from picoseq.session import cut_lineage
 
 CELL = ["run_id", "sample_id", "cb"]
@@ -85,7 +86,26 @@ def feature_status(genes: DataFrame) -> DataFrame:
 
 def gene_molecules(mol: DataFrame, sets: DataFrame) -> DataFrame:
     """Molecule table (run, sample, cb, insert, umi, reads) with the insert's gene set."""
-    return mol.join(sets, "insert").filter(F.size("genes") > 0)
+    return spread_join(mol, sets.filter(F.size("genes") > 0), "insert")
+
+
+def round_counts(mol: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per (run, sample, cell, round): molecules and reads.
+
+    ``rounds`` has, for each insert, its ``round`` and the ``genes`` found there. A UMI of a
+    cell counts once in a round, for the gene set with most of its reads, and UMIs of one
+    set that are chained by single substitutions are one molecule.
+    """
+    named = rounds.select("insert", "round", F.array_join("genes", ";").alias("gene_set"))
+    found = spread_join(mol, named, "insert")
+    per_set = found.groupBy(*CELL, "round", "umi", "gene_set").agg(F.sum("reads").alias("reads"))
+    per_umi = per_set.groupBy(*CELL, "round", "umi").agg(
+        F.max_by("gene_set", F.struct("reads", "gene_set")).alias("gene_set"), F.sum("reads").alias("reads")
+    )
+    collapsed = umi_components(cut_lineage(per_umi), [*CELL, "round", "gene_set"])
+    return collapsed.groupBy(*CELL, "round").agg(
+        F.sum("molecules").cast("long").alias("molecules"), F.sum("reads").alias("reads")
+    )
 
 
 def single_gene_counts(mg: DataFrame) -> DataFrame:

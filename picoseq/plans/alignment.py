@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from picoseq.functions.dna import MIN_INSERT
 from picoseq.operators import align
+from picoseq.operators.skew import spread_join
 from picoseq.plans import inputs
 from picoseq.plans.reads import trimmed_reads
 from picoseq.session import cut_lineage
@@ -53,7 +54,7 @@ def with_outcome(inserts: DataFrame, placed: DataFrame) -> DataFrame:
     """Add the alignment ``outcome`` to rows carrying ``insert`` and ``insert_len``."""
     kept = inserts.filter(F.col("insert_len") >= MIN_INSERT)
     outcome = align.insert_outcomes(kept, placed).select("insert", "outcome")
-    return inserts.join(outcome, "insert", "left").withColumn(
+    return spread_join(inserts, outcome, "insert", "left").withColumn(
         "outcome", F.when(F.col("insert_len") < MIN_INSERT, "too_short").otherwise(F.col("outcome"))
     )
 
@@ -110,7 +111,7 @@ def sorted_alignment_export(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import Window
 
     reads, placed = reads_and_placements(spark, folder)
-    hits = reads.join(align.accepted(placed), "insert")
+    hits = spread_join(reads, align.accepted(placed), "insert")
     w = Window.partitionBy("read_id").orderBy("chrom", "start", "strand")
     hits = hits.withColumn("hi", F.row_number().over(w).cast("int")).withColumn(
         "unmapped_reason", F.lit(None).cast("string")

@@ -10,8 +10,8 @@ from picoseq.operators import intervals
 from picoseq.operators.ordering import genomic_order, make_unique, with_row_id
 from picoseq.plans import inputs
 from picoseq.plans.sql_snippets import ann_fields_sql, gff3_attr_sql, gtf_attr_sql, gtf_attrs_sql
-from picoseq.session import cut_lineage
 from picoseq.sinks.gtf import gtf_text
+from picoseq.sinks.versions import kept
 from picoseq.sources.annotation import attr_first, catalog_lines, parse_gff3, parse_gtf
 
 GFF3_CATALOGS = ["mirbase", "mirgenedb", "dashr", "refseq"]
@@ -450,25 +450,36 @@ def dashr_catalogue_convert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gene_loci(spark: SparkSession, folder: str) -> DataFrame:
-    """The genes that reads are counted for: one row per gene locus with name and biotype."""
-    mirbase, dashr, refseq = (_gff3(spark, folder, name) for name in ("mirbase", "dashr", "refseq"))
-    return cat.gene_loci(mirbase, dashr, _gtf(spark, folder), refseq).select(
-        "gene_id", "gene_name", "gene_biotype", "chrom", "start", "end", "strand"
-    )
+    """The genes that reads are counted for: one row per gene locus with name and biotype.
+
+    They are built once in a session, and again only when the catalogues change.
+    """
+
+    def build() -> DataFrame:
+        mirbase, dashr, refseq = (_gff3(spark, folder, name) for name in ("mirbase", "dashr", "refseq"))
+        return cat.gene_loci(mirbase, dashr, _gtf(spark, folder), refseq).select(
+            "gene_id", "gene_name", "gene_biotype", "chrom", "start", "end", "strand"
+        )
+
+    return kept("gene-loci", inputs.annotation_lines(spark, folder), build)
 
 
 def merged_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The merged catalogue before sorting, with its tie-break columns.
 
-    It is written once: every job that reads it starts from one small table
-    instead of the plans of all conversions.
+    It is written once in a session, and again only when the catalogues change: every
+    job that reads it starts from one small table instead of the plans of all conversions.
     """
-    raw = _gff3(spark, folder, *GFF3_CATALOGS)
-    mirbase = cat.mirbase_genes(raw.filter(F.col("catalog") == "mirbase"))
-    dashr = cat.dashr_genes(raw.filter(F.col("catalog") == "dashr"))
-    gencode = cat.gencode_clean(_gtf(spark, folder))
-    refseq = cat.refseq_rrna(raw.filter(F.col("catalog") == "refseq"))
-    return cut_lineage(cat.combine_annotations(mirbase, dashr, gencode, refseq))
+
+    def build() -> DataFrame:
+        raw = _gff3(spark, folder, *GFF3_CATALOGS)
+        mirbase = cat.mirbase_genes(raw.filter(F.col("catalog") == "mirbase"))
+        dashr = cat.dashr_genes(raw.filter(F.col("catalog") == "dashr"))
+        gencode = cat.gencode_clean(_gtf(spark, folder))
+        refseq = cat.refseq_rrna(raw.filter(F.col("catalog") == "refseq"))
+        return cat.combine_annotations(mirbase, dashr, gencode, refseq)
+
+    return kept("catalogue", inputs.annotation_lines(spark, folder), build)
 
 
 def annotation_catalogue_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from picoseq.operators import genes as gn
 from picoseq.operators.reads import with_barcode, with_insert
 from picoseq.plans import inputs
 from picoseq.plans.genes import catalogue_genes, placements_of
-from picoseq.session import cut_lineage
+from picoseq.session import cut_lineage, ensure_checkpoint_dir
 from picoseq.sources import fastq as fq
 
 
@@ -61,9 +63,13 @@ def fastq_record_report(spark: SparkSession, folder: str) -> DataFrame:
     return fq.record_report(fq.fastq_records(inputs.fastq_lines(spark, folder)))
 
 
-def fastq_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered R1-R3 FASTQ files per run and project, the latest delivery of each path."""
-    return fq.latest_files(inputs.output_files(spark, folder))
+def fastq_file_manifest(spark: SparkSession, folder: str, manifest: str | None = None) -> DataFrame:
+    """Merge the listed R1-R3 FASTQ files into the stored manifest: the latest delivery of each path.
+
+    ``manifest`` is the folder of the table; without one, a new table is started.
+    """
+    manifest = manifest or f"{ensure_checkpoint_dir(spark)}/fastq-manifest-{uuid.uuid4().hex}"
+    return fq.update_manifest(inputs.output_files(spark, folder), manifest)
 
 
 FASTQ_FILE_MANIFEST_SQL = r"""

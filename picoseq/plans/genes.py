@@ -10,8 +10,9 @@ from picoseq.operators import align
 from picoseq.operators import catalogues as cat
 from picoseq.operators import genes as gn
 from picoseq.operators import intervals
-from picoseq.operators.demux import UNDETERMINED
-from picoseq.operators.reads import BC_OK
+from picoseq.operators.demux import UNDETERMINED, distinct_clusters
+from picoseq.operators.reads import BC_OK, with_barcode, with_insert
+from picoseq.operators.skew import frequent_keys, spread_join
 from picoseq.plans import inputs
 from picoseq.plans.alignment import genome_chunks
 from picoseq.plans.annotation import _gff3, gene_loci, merged_catalogue
@@ -20,6 +21,10 @@ from picoseq.plans.reads import trimmed_reads
 from picoseq.session import cut_lineage
 
 
+# Files that the cells of all runs are dealt to.
+CELL_BUCKETS = 256
+
+
 def kept_placements(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted placements of every distinct trimmed insert of the clusters."""
     ins = trimmed_reads(spark, folder).filter(F.col("insert_len") >= MIN_INSERT).select("insert")
@@ -41,7 +46,7 @@ def assign_genes(spark: SparkSession, folder: str) -> DataFrame:
     reads = cut_lineage(trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len"))
     sets = gn.insert_genes(placements_of(spark, folder, reads.filter(F.col("insert_len") >= MIN_INSERT)),
                            catalogue_genes(spark, folder))
-    out = reads.join(sets, "insert")
+    out = spread_join(reads, sets, "insert")
     return gn.feature_status(out).select(
         "run_id", "read_id", "insert", "genes", "gene_names",
         F.size("genes").alias("n_genes"), "status",
@@ -127,15 +132,15 @@ def tag_alignments(spark: SparkSession, folder: str) -> DataFrame:
     base = inputs.clusters(spark, folder).select(
         "run_id", "read_id", bc_read.alias("sS"), bc_qual.alias("sQ"),
         F.col("r3.seq").alias("r3_seq"),
-    ).dropDuplicates(["read_id"])
-    from picoseq.operators.reads import with_barcode, with_insert
-
+    )
     reads = with_insert(with_barcode(base, F.col("sS")), "r3_seq")
+    often = frequent_keys(reads, "insert")
+    reads = distinct_clusters(reads, reads.columns)
     mapping = inputs.cb_mapping(spark, folder)
     reads = inputs.barcode_outcomes(reads, mapping)
     placed = kept_placements(spark, folder)
     sets = gn.insert_genes(placed, catalogue_genes(spark, folder))
-    hits = reads.join(placed, "insert").join(sets, "insert", "left")
+    hits = spread_join(reads, placed.join(sets, "insert", "left"), "insert", shares=often)
     w = Window.partitionBy("read_id").orderBy("chrom", "start", "strand")
     return hits.select(
         "run_id", "read_id", "chrom", "start", "end", "strand",
@@ -155,16 +160,35 @@ def tag_alignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_by_cell(spark: SparkSession, folder: str) -> DataFrame:
-    """One representative read per molecule, grouped by cell, with the molecule's genes."""
+    """One representative read per molecule with the molecule's genes; the rows of a cell stand together.
+
+    ``write_cells`` stores them so that a single cell can be read alone.
+    """
     mol, sets = molecule_gene_sets(spark, folder)
-    out = mol.join(sets.select("insert", "genes"), "insert", "left")
-    return out.select(
+    cell = ["run_id", "sample_id", "cb"]
+    out = spread_join(mol, sets.select("insert", "genes"), "insert", "left")
+    return out.repartition(*cell).sortWithinPartitions(*cell, "insert", "umi").select(
         "run_id", "sample_id", "cb", "umi", "insert",
         F.coalesce(F.col("genes"), F.array().cast("array<string>")).alias("genes"),
         F.col("rep_read").alias("read_id"), "reads",
     )
 
 
+def write_cells(reads: DataFrame, table: str, path: str, buckets: int = CELL_BUCKETS) -> None:
+    """Store the rows of :func:`split_by_cell` as the table ``table`` in the folder ``path``, bucketed by cell barcode.
+
+    A query for one barcode (``cb = '...'``) opens the files of one bucket only.
+    """
+    (
+        reads.repartition(buckets, "cb")
+        .write.format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, "cb")
+        .sortBy("cb", "run_id", "sample_id")
+        .saveAsTable(table)
+    )
+
+
 def mature_molecules(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Molecules with the mature miRNAs their inserts lie in, the inserts' placements, and the padded intervals.
 
@@ -241,6 +265,4 @@ def count_by_biotype_round(spark: SparkSession, folder: str) -> DataFrame:
     chosen = allr.withColumn("_r", F.row_number().over(first)).filter("_r = 1").select(
         "insert", "round", "genes"
     )
-    return mol.join(chosen, "insert").groupBy("run_id", "sample_id", "cb", "round").agg(
-        F.count_distinct("umi", "genes").alias("molecules"), F.sum("reads").alias("reads")
-    )
+    return gn.round_counts(mol, chosen)

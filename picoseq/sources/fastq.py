@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from picoseq.sinks.versions import newest, write_newer
+
 MATE_PATTERN = r"_(R[123])_001\.fastq(\.gz)?$"
 FASTQ_FILE = r"_(R[123]|I1)_001\.fastq(\.gz)?$"
 
@@ -146,7 +148,7 @@ def latest_files(listing: DataFrame) -> DataFrame:
     """
     fq = listing.filter(F.col("path").rlike(r"_R[123]_001\.fastq\.gz$"))
     latest = fq.groupBy("path").agg(
-        F.max_by(F.struct("bytes", "modified_at"), F.col("modified_at")).alias("_k")
+        F.max(F.struct("modified_at", "bytes")).alias("_k")
     )
     return latest.select(
         run_of(F.regexp_replace(F.col("path"), r"^(.*?)demux/", "demux/")).alias("run_id"),
@@ -162,3 +164,14 @@ def merge_manifest(current: DataFrame, listing: DataFrame) -> DataFrame:
     """Merge a new listing into a manifest by path; the newer ``modified_at`` wins."""
     cols = ["path", "bytes", "modified_at"]
     return latest_files(current.select(*cols).unionByName(listing.select(*cols)))
+
+
+def update_manifest(listing: DataFrame, manifest: str) -> DataFrame:
+    """Merge a new listing into the manifest stored in the folder ``manifest``, and return the new one.
+
+    Listings may come late or twice: the table is the same in whichever order they are
+    merged. The new table replaces the old one in a single step.
+    """
+    current = newest(listing.sparkSession, manifest)
+    merged = latest_files(listing) if current is None else merge_manifest(current, listing)
+    return write_newer(merged, manifest)

@@ -40,7 +40,8 @@ def test_assignment_distances_and_conservation(spark):
              ("TTTTGGGC", "B", 1), (None, "Undetermined", None)]
     c = spark.createDataFrame(
         [("r", 1, f"id{i}", (seq, "F" * 8) if seq else None) for i, (seq, _, _) in enumerate(reads)]
-        + [("r", 2, "id0", ("ACGTACGT", "FFFFFFFF"))],
+        # A cluster that was delivered twice.
+        + [("r", 1, "id0", ("ACGTACGT", "FFFFFFFF"))],
         CLUSTERS,
     )
     out = {r.read_id: (r.sample_id, r.index_mismatches) for r in dx.demultiplex(c, s).collect()}
