@@ -135,8 +135,17 @@ def with_proofs(rows: DataFrame, part: str, order: str, leaf: str) -> DataFrame:
     """
     # A name that is never null, ordered as the part itself.
     name = F.coalesce(F.concat(F.lit("="), F.col(part).cast("string")), F.lit(""))
-    leaves = cut_lineage(rows.select(name.alias("part"), F.col(order).alias("order"), F.col(leaf).alias("node"), F.struct("*").alias("row")))
-    rounds = climb(placed(leaves, ["order", "node"]))
+    leaves = cut_lineage(
+        rows.select(
+            name.alias("part"),
+            F.col(order).alias("order"),
+            F.col(leaf).alias("node"),
+            # Spreads rows that are alike over several tasks.
+            F.monotonically_increasing_id().alias("number"),
+            F.struct("*").alias("row"),
+        )
+    )
+    rounds = climb(placed(leaves, ["order", "node", "number"]))
     tops = rounds[-1].select(F.lit("").alias("part"), F.col("part").alias("row"), F.col("top").alias("node"))
     upper = climb(placed(tops, ["row"]))
     root = upper[-1].select(
@@ -150,9 +159,8 @@ def with_proofs(rows: DataFrame, part: str, order: str, leaf: str) -> DataFrame:
 
 def placed(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Add each node's place ``at`` in its part, and the part's ``total``."""
-    numbered = with_row_id(nodes, order, ["part"], "at").withColumn("at", F.col("at") - 1)
-    totals = nodes.groupBy("part").agg(F.count("*").alias("total"))
-    return numbered.join(totals, "part").select("part", "at", "total", "node", "row")
+    numbered = with_row_id(nodes, order, ["part"], "at", "total")
+    return numbered.select("part", (F.col("at") - 1).alias("at"), "total", "node", "row")
 
 
 def proof(path: Column) -> Column:
