@@ -1,10 +1,11 @@
 """Main text of web pages by two-pass block rules.
 
-A page is cut into blocks of text. Elements that never hold main text (menus,
-footers, forms, scripts and the like, by tag or by a whole name in their class, id
-or role) are left out while the page is read. A name that only contains such a word
-counts against an element, unless most of the page's running text is in it. A first pass then decides blocks by
-their share of stop words, length and share of linked text. An article element
+A page is cut into blocks of text. Elements that never hold main text (menus, footers,
+scripts, reader comments and the like) are left out while the page is read. Forms, and
+elements with a telling name in their class, id or role, are left out afterwards, unless
+nearly all of the page's running text is in them: whole pages are wrapped in forms and
+widgets. For a name that only contains a telling word, most of the text is enough. A
+first pass then decides blocks by their share of stop words, length and share of linked text. An article element
 that holds most of the running text speaks for its unclear blocks and against those
 outside. In the second pass short blocks that are still undecided take the label of
 the nearest decided one.
@@ -27,6 +28,10 @@ SHORT_CHARS = 70
 LONG_CHARS = 200
 STOP_WORD_SHARE = 0.2
 LINK_SHARE = 0.5
+# Share of the running text that an element with a telling name must hold to be kept (and at
+# least LONG_CHARS of it), and that of one whose name only contains a telling word.
+NAMED_SHARE = 0.8
+PARTLY_NAMED_SHARE = 0.5
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -37,7 +42,7 @@ STOP_WORDS = frozenset(
 )
 # Elements without main text.
 SKIPPED = frozenset(
-    "nav footer aside form script style noscript template iframe object svg math button select textarea dialog title "
+    "nav footer aside script style noscript template iframe object svg math button select textarea dialog title "
     "menu canvas audio video".split()
 )
 # Names in the class, id or role of containers without main text.
@@ -47,6 +52,8 @@ SKIPPED_NAMES = frozenset(
     "pagination popup promo promotion related recommended replies search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget widgets".split()
 )
+# Names of what readers wrote, which is no main text however long it is.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 # Before a listed word these tell what an element has beside its text, or lacks.
 MODIFIERS = frozenset("with without has have no hide show is".split())
 # Page headers; in an article they hold its headline.
@@ -73,9 +80,10 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool]] = []
-        # Numbers of the open elements whose names count against them.
+        # Numbers of the open elements that something counts against.
         self.suspects: list[int] = []
-        self.suspected = 0
+        # The share of the running text that each such element needs.
+        self.needed: list[float] = []
         self.count: Counter[str] = Counter()
         self.skipping = self.articles = 0
         self.parts: list[str] = []
@@ -94,11 +102,11 @@ class Blocks(HTMLParser):
             if self.open and self.open[-1][0] in ("p", tag) and self.open[-1][0] in ("p", "li", "td", "tr", "dt", "dd"):
                 self.pop()
         if tag not in VOID:
-            skipped, suspect = self.judged(tag, dict(attrs))
-            self.open.append((tag, skipped, suspect))
-            if suspect:
-                self.suspects.append(self.suspected)
-                self.suspected += 1
+            skipped, needed = self.judged(tag, dict(attrs))
+            self.open.append((tag, skipped, needed > 0))
+            if needed:
+                self.suspects.append(len(self.needed))
+                self.needed.append(needed)
             self.count[tag] += 1
             self.skipping += skipped
             self.articles += tag in ARTICLES
@@ -123,20 +131,23 @@ class Blocks(HTMLParser):
             if self.count["a"]:
                 self.linked += len(data.strip())
 
-    def judged(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
-        """Whether an element is left out, and whether its names only count against it."""
+    def judged(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, float]:
+        """Whether an element is left out, and else the share of the running text it must hold to be kept."""
         if tag in ("html", "body", *ARTICLES) and not self.articles:
-            return False, False
+            return False, 0
         names = set(" ".join(attrs.get(x) or "" for x in ("class", "id", "role")).lower().split())
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         listed = SKIPPED_NAMES if self.articles else SKIPPED_NAMES | HEADERS
         header = not self.articles and tag == "header"
-        if tag in SKIPPED or names & listed or hidden or header:
-            return True, False
+        named = not names.isdisjoint(listed)
+        # Inside a line a named element is a button or a label, never the page's text.
+        if tag in SKIPPED or hidden or header or names & COMMENT_NAMES or named and tag in INLINE:
+            return True, 0
+        if named or tag == "form":
+            return False, NAMED_SHARE
         parts = (re.findall("[a-z]+", name) for name in names)
         suspect = any(own and own[0] not in MODIFIERS and not listed.isdisjoint(own) for own in parts)
-        # Inside a line such an element is a button or a label, never the page's text.
-        return suspect and tag in INLINE, suspect and tag not in INLINE
+        return suspect and tag in INLINE, PARTLY_NAMED_SHARE * (suspect and tag not in INLINE)
 
     def pop(self) -> str:
         tag, skipped, suspect = self.open.pop()
@@ -186,8 +197,8 @@ def first_labels(blocks: list[Block]) -> list[bool | None]:
     return [label(block, runs) for block, runs in zip(blocks, running)]
 
 
-def without_suspects(blocks: list[Block]) -> list[Block]:
-    """Blocks outside elements with a suspect name, and in those that hold most of the running text."""
+def without_suspects(blocks: list[Block], needed: list[float]) -> list[Block]:
+    """Blocks outside suspect elements, and in those that hold more than the ``needed`` share of the running text."""
     if not any(block.suspects for block in blocks):
         return blocks
     held: Counter[int] = Counter()
@@ -196,7 +207,8 @@ def without_suspects(blocks: list[Block]) -> list[Block]:
         if is_running(block):
             total += len(block.text)
             held.update(dict.fromkeys(block.suspects, len(block.text)))
-    return [block for block in blocks if all(2 * held[suspect] > total for suspect in block.suspects)]
+    kept = [held[x] > share * total and (share < NAMED_SHARE or held[x] >= LONG_CHARS) for x, share in enumerate(needed)]
+    return [block for block in blocks if all(kept[x] for x in block.suspects)]
 
 
 def settled(labels: list[bool | None]) -> list[bool]:
@@ -221,7 +233,7 @@ def page_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = without_suspects(parser.blocks)
+    blocks = without_suspects(parser.blocks, parser.needed)
     keep = settled(first_labels(blocks))
     return "\n".join(block.text for block, kept in zip(blocks, keep) if kept)
 
@@ -237,6 +249,10 @@ def main_text(html: Column) -> Column:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract the main text of every web page of the corpus."""
+    """Extract the main text of every web page of the corpus: ``page_id``, ``url``, ``text`` and ``n_chars``.
+
+    A null or empty page has an empty text. Repeated rows are answered as often as they
+    occur, and other columns are ignored.
+    """
     pages = read(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))

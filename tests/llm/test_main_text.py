@@ -42,6 +42,18 @@ def test_names_that_only_contain_a_listed_word_do_not_hide_the_text():
         assert page_text(html) == f"Title\n{LONG}\n{LONG}"
 
 
+def test_pages_wrapped_in_a_form_or_a_widget_keep_their_text():
+    for wrapper in ('form id="aspnetForm"', 'div class="widget Blog"', 'div class="col share"'):
+        tag = wrapper.split()[0]
+        inner = f'<h1>Title</h1><p>{LONG}<p>{LONG}<div class="comments"><p>{LONG * 40}</div><div class="promo"><p>{LONG}</div><form>Mail</form>'
+        assert page_text(f"<body><nav>x</nav><{wrapper}>{inner * 1}</{tag}></body>") == f"Title\n{LONG}\n{LONG}"
+
+
+def test_long_notices_do_not_pass_for_the_text():
+    for wrapper in ('form', 'div class="cookie"', 'div class="related"', 'div class="comments"'):
+        assert page_text(f"<body><p>{LONG}</p><{wrapper}><p>{LONG}<p>{LONG}</{wrapper.split()[0]}>") == LONG
+
+
 def test_odd_pages():
     assert page_text(None) == page_text("") == page_text("<nav>x</nav>") == ""
     assert page_text("only text & more") == "only text & more"
