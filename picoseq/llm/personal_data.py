@@ -100,6 +100,46 @@ COUNTER_CUES = "version|isbn|issn|doi|page|figure|checksum|example"
 CUE_REACH = 30
 FEATURES = ["form", "cue", "edges", "size", "before"]
 EM_ROUNDS = 50
+# Array items that are walked at once. Appending to an array copies it, so long arrays are
+# built from pieces of this size.
+PIECE = 64
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is made once; as a column it would be made or copied for every array item."""
+    return F.transform(F.array(value), use)[0]
+
+
+def walked(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Walk along an array: ``step`` turns the state so far and an item into the next state and a result.
+
+    Returns the array of the results, which are of the SQL type ``kind``.
+    """
+    nothing = F.array().cast(f"array<{kind}>").alias("out")
+
+    def one(done: Column, item: Column) -> Column:
+        state, result = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["out"], F.array(result)).alias("out"))
+
+    def along(own: Column) -> Column:
+        def piece(done: Column, i: Column) -> Column:
+            before = F.struct(F.element_at(done, -1)["state"].alias("state"), nothing)
+            return F.concat(done, F.array(F.aggregate(F.slice(own, i * PIECE + 1, F.lit(PIECE)), before, one)))
+
+        last = F.floor(F.greatest(F.size(own) - 1, F.lit(0)) / PIECE).cast("int")
+        pieces = F.aggregate(F.sequence(F.lit(0), last), F.array(F.struct(start.alias("state"), nothing)), piece)
+        return F.flatten(F.transform(pieces, lambda p: p["out"]))
+
+    return bound(items, along)
+
+
+def wide(text: Column) -> Column:
+    """The text with four bytes for each code point, of which any part is found without a scan."""
+    return F.encode(text, "UTF-32")
+
+
+def part_of(wide_text: Column, start: Column, length: Column) -> Column:
+    return F.decode(F.substring(wide_text, 4 * start + 1, 4 * length), "UTF-32")
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
@@ -110,19 +150,15 @@ def spans_of(text: Column, kind: Kind) -> Column:
         lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")),
     )
 
-    def walk(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
+    def placed_at(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + pair["gap"]
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
 
     # The text between matches gives their places; behind the last gap is no match.
-    nothing = F.array().cast("array<struct<start: int, end: int, value: string>>")
-    spans = F.aggregate(
-        F.filter(pairs, lambda pair: pair["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        walk,
-    )["spans"]
+    span = "struct<start: int, end: int, value: string>"
+    nothing = F.array().cast(f"array<{span}>")
+    spans = walked(F.filter(pairs, lambda pair: pair["value"].isNotNull()), F.lit(0), placed_at, span)
     if kind.valid:
         spans = F.filter(spans, lambda span: kind.valid(span["value"]))
     return F.when(text.rlike(kind.sign), spans).otherwise(nothing)
@@ -142,14 +178,14 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def candidate_spans(text: Column, base: Column) -> Column:
+def candidate_spans(text: Column, wide_text: Column, base: Column) -> Column:
     """Uncertain spans outside the base spans, with the labelers' votes and other features."""
 
     def described(name: str) -> Callable[[Column], Column]:
         def describe(span: Column) -> Column:
             reach = F.least(span["start"], F.lit(CUE_REACH))
-            before = F.lower(F.substring(text, span["start"] + 1 - reach, reach))
-            after = F.substring(text, span["end"] + 1, F.lit(1))
+            before = F.lower(part_of(wide_text, span["start"] - reach, reach))
+            after = part_of(wide_text, span["end"], F.lit(1))
             apart = ~before.rlike(r"[\p{L}\p{N}]$") & ~after.rlike(r"^[\p{L}\p{N}]")
             return F.struct(
                 *placed(span, name),
@@ -176,10 +212,12 @@ def candidate_spans(text: Column, base: Column) -> Column:
 
 
 def with_found(docs: DataFrame) -> DataFrame:
-    """``doc`` (the row as it came), ``base`` and ``candidates``; a null text counts as empty."""
+    """``doc`` (the row as it came), ``base``, ``candidates`` and ``wide`` (the text); a null text counts as empty."""
     text = F.coalesce(F.col("doc.text"), F.lit(""))
-    based = docs.select(F.struct("*").alias("doc")).withColumn("base", base_spans(text))
-    return based.withColumn("candidates", candidate_spans(text, F.col("base")))
+    based = docs.select(F.struct("*").alias("doc")).withColumns({"base": base_spans(text), "wide": wide(text)})
+    return based.withColumn(
+        "candidates", bound(F.struct("wide", "base"), lambda x: candidate_spans(text, x["wide"], x["base"]))
+    )
 
 
 def label_probabilities(counts: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], float]:
@@ -237,7 +275,8 @@ def learn(found: DataFrame) -> dict[str, float]:
     The driver gets one row for each combination of features, a few thousand at
     most whatever the number of documents.
     """
-    candidates = found.select(F.explode("candidates").alias("c")).select("c.*")
+    # A plain explode would first search the texts for those without candidates, span by span.
+    candidates = found.select(F.explode_outer("candidates").alias("c")).filter("c is not null").select("c.*")
     return classifier(candidates.groupBy("kind", *FEATURES).count().collect())
 
 
@@ -286,19 +325,18 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = with_found(docs)
     text = F.col("doc.text")
 
-    def walk(done: Column, span: Column) -> Column:
-        plain = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        mask = F.when(span["start"] >= done["at"], F.concat(plain, F.lit("<"), span["kind"], F.lit(">")))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.concat(done["text"], F.coalesce(mask, F.lit(""))).alias("text"),
-        )
-
-    masked = F.aggregate(
-        F.col("spans"),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        walk,
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
+    def pieces(whole: Column) -> Column:
+        def mask(at: Column, span: Column) -> tuple[Column, Column]:
+            plain = part_of(whole, at, span["start"] - at)
+            masked = F.when(span["start"] >= at, F.concat(plain, F.lit("<"), span["kind"], F.lit(">")))
+            return F.greatest(at, span["end"]), F.coalesce(masked, F.lit(""))
+
+        return walked(F.col("spans"), F.lit(0), mask, "string")
+
+    end = F.array_max("spans.end")
+    rest = part_of(F.col("wide"), end, F.length(text) - end)
+    masked = F.when(F.size("spans") == 0, text).when(
+        text.isNotNull(), F.concat(F.array_join(bound(F.col("wide"), pieces), ""), rest)
     )
     result = found.withColumn("spans", all_spans(learn(found)))
     kept = [masked.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]

@@ -96,3 +96,13 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_spans(docs).collect() == []
     assert mask_personal_data(docs).collect() == []
+
+
+def test_long_texts_are_masked_to_the_end(spark, tmp_path):
+    # Many more spans than are walked at once. The credentials are made up.
+    lines = [f'note {i} é token = "tk{i}abcdefghijklmnopq" and mail{i}@a.example 🙂' for i in range(700)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, "")], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.read.parquet(f"{tmp_path}/docs")).collect()}
+    want = "\n".join(f'note {i} é token = "<secret>" and <email> 🙂' for i in range(700))
+    assert masked == {1: want, 2: None, 3: ""}
