@@ -267,6 +267,22 @@ def trna_gene_id(id_col: Column) -> Column:
     return F.regexp_replace(id_col, "-tRF[35]$", "")
 
 
+# Parts of a tRNA. A read inside several is named after the first of them.
+TRNA_PARTS = ["tRF5", "tRF3", "tRNA"]
+
+
+def trna_parts(raw: DataFrame) -> DataFrame:
+    """Bodies and fragments of tRNAs on placed chromosomes: ``trna``, ``part`` and position.
+
+    Copies of a tRNA share its name, the first three parts of their IDs.
+    """
+    name = F.array_join(F.slice(F.split(attr_first("ID"), "-"), 1, 3), "-")
+    parts = raw.filter(in_list(F.col("type"), TRNA_PARTS) & ~F.contains("chrom", F.lit("_")))
+    return parts.select(name.alias("trna"), F.col("type").alias("part"), "chrom", "start", "end", "strand").filter(
+        F.col("trna").isNotNull()
+    )
+
+
 def dashr_trna(raw: DataFrame) -> DataFrame:
     """tRNA bodies and fragments -> one gene and three transcript/exon pairs per tRNA.
 

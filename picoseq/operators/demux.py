@@ -1,15 +1,17 @@
 """Sample sheets and demultiplexing: assign each cluster to a sample by its index read.
 
 The sample table of a run is tiny next to its clusters, so every index is
-expanded into all strings within one substitution (33 per 8-base index) and
-the clusters are equi-joined on ``(run_id, i1)``. The expansion is size-checked
+expanded into all strings within the allowed substitutions (33 per 8-base index
+for one) and the clusters are equi-joined on ``(run_id, i1)``. The expansion is size-checked
 before it is broadcast; the cluster side is never exploded or shuffled for
 the assignment itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import comb
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from picoseq.functions.dna import clean_dna, hamming
@@ -18,9 +20,11 @@ from picoseq.session import BROADCAST_MAX_ROWS, broadcast_if, persisted_count
 
 UNDETERMINED = "Undetermined"
 REQUIRED = ("project_id", "sample_id", "index_seq")
-# Two indexes this close cannot be told apart with one allowed mismatch.
-COLLISION_DISTANCE = 2
 INDEX_MISMATCHES = 1
+# Two indexes this close cannot be told apart with the allowed mismatches.
+COLLISION_DISTANCE = 2 * INDEX_MISMATCHES
+INDEX_BASES = "ACGTN"
+INDEX_LENGTH = 8
 
 # Fixed part of the demultiplexer's sample sheet: column 0 of lines 1-19 and
 # columns 1-7 of line 19 (the [Data] header).
@@ -80,7 +84,7 @@ def index_collisions(samples: DataFrame, max_distance: int = COLLISION_DISTANCE)
     a = entries.select("run_id", F.col("sample_id").alias("sa"), F.col("index").alias("ia"))
     b = entries.select("run_id", F.col("sample_id").alias("sb"), F.col("index").alias("ib"))
     pairs = hamming_pairs(
-        a, b, "ia", "ib", d=max_distance, on=["run_id"], n_mismatch=False, unequal_lengths=True
+        a, b, "ia", "ib", d=max_distance, on=["run_id"], k=max(6, max_distance + 2), n_mismatch=False, unequal_lengths=True
     ).filter(F.col("sa") != F.col("sb"))
     return pairs.groupBy(
         "run_id",
@@ -89,48 +93,98 @@ def index_collisions(samples: DataFrame, max_distance: int = COLLISION_DISTANCE)
     ).agg(F.min("distance").cast("int").alias("distance"))
 
 
-def accepted_runs(samples: DataFrame) -> DataFrame:
-    """Runs whose sheet has no null required cell and no colliding indexes."""
+def accepted_runs(samples: DataFrame, mismatches: int = INDEX_MISMATCHES) -> DataFrame:
+    """Runs whose sheet has no null required cell and no indexes that collide with so many mismatches."""
     valid = validate_samples(samples).filter("valid").select("run_id")
-    collided = index_collisions(samples).select("run_id").distinct()
+    collided = index_collisions(samples, 2 * mismatches).select("run_id").distinct()
     return valid.join(collided, "run_id", "left_anti")
 
 
-def index_neighbours(entries: DataFrame, mismatches: int = INDEX_MISMATCHES) -> DataFrame:
-    """Every index read within ``mismatches`` of a sample index, with its distance.
+def substituted(text: Column) -> Column:
+    """The string itself and every string one substitution away from it."""
+    return F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), F.length(text)),
+            lambda p: F.transform(
+                F.array(*map(F.lit, INDEX_BASES)),
+                lambda c: F.concat(text.substr(F.lit(1), p - 1), c, text.substr(p + 1, F.length(text))),
+            ),
+        )
+    )
+
+
+def index_variants(entries: DataFrame, mismatches: int) -> DataFrame:
+    """Every index read (``key``) within ``mismatches`` of each sample index, with its distance ``dist``.
 
     Substitutions run over A, C, G, T and N; the distance treats N as always
     mismatching, so a sample index holding N is never an exact match.
     """
-    if mismatches not in (0, 1):
-        raise ValueError("index expansion supports 0 or 1 mismatch")
-    idx = F.col("index")
-    variants = F.array_union(
-        F.array(idx),
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.length(idx)),
-                lambda p: F.transform(
-                    F.array(*[F.lit(c) for c in "ACGTN"]),
-                    lambda c: F.concat(idx.substr(F.lit(1), p - 1), c, idx.substr(p + 1, F.length(idx))),
-                ),
-            )
-        ),
-    )
-    out = (
-        entries.select("run_id", "project_id", "sample_id", "index", F.explode(variants).alias("key"))
+    strings = F.array("index")
+    for _ in range(mismatches):
+        strings = F.array_distinct(F.concat(strings, F.flatten(F.transform(strings, substituted))))
+    return (
+        entries.withColumn("key", F.explode(strings))
         .withColumn("dist", hamming("key", "index", n_mismatch=True))
         .filter(F.col("dist") <= mismatches)
     )
-    # A key reached from two rows of one sample keeps the closer one.
+
+
+def variants_per_index(mismatches: int) -> int:
+    """The most strings that :func:`index_variants` makes of one index."""
+    return sum(comb(INDEX_LENGTH, n) * len(INDEX_BASES) ** n for n in range(mismatches + 1))
+
+
+def index_neighbours(entries: DataFrame, mismatches: int = INDEX_MISMATCHES) -> DataFrame:
+    """Every index read within ``mismatches`` of a sample index, with the closest sample and its distance."""
     w = Window.partitionBy("run_id", "key").orderBy("dist", "sample_id", "project_id")
     return (
-        out.withColumn("_r", F.row_number().over(w))
+        index_variants(entries, mismatches)
+        .withColumn("_r", F.row_number().over(w))
         .filter("_r = 1")
         .select("run_id", "key", "project_id", "sample_id", F.col("dist").cast("int").alias("dist"))
     )
 
 
+def mismatch_choice(clusters: DataFrame, samples: DataFrame, limits: tuple[int, ...] = (0, 1, 2)) -> DataFrame:
+    """Per run and number of allowed index mismatches: what demultiplexing would give.
+
+    ``clusters`` has run_id, read_id and i1_seq. A cluster within the limit of one sample's
+    index is ``assigned``, of several ``ambiguous``, of none ``undetermined``. A run is
+    ``accepted`` at a limit if no two of its samples have indexes up to twice the limit
+    apart (``colliding_pairs``). Runs with a null required cell in their sheet are left out.
+    Clusters are counted by index read first, so only distinct index reads meet the sheet.
+    """
+    valid = validate_samples(samples).filter("valid").select("run_id")
+    reads = distinct_clusters(clusters, ["run_id", "i1_seq"])
+    counts = reads.groupBy("run_id", F.col("i1_seq").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.join(valid, "run_id", "left_semi")
+    entries = sheet_entries(samples).join(valid, "run_id", "left_semi")
+    closest = index_variants(entries, max(limits)).groupBy("run_id", "key", "sample_id").agg(F.min("dist").alias("dist"))
+    near = closest.groupBy("run_id", "key").agg(F.collect_list("dist").alias("near"))
+    limit = F.explode(F.array(*map(F.lit, limits))).alias("limit")
+    tried = counts.join(near, ["run_id", "key"], "left").select("run_id", "n", "near", limit)
+    within = F.size(F.filter("near", lambda d: d <= F.col("limit")))
+    tried = tried.withColumn("found", F.when(F.col("near").isNull(), 0).otherwise(within))
+
+    def clusters_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    per_limit = tried.groupBy("run_id", "limit").agg(
+        F.sum("n").alias("clusters"),
+        clusters_where(F.col("found") == 1).alias("assigned"),
+        clusters_where(F.col("found") > 1).alias("ambiguous"),
+        clusters_where(F.col("found") == 0).alias("undetermined"),
+    )
+    pairs = index_collisions(samples, 2 * max(limits)).select("run_id", "distance", limit)
+    pairs = pairs.filter(F.col("distance") <= 2 * F.col("limit")).groupBy("run_id", "limit").agg(
+        F.count(F.lit(1)).alias("pairs")
+    )
+    colliding = F.coalesce("pairs", F.lit(0)).cast("long")
+    return per_limit.join(pairs, ["run_id", "limit"], "left").select(
+        *per_limit.columns, colliding.alias("colliding_pairs"), (colliding == 0).alias("accepted")
+    )
+
+
 def distinct_clusters(clusters: DataFrame, columns: list[str]) -> DataFrame:
     """One row per read_id; repeated rows of a read are exact copies.
 
@@ -150,10 +204,9 @@ def index_lookup(samples: DataFrame, mismatches: int = INDEX_MISMATCHES) -> tupl
     small.
     """
     sheet, n = persisted_count(
-        sheet_entries(samples).join(accepted_runs(samples), "run_id", "left_semi")
+        sheet_entries(samples).join(accepted_runs(samples, mismatches), "run_id", "left_semi")
     )
-    # Each 8-base index expands to at most 41 neighbour strings.
-    small = n * 41 <= BROADCAST_MAX_ROWS
+    small = n * variants_per_index(mismatches) <= BROADCAST_MAX_ROWS
     runs = broadcast_if(sheet.select("run_id").distinct(), small)
     neighbours = index_neighbours(sheet, mismatches)
     lookup = broadcast_if(
@@ -193,13 +246,15 @@ def assign_samples(
     ).drop("_run", "_key", "_project", "_sample", "_dist")
 
 
-def demultiplex(clusters: DataFrame, samples: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def demultiplex(
+    clusters: DataFrame, samples: DataFrame, extra: list[str] | None = None, mismatches: int = INDEX_MISMATCHES
+) -> DataFrame:
     """Raw cluster table -> one assigned row per distinct read of an accepted run."""
     extra = list(extra or [])
     base = distinct_clusters(
         clusters.withColumn("i1_seq", F.col("i1.seq")), ["run_id", "lane", "i1_seq"] + extra
     )
-    return assign_samples(base, samples)
+    return assign_samples(base, samples, mismatches)
 
 
 def demux_stats(assigned: DataFrame) -> DataFrame:

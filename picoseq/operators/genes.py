@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from picoseq.operators import intervals
+from picoseq.operators.catalogues import TRNA_PARTS
 from picoseq.operators.quantify import umi_components
 from picoseq.operators.skew import spread_join
 from picoseq.session import cut_lineage
@@ -151,6 +152,65 @@ def isomir_counts(mg: DataFrame, offsets: DataFrame) -> DataFrame:
     return collapsed.select(*keys, F.col("molecules").alias("umis"), "reads")
 
 
+def trna_fragments(placements: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per insert that lies inside parts of a single tRNA: its ``trna`` and ``fragment``."""
+    named = parts.withColumnsRenamed({"trna": "gene_id", "part": "gene_name"})
+    order = F.array(*map(F.lit, TRNA_PARTS))
+    found = placement_genes(placements, named, contained=True).groupBy(F.col("a_insert").alias("insert")).agg(
+        F.min("b_gene_id").alias("trna"),
+        F.max("b_gene_id").alias("other"),
+        F.min(F.array_position(order, F.col("b_gene_name"))).cast("int").alias("first"),
+    )
+    return found.filter("trna = other").select("insert", "trna", F.element_at(order, F.col("first")).alias("fragment"))
+
+
+def fragment_counts(mol: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Per cell, tRNA and fragment: molecules (``umis``) and reads."""
+    keys = [*CELL, "trna", "fragment"]
+    per_umi = spread_join(mol, fragments, "insert").groupBy(*keys, "umi").agg(F.sum("reads").alias("reads"))
+    return umi_components(cut_lineage(per_umi), keys).select(*keys, F.col("molecules").alias("umis"), "reads")
+
+
+def marker_scores(counts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per sample and gene of its run: how well the gene's level tells the sample's cells from the others.
+
+    ``counts`` has the ``umis`` of each cell and gene, ``cells`` the cells to compare. The
+    level of a gene is its share of a cell's UMIs. ``auc`` is the share of pairs of a cell of
+    the sample and one of the run's other samples in which the first has the higher level,
+    equal ones counting half. It follows from the sum of the sample's ranks; only cells with
+    the gene are ranked, as all others tie below them. Runs with a single sample are left out.
+    """
+    counts = cut_lineage(counts.join(cells.select(*CELL), CELL, "left_semi"))
+    totals = counts.groupBy(*CELL).agg(F.sum("umis").alias("total"))
+    levels = counts.join(totals, CELL).withColumn("level", F.col("umis") / F.col("total"))
+    by_level = Window.partitionBy("run_id", "gene_id").orderBy("level")
+    equal = F.count(F.lit(1)).over(by_level.rangeBetween(Window.currentRow, Window.currentRow))
+    ranks = cut_lineage(
+        levels.withColumn("rank", F.rank().over(by_level) + (equal - 1) / 2)
+        .groupBy("run_id", "gene_id", "sample_id")
+        .agg(F.sum("rank").alias("ranks"), F.count(F.lit(1)).alias("own"))
+    )
+    sizes = totals.groupBy("run_id", "sample_id").agg(F.count(F.lit(1)).alias("cells"))
+    runs = sizes.groupBy("run_id").agg(
+        F.sum("cells").alias("all_cells"), F.collect_list(F.struct("sample_id", "cells")).alias("samples")
+    )
+    genes = ranks.groupBy("run_id", "gene_id").agg(F.sum("own").alias("all_own"))
+    pairs = genes.join(runs.filter(F.size("samples") > 1), "run_id").select(
+        "run_id", "gene_id", "all_own", "all_cells", F.inline("samples")
+    )
+    own, without = F.coalesce("own", F.lit(0)), F.col("all_cells") - F.col("all_own")
+    summed = F.coalesce("ranks", F.lit(0.0)) + own * without + (F.col("cells") - own) * (without + 1) / 2
+    least = F.col("cells") * (F.col("cells") + 1) / 2
+    return pairs.join(ranks, ["run_id", "gene_id", "sample_id"], "left").select(
+        "run_id",
+        "sample_id",
+        "gene_id",
+        ((summed - least) / (F.col("cells") * (F.col("all_cells") - F.col("cells")))).alias("auc"),
+        own.cast("long").alias("cells_with"),
+        (F.col("all_own") - own).cast("long").alias("others_with"),
+    )
+
+
 def multi_gene_classes(mg: DataFrame) -> DataFrame:
     """Per cell: equivalence classes (gene set, molecules) of multi-gene molecules.
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from picoseq.functions.dna import UMI_LEN
 
 KEYS = ["run_id", "sample_id", "cb", "insert"]
+# A sample owns a molecule if it has at least this percentage of its reads in the run.
+OWNER_PERCENT = 80
 
 
 def sequence_counts(mol: DataFrame) -> DataFrame:
@@ -46,9 +48,9 @@ def umi_edges(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return first.select(*keys, "umi_a", F.explode("_near").alias("umi_b")).filter(F.col("umi_a") < F.col("umi_b"))
 
 
-def _merges(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one group's edges; returns how many unions joined two components."""
-    nodes = pd.unique(pd.concat([pdf["umi_a"], pdf["umi_b"]], ignore_index=True))
+def _molecules(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Union-find over one group's edges: each linked ``umi`` with the smallest of its component."""
+    nodes = np.sort(pd.unique(pd.concat([pdf["umi_a"], pdf["umi_b"]], ignore_index=True)))
     index = {u: i for i, u in enumerate(nodes)}
     parent = np.arange(len(nodes))
 
@@ -60,17 +62,28 @@ def _merges(pdf: pd.DataFrame) -> pd.DataFrame:
             parent[x], x = root, parent[x]
         return root
 
-    merges = 0
     for u, v in zip(pdf["umi_a"].map(index), pdf["umi_b"].map(index)):
         ru, rv = find(u), find(v)
-        if ru != rv:
-            parent[max(ru, rv)] = min(ru, rv)
-            merges += 1
-    out = pdf.iloc[:1][[c for c in pdf.columns if c not in ("umi_a", "umi_b")]].copy()
-    out["merges"] = merges
+        parent[max(ru, rv)] = min(ru, rv)
+    keys = {c: pdf[c].iloc[0] for c in pdf.columns if c not in ("umi_a", "umi_b")}
+    return pd.DataFrame({**keys, "umi": nodes, "molecule": nodes[[find(i) for i in range(len(nodes))]]})
+
+
+def _merges(pdf: pd.DataFrame) -> pd.DataFrame:
+    """How many UMIs of one group are joined to a smaller one."""
+    linked = _molecules(pdf)
+    out = linked.iloc[:1].drop(columns=["umi", "molecule"])
+    out["merges"] = int((linked["umi"] != linked["molecule"]).sum())
     return out
 
 
+def with_molecule(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Add ``molecule``: the smallest of the UMIs that single substitutions link to a row's own."""
+    schema = ", ".join(f"{k} {mol.schema[k].dataType.simpleString()}" for k in keys) + ", umi string, molecule string"
+    linked = umi_edges(mol, keys).groupBy(*keys).applyInPandas(_molecules, schema)
+    return mol.join(linked, [*keys, "umi"], "left").withColumn("molecule", F.coalesce("molecule", "umi"))
+
+
 def _directional(pdf: pd.DataFrame) -> pd.DataFrame:
     """Directional grouping: a UMI absorbs a neighbour with at most about half its reads.
 
@@ -152,6 +165,27 @@ def saturation_curve(mol: DataFrame, percents: tuple[int, ...] = tuple(range(10,
     )
 
 
+def mark_hopped(mol: DataFrame, owner_percent: int = OWNER_PERCENT) -> DataFrame:
+    """Add ``hopped``: whether index hopping carried a molecule's reads into this sample.
+
+    Reads of a run with equal cell barcode, insert and UMI stem from one molecule, which
+    only one sample can own. Without an owner, its reads are marked in all samples.
+    """
+    total = F.sum("reads").over(Window.partitionBy("run_id", "cb", "insert", "umi"))
+    return mol.withColumn("hopped", 100 * F.col("reads") < owner_percent * total)
+
+
+def hopping_report(marked: DataFrame) -> DataFrame:
+    """Per sample: reads and molecules, and those that are kept when hopped ones are removed."""
+    kept = ~F.col("hopped")
+    return marked.groupBy("run_id", "sample_id").agg(
+        F.sum("reads").alias("reads"),
+        F.count(F.lit(1)).alias("molecules"),
+        F.sum(F.when(kept, F.col("reads")).otherwise(0)).alias("kept_reads"),
+        F.count_if(kept).alias("kept_molecules"),
+    )
+
+
 def cell_totals(seq_counts: DataFrame) -> DataFrame:
     """Per (run, sample, cell): molecules (UMIs summed over inserts) and distinct inserts."""
     return seq_counts.groupBy("run_id", "sample_id", "cb").agg(

@@ -101,8 +101,14 @@ SELECT run_id, sample_id, rank, insert, molecules, share FROM r WHERE rank <= 20
 
 def barcode_status_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Reads per barcode outcome per sample, undetermined clusters included."""
-    out = inputs.barcode_outcomes(inputs.assigned_reads(spark, folder), inputs.cb_mapping(spark, folder))
-    return out.groupBy("run_id", "sample_id", "status").agg(F.count(F.lit(1)).alias("reads"))
+    # Counted by raw barcode first: the join sees a barcode once per sample, not once per read.
+    per_barcode = (
+        inputs.assigned_reads(spark, folder)
+        .groupBy("run_id", "sample_id", "raw_cb", "bc_status")
+        .agg(F.count(F.lit(1)).alias("reads"))
+    )
+    out = inputs.barcode_outcomes(per_barcode, inputs.cb_mapping(spark, folder))
+    return out.groupBy("run_id", "sample_id", "status").agg(F.sum("reads").alias("reads"))
 
 
 BARCODE_STATUS_STATS_SQL = f"""
@@ -124,13 +130,13 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     # Read twice (per-sample totals and molecules): de-duplicated once.
     reads = cut_lineage(inputs.assigned_reads(spark, folder).filter(F.col("sample_id") != UNDETERMINED))
     mapping = inputs.cb_mapping(spark, folder)
+    # Counted by raw barcode first: the join sees a barcode once per sample, not once per read.
+    per_barcode = reads.groupBy("run_id", "sample_id", "raw_cb").agg(F.count(F.lit(1)).alias("n"))
+    valid = F.when(F.col("cb_status").isin(EXACT, CORRECTED), F.col("n")).otherwise(0)
     per_sample = (
-        reads.join(mapping, F.col("raw_cb") == F.col("_raw"), "left")
+        per_barcode.join(mapping, F.col("raw_cb") == F.col("_raw"), "left")
         .groupBy("run_id", "sample_id")
-        .agg(
-            F.count(F.lit(1)).alias("reads"),
-            F.count_if(F.col("cb_status").isin(EXACT, CORRECTED)).alias("_valid"),
-        )
+        .agg(F.sum("n").alias("reads"), F.sum(valid).alias("_valid"))
     )
     seq = q.sequence_counts(inputs.counted_molecule_reads(reads, mapping))
     totals = seq.groupBy("run_id", "sample_id").agg(
@@ -205,6 +211,28 @@ FROM mol, (SELECT unnest(range(10, 101, 10)) AS percent) GROUP BY run_id, sample
 """
 
 
+def remove_hopped_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sample: reads and molecules before and after removing those that hopped in from another sample."""
+    return q.hopping_report(q.mark_hopped(molecule_reads(spark, folder)))
+
+
+REMOVE_HOPPED_READS_SQL = f"""
+WITH {COUNTED_CTES},
+mol AS (SELECT run_id, sample_id, cb, insert, umi, count(*) AS r FROM counted GROUP BY ALL),
+tot AS (SELECT run_id, cb, insert, umi, sum(r) AS t FROM mol GROUP BY ALL)
+SELECT run_id, sample_id, sum(r)::BIGINT AS reads, count(*) AS molecules,
+       coalesce(sum(r) FILTER (WHERE 5 * r >= 4 * t), 0)::BIGINT AS kept_reads,
+       count(*) FILTER (WHERE 5 * r >= 4 * t) AS kept_molecules
+FROM mol JOIN tot USING (run_id, cb, insert, umi) GROUP BY run_id, sample_id
+"""
+
+
+def write_unhopped_counts(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the sequence count matrix without hopped reads, partitioned by run and sample."""
+    kept = q.mark_hopped(molecule_reads(spark, folder)).filter(~F.col("hopped"))
+    q.sequence_counts(kept).write.mode("overwrite").partitionBy("run_id", "sample_id").parquet(out)
+
+
 def sparse_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence-by-cell molecule counts as per-sample sparse triplets."""
     trip, _, _ = q.sparse_triplets(sequence_count_matrix(spark, folder))

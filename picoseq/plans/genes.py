@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from picoseq.operators import align
 from picoseq.operators import catalogues as cat
 from picoseq.operators import genes as gn
 from picoseq.operators import intervals
+from picoseq.operators import quantify as q
+from picoseq.operators.coverage import depth_stretches
 from picoseq.operators.demux import UNDETERMINED, distinct_clusters
 from picoseq.operators.reads import BC_OK, with_barcode, with_insert
 from picoseq.operators.skew import frequent_keys, spread_join
@@ -18,7 +22,9 @@ from picoseq.plans.alignment import genome_chunks
 from picoseq.plans.annotation import _gff3, gene_loci, merged_catalogue
 from picoseq.plans.counts import molecule_reads
 from picoseq.plans.reads import trimmed_reads
-from picoseq.session import cut_lineage
+from picoseq.session import cut_lineage, ensure_checkpoint_dir
+from picoseq.sinks.files import publish_files, safe_name
+from picoseq.sources.fastq_files import read_fastq_files
 
 
 # Files that the cells of all runs are dealt to.
@@ -218,12 +224,87 @@ def isomir_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unannotated_loci(spark: SparkSession, folder: str) -> DataFrame:
-    """Expressed loci outside all genes: merged placements of the reads that hit no gene, over all runs."""
+def trna_fragment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell by tRNA-fragment molecules: which end of which tRNA the reads of each cell lie in."""
+    mol = cut_lineage(molecule_reads(spark, folder))
+    parts = cat.trna_parts(_gff3(spark, folder, "dashr"))
+    return gn.fragment_counts(mol, gn.trna_fragments(placements_of(spark, folder, mol), parts))
+
+
+def called_cells(mol: DataFrame) -> DataFrame:
+    """The barcodes of a molecule table that are called as cells."""
+    return q.called_cells(q.cell_totals(q.sequence_counts(mol))).select(*gn.CELL)
+
+
+def sample_marker_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each gene tells the cells of a sample from those of its run's other samples."""
+    mol, sets = molecule_gene_sets(spark, folder)
+    return gn.marker_scores(gn.single_gene_counts(gn.gene_molecules(mol, sets)), called_cells(mol))
+
+
+def export_cell_fastqs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the placed reads of each called cell, one for each molecule, to a FASTQ file of its own.
+
+    Files are ``<out>/fastq/<run>/<sample>/<barcode>.fastq.gz``; the returned manifest of
+    records, and of the reads they stand for, is in ``<out>/manifest``. Without ``out`` they
+    go to a new folder beside the session's checkpoints. The files are read back, and a
+    record too many or too few fails the job.
+    """
+    out = (out or f"{ensure_checkpoint_dir(spark)}/cells-{uuid.uuid4().hex}").rstrip("/")
+    mol = cut_lineage(molecule_reads(spark, folder))
+    mol = cut_lineage(mol.join(called_cells(mol), gn.CELL, "left_semi"))
+    placed = placements_of(spark, folder, mol).select("insert").distinct()
+    molecules = q.with_molecule(cut_lineage(spread_join(mol, placed, "insert", "left_semi")))
+    chosen = cut_lineage(
+        molecules.groupBy(*q.KEYS, "molecule").agg(F.min("rep_read").alias("read_id"), F.sum("reads").alias("reads"))
+    )
+    quals = inputs.assigned_reads(spark, folder, quals=True).select("read_id", "insert_qual")
+    text = F.concat_ws("\n", F.concat(F.lit("@"), "read_id"), "insert", F.lit("+"), "insert_qual")
+    named = chosen.withColumn("file", F.concat("cb", F.lit(".fastq.gz"))).join(quals, "read_id")
+    names = ["run_id", "sample_id", "file"]
+    publish_files(named.select(*names, "read_id", text.alias("text")), names, ["read_id"], f"{out}/fastq")
+
+    manifest = chosen.groupBy(*gn.CELL).agg(F.count(F.lit(1)).alias("records"), F.sum("reads").alias("reads"))
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    manifest = spark.read.parquet(f"{out}/manifest")
+    if not manifest.isEmpty():
+        target = F.concat(F.concat_ws("/", safe_name(F.col("run_id")), safe_name(F.col("sample_id")), "cb"), F.lit(".fastq.gz"))
+        expected = manifest.select(target.alias("target"), "records")
+        below = F.array_join(F.slice(F.split("path", "/"), -3, 3), "/")
+        found = read_fastq_files(spark, f"{out}/fastq").groupBy(below.alias("target")).agg(F.count(F.lit(1)).alias("records"))
+        wrong = cut_lineage(expected.exceptAll(found).union(found.exceptAll(expected))).first()
+        if wrong:
+            raise ValueError(f"exported file {wrong.target} does not hold the molecules of its cell")
+    return manifest
+
+
+def sample_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads of each sample and insert that is long enough to be placed."""
     reads = inputs.assigned_reads(spark, folder).filter(
         (F.col("sample_id") != UNDETERMINED) & (F.col("insert_len") >= MIN_INSERT)
     )
-    counts = cut_lineage(reads.groupBy("run_id", "sample_id", "insert").agg(F.count(F.lit(1)).alias("reads")))
+    return cut_lineage(reads.groupBy("run_id", "sample_id", "insert").agg(F.count(F.lit(1)).alias("reads")))
+
+
+def coverage_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of constant read depth of every sample on each strand of the genome."""
+    counts = sample_inserts(spark, folder)
+    spans = placements_of(spark, folder, counts).join(counts.withColumnRenamed("reads", "n"), "insert")
+    return depth_stretches(spans, ["run_id", "sample_id", "chrom", "strand"])
+
+
+def write_coverage_tracks(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the coverage as ``<out>/<run>/<sample>/plus.bedgraph.gz`` and ``minus.bedgraph.gz``."""
+    strand = F.when(F.col("strand") == "+", "plus").otherwise("minus")
+    # Track files count bases from 0 and name the one after the last.
+    text = F.concat_ws("\t", "chrom", (F.col("start") - 1).cast("string"), F.col("end").cast("string"), F.col("depth").cast("string"))
+    lines = coverage_tracks(spark, folder).withColumns({"file": F.concat(strand, F.lit(".bedgraph.gz")), "text": text})
+    publish_files(lines, ["run_id", "sample_id", "file"], ["chrom", "start"], out)
+
+
+def unannotated_loci(spark: SparkSession, folder: str) -> DataFrame:
+    """Expressed loci outside all genes: merged placements of the reads that hit no gene, over all runs."""
+    counts = sample_inserts(spark, folder)
     placed = placements_of(spark, folder, counts)
     genes = gn.insert_genes(placed, catalogue_genes(spark, folder))
     free = cut_lineage(placed.join(genes.filter(F.size("genes") == 0), "insert", "left_semi"))

@@ -49,3 +49,16 @@ def test_assignment_distances_and_conservation(spark):
     stats = dx.demux_stats(dx.demultiplex(c, s))
     assert abs(sum(r.share for r in stats.collect()) - 1) < 1e-9
     assert stats.agg(F.sum("clusters")).first()[0] == len(reads)
+
+
+def test_two_allowed_mismatches(spark):
+    s = spark.createDataFrame([("r", 1, "P", "A", "ACGTACGT"), ("r", 2, "Q", "B", "TTTTGGGG"), ("r", 3, "Q", "C", "ACGTTTTT")], SAMPLES)
+    # Made-up index reads; the third is two substitutions from A and one from C.
+    reads = ["ACGTACGT", "ACGTACNN", "ACGTTCTT", "TTTTGGAA", None, "GGGGGGCC"]
+    c = spark.createDataFrame([("r", 1, f"id{i}", (seq, "F" * 8) if seq else None) for i, seq in enumerate(reads)], CLUSTERS)
+    choice = {r.limit: r for r in dx.mismatch_choice(c.withColumn("i1_seq", F.col("i1.seq")), s).collect()}
+    assert [(r.assigned, r.ambiguous, r.undetermined) for r in (choice[0], choice[1], choice[2])] == [(1, 0, 5), (2, 0, 4), (3, 1, 2)]
+    assert [choice[n].accepted for n in range(3)] == [True, True, False]
+    apart = s.filter("sample_id != 'C'")
+    found = {r.read_id: (r.sample_id, r.index_mismatches) for r in dx.demultiplex(c, apart, mismatches=2).collect()}
+    assert found["id1"] == ("A", 2) and found["id3"] == ("B", 2) and found["id5"] == ("Undetermined", None)
