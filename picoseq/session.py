@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which every executor must reach.
 
     A cluster names it in ``spark.checkpoint.dir`` and Spark applies that
-    setting itself. A session without one keeps its checkpoints in a folder of
-    its SQL warehouse, which is shared by the same executors.
+    setting itself. A local session without one keeps its checkpoints in a folder
+    of its SQL warehouse; a cluster without one is refused, as its executors might
+    not share that folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current is not None:
         return current
-    folder = spark.conf.get("spark.checkpoint.dir", None) or (
-        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
