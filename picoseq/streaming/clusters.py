@@ -24,12 +24,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def cluster_stream(
     spark: SparkSession, folder: str, name: str = "seq_clusters", max_files: int | None = None
 ) -> DataFrame:
-    """The cluster table of ``folder`` (files matching ``name*``) read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The cluster table of ``folder`` read as a stream: all files ``name*.parquet`` and those in folders so named."""
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def unique_reads(stream: DataFrame) -> DataFrame:

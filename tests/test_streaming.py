@@ -37,3 +37,15 @@ def test_resume_after_stop(spark, data_root):
     want = {(r.run_id, r.sample_id): (r.clusters, r.exact) for r in batch.collect()}
     assert final == want
     assert sum(first.values()) < sum(v[0] for v in final.values())
+
+
+def test_table_stored_as_a_folder(spark, data_root):
+    src = os.path.join(data_root, "sf0.001", "seq_clusters.parquet")
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    os.makedirs(os.path.join(folder, "seq_clusters.parquet"))
+    table = pq.read_table(src)
+    for i, start in enumerate(range(0, table.num_rows, 1000)):
+        pq.write_table(table.slice(start, 1000), os.path.join(folder, "seq_clusters.parquet", f"part-{i}.parquet"))
+    stored, single = (st.run_barcode_counts(spark, f) for f in (folder, os.path.dirname(src)))
+    assert single.count() > 0
+    assert sorted(stored.collect()) == sorted(single.collect())
