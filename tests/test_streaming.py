@@ -49,3 +49,18 @@ def test_table_stored_as_a_folder(spark, data_root):
     stored, single = (st.run_barcode_counts(spark, f) for f in (folder, os.path.dirname(src)))
     assert single.count() > 0
     assert sorted(stored.collect()) == sorted(single.collect())
+
+
+def test_new_files_of_a_stored_table(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    samples = spark.read.parquet(os.path.join(src, "run_samples.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    stored = os.path.join(folder, "seq_clusters.parquet")
+    os.makedirs(stored)
+    table = pq.read_table(os.path.join(src, "seq_clusters.parquet"))
+    half = table.num_rows // 2
+    counts = []
+    for name, rows in (("part-0", table.slice(0, half)), ("part-1", table.slice(half - 50))):
+        pq.write_table(rows, os.path.join(stored, f"{name}.parquet"))
+        counts.append(sorted(st.run_demux_counts(spark, folder, samples, f"{folder}/state").collect()))
+    assert counts[0] != counts[1] == sorted(st.run_demux_counts(spark, src, samples).collect())
