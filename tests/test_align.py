@@ -80,3 +80,31 @@ def test_seeds_find_few_places_by_chance(spark):
     assert found.count() < 1.2 * len(want)
     placed = align.place_inserts(queries, chunks).filter("nm = 1 and strand = '+'")
     assert set(want) <= {(r.insert, r.start) for r in placed.collect()}
+
+
+@pytest.mark.parametrize("ahead", [0, align.AHEAD], ids=["windows from blocks", "carried windows"])
+def test_inserts_at_the_ends_of_blocks_and_chromosomes(spark, monkeypatch, ahead):
+    monkeypatch.setattr(align, "AHEAD", ahead)
+    rng = random.Random(9)
+    genome = "".join(rng.choices("ACGT", k=align.BLOCK + 500))  # made up
+    chunks = spark.createDataFrame([("chrT", i, genome[i : i + 100]) for i in range(0, len(genome), 100)], "chrom string, offset long, seq string")
+    starts = [0, align.BLOCK - 10, align.BLOCK, len(genome) - 30]
+    exact = [(genome[at : at + 30], at + 1, 0) for at in starts]
+    other = {"A": "C", "C": "G", "G": "T", "T": "A"}
+    near = [(t[:i] + other[t[i]] + t[i + 1 :], at, 1) for t, at, _ in exact for i in (0, 6, 11, 15, 19, 29)]
+    beyond = [(genome[-29:] + "A", None, None)]
+    inserts = spark.createDataFrame([(t,) for t, _, _ in exact + near + beyond], "insert string")
+    got = {(r.insert, r.start, r.nm) for r in align.place_inserts(inserts, chunks).collect()}
+    assert got == set(exact + near)
+
+
+def test_only_positions_with_a_seed_are_moved(spark):
+    rng = random.Random(10)
+    genome = "".join(rng.choices("ACGT", k=200_000))  # made up
+    blocks = spark.createDataFrame([("chrT", 0, 0, len(genome), genome.encode())], "chrom string, block_id long, block_start long, core_len int, seq binary")
+    codes, _ = align.seed_codes(genome.encode(), align.EXACT_SEED, len(genome))
+    keys = spark.createDataFrame([(int(k),) for k in codes[0, 1000:2000]], "key long")
+    moved = align.seed_positions(blocks, keys, align.EXACT_SEED, 20).collect()
+    assert {r.start for r in moved} >= set(range(1001, 2001))
+    assert len(moved) < 0.03 * len(genome)
+    assert all(r.window == genome[r.start - 1 : r.start + 19] for r in moved)
