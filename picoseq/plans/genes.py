@@ -21,7 +21,7 @@ from picoseq.plans import inputs
 from picoseq.plans.alignment import genome_chunks
 from picoseq.plans.annotation import _gff3, gene_loci, merged_catalogue
 from picoseq.plans.counts import molecule_reads
-from picoseq.plans.reads import trimmed_reads
+from picoseq.plans.reads import trimmed_inserts, trimmed_reads
 from picoseq.session import cut_lineage, ensure_checkpoint_dir
 from picoseq.sinks.files import publish_files, safe_name
 from picoseq.sources.fastq_files import read_fastq_files
@@ -33,8 +33,7 @@ CELL_BUCKETS = 256
 
 def kept_placements(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted placements of every distinct trimmed insert of the clusters."""
-    ins = trimmed_reads(spark, folder).filter(F.col("insert_len") >= MIN_INSERT).select("insert")
-    return align.accepted(align.place_inserts(ins, genome_chunks(spark, folder)))
+    return align.accepted(align.place_inserts(trimmed_inserts(spark, folder), genome_chunks(spark, folder)))
 
 
 def catalogue_genes(spark: SparkSession, folder: str) -> DataFrame:
