@@ -1,11 +1,13 @@
 """FASTQ records and pairing on invented files, and writers read back through their scans."""
 
+import gzip
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from picoseq.operators import demux as dx
+from picoseq.sinks import files
 from picoseq.sinks.files import write_fastq_by_sample, write_sample_sheets
 from picoseq.sinks.gtf import write_gtf
 from picoseq.sources import fastq as fq
@@ -98,3 +100,23 @@ def test_gtf_and_sheet_writers_round_trip(spark, data_root):
     text = spark.read.text(f"{out}/gtf").withColumnRenamed("value", "text").withColumn("line_no", F.lit(1))
     row = parse_gtf(text.withColumn("catalog", F.lit("x"))).first()
     assert [(a.key, a.value) for a in row.attrs] == [("gene_id", "G"), ("gene_biotype", "rRNA"), ("gene_name", "N;1")]
+
+
+def test_small_files_are_written_whole_in_one_pass(spark, tmp_path):
+    rows = [(f"run{i % 2}", f"a/b{i % 3}.txt", i, f"line {i}é") for i in range(60)]
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    schema = "run string, file string, n long, text string"
+    records = spark.createDataFrame(rows, schema).repartition(5).mapInArrow(counted, schema)
+    files.publish_small_files(records, ["run", "file"], ["n"], str(tmp_path))
+    want = {}
+    for run, file, _, text in rows:
+        want.setdefault(f"{run}/{file.replace('/', '%2F')}", []).append(text)
+    got = {str(p.relative_to(tmp_path)): gzip.open(p, "rt", encoding="utf-8").read().splitlines() for p in tmp_path.rglob("*") if p.is_file()}
+    assert got == want
+    assert passes.value == len(rows)
