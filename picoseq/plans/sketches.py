@@ -14,27 +14,32 @@ from picoseq.operators.demux import distinct_clusters
 from picoseq.plans import inputs
 from picoseq.plans.sql_snippets import insert_len_sql, insert_sql
 
-# Relative standard deviation of the distinct-count sketch: keeps at least
-# 95% of estimates within 5% and all of them well within 15%.
-UMI_SKETCH_RSD = 0.01
+# Registers of a full distinct-count sketch, as a power of two. Its relative standard
+# deviation is 0.8%, which keeps at least 95% of estimates within 5% and all of them
+# well within 15%.
+UMI_SKETCH_BITS = 14
 # Rank accuracy of the quantile summary (relative error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_umis_per_cell(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct (UMI, cDNA read) pairs per run and raw cell barcode.
+def umi_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """A mergeable ``sketch`` of the distinct (UMI, cDNA read) pairs of each run and raw cell barcode.
 
-    Repeated deliveries of a read carry the same pair, so they need no
-    de-duplication before a distinct count.
+    Most raw barcodes are read errors with a few reads. A sketch lists its pairs while
+    they are few, so only barcodes with many take its full size. Repeated deliveries of
+    a read carry the same pair, so they need no de-duplication before a distinct count.
     """
     bc = F.concat(F.col("r1.seq"), F.col("r2.seq"))
     reads = inputs.clusters(spark, folder).filter(F.length(bc) == 24).select(
-        "run_id",
-        bc.substr(1, 16).alias("raw_cb"),
-        F.concat_ws("|", bc.substr(17, 8), F.col("r3.seq")).alias("_mol"),
+        "run_id", bc.substr(1, 16).alias("raw_cb"), F.xxhash64(bc.substr(17, 8), "r3.seq").alias("_mol")
     )
-    return reads.groupBy("run_id", "raw_cb").agg(
-        F.approx_count_distinct("_mol", UMI_SKETCH_RSD).alias("molecules_est")
+    return reads.groupBy("run_id", "raw_cb").agg(F.hll_sketch_agg("_mol", UMI_SKETCH_BITS).alias("sketch"))
+
+
+def approx_distinct_umis_per_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct (UMI, cDNA read) pairs per run and raw cell barcode."""
+    return umi_sketches(spark, folder).select(
+        "run_id", "raw_cb", F.hll_sketch_estimate("sketch").alias("molecules_est")
     )
 
 

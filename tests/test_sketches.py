@@ -1,6 +1,8 @@
 """Sketch-based screening jobs stay within their stated error against exact answers."""
 
 import os
+import random
+import tempfile
 
 from picoseq.plans import sketches
 from tests.compare import duckdb_frame
@@ -17,6 +19,18 @@ def test_distinct_umis_within_tolerance(spark, data_root):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_sketches_of_rare_barcodes_are_small(spark):
+    rng = random.Random(2)
+    read = lambda n: ("".join(rng.choices("ACGT", k=n)), "F" * n)
+    rows = [(f"q{i}", "run", read(8), read(16), read(30)) for i in range(500)]
+    struct = "struct<seq: string, qual: string>"
+    folder = tempfile.mkdtemp(prefix="run-sketch-")
+    made = spark.createDataFrame(rows, f"read_id string, run_id string, r1 {struct}, r2 {struct}, r3 {struct}")
+    made.write.parquet(f"{folder}/seq_clusters.parquet")
+    assert max(len(r.sketch) for r in sketches.umi_sketches(spark, folder).collect()) < 100
+    assert {r.molecules_est for r in sketches.approx_distinct_umis_per_cell(spark, folder).collect()} == {1}
+
+
 def test_quantiles_within_one_percent_of_rank(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = sketches.approx_insert_length_quantiles(spark, folder).collect()
