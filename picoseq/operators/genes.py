@@ -10,7 +10,7 @@ per-cell work grows with the number of distinct gene sets, not with reads.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -302,42 +302,53 @@ def _rescue_weights(single: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _em_cell(pdf: pd.DataFrame, tol: float, rounds: int) -> pd.DataFrame:
-    """EM over one cell's classes: theta_g = unique_g + sum_c m_c * theta_g / sum_{G_c} theta."""
-    genes, gidx = np.unique(pdf["gene_id"].to_numpy(), return_inverse=True)
-    cls, cidx = np.unique(pdf["class_id"].to_numpy(), return_inverse=True)
+def _em(cells: pa.Array, tol: float, rounds: int) -> pa.Array:
+    """EM over the classes of each cell: theta_g = unique_g + sum_c m_c * theta_g / sum_{G_c} theta.
+
+    All cells of a batch take their rounds together; one that has settled takes no more.
+    """
+    offsets = np.asarray(cells.offsets)
+    numbers = np.repeat(np.arange(len(cells)), np.diff(offsets))
+    gene_id, class_id, molecules, u = cells.flatten().flatten()
+    names, classes = gene_id.dictionary_encode(), class_id.dictionary_encode()
+    size = len(names.dictionary)
+    genes, gidx = np.unique(numbers * size + np.asarray(names.indices), return_inverse=True)
+    _, cidx = np.unique(numbers * len(classes.dictionary) + np.asarray(classes.indices), return_inverse=True)
     unique = np.zeros(len(genes))
-    np.maximum.at(unique, gidx, pdf["u"].to_numpy(dtype=float))
-    mol = np.zeros(len(cls))
-    np.maximum.at(mol, cidx, pdf["molecules"].to_numpy(dtype=float))
-    k = np.bincount(cidx)
-    theta = unique + np.bincount(gidx, weights=(mol / k)[cidx], minlength=len(genes))
+    unique[gidx] = np.asarray(u)
+    mol, k = np.asarray(molecules).astype(float), np.bincount(cidx)[cidx]
+    theta = unique + np.bincount(gidx, weights=mol / k, minlength=len(genes))
+    ends = np.searchsorted(genes, np.arange(len(cells) + 1) * size)
+    moving = np.ones(len(genes), bool)
     for _ in range(rounds):
-        w = theta[gidx]
-        tot = np.bincount(cidx, weights=w, minlength=len(cls))
-        safe = np.where(tot[cidx] > 0, w / np.where(tot[cidx] > 0, tot[cidx], 1), 1.0 / k[cidx])
-        new = unique + np.bincount(gidx, weights=mol[cidx] * safe, minlength=len(genes))
-        change = np.max(np.abs(new - theta)) if len(new) else 0.0
-        theta = new
-        if change < tol:
+        weight = theta[gidx]
+        total = np.bincount(cidx, weights=weight)[cidx]
+        share = np.divide(weight, total, out=1 / k, where=total > 0)
+        new = np.where(moving, unique + np.bincount(gidx, weights=mol * share, minlength=len(genes)), theta)
+        change = np.maximum.reduceat(np.abs(new - theta), ends[:-1])
+        moving, theta = np.repeat(change >= tol, np.diff(ends)), new
+        if not moving.any():
             break
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        {
-            "run_id": first["run_id"], "sample_id": first["sample_id"], "cb": first["cb"],
-            "gene_id": genes, "shared": theta - unique,
-        }
+        gidx, cidx, mol, k = (column[moving[gidx]] for column in (gidx, cidx, mol, k))
+    shares = pa.StructArray.from_arrays(
+        [names.dictionary.take(pa.array(genes % size)), pa.array(theta - unique)], ["gene_id", "shared"]
     )
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), shares)
 
 
 def em_shares(single: DataFrame, classes: DataFrame, tol: float = EM_TOLERANCE, rounds: int = EM_MAX_ROUNDS) -> DataFrame:
-    """Multi-gene shares after expectation-maximisation per cell (grouped Arrow function).
+    """Multi-gene shares after expectation-maximisation per cell.
 
-    A cell's group holds its equivalence classes exploded by gene, bounded by
+    A cell's list holds its equivalence classes exploded by gene, bounded by
     the distinct gene sets seen in that cell.
     """
+
+    @F.arrow_udf("array<struct<gene_id: string, shared: double>>")
+    def shares(cells: pa.Array) -> pa.Array:
+        return _em(cells, tol, rounds)
+
     ex = _exploded(classes).join(
         single.select(*CELL, "gene_id", F.col("umis").alias("u")), CELL + ["gene_id"], "left"
     ).withColumn("u", F.coalesce(F.col("u"), F.lit(0)))
-    schema = "run_id string, sample_id string, cb string, gene_id string, shared double"
-    return ex.groupBy(*CELL).applyInPandas(lambda pdf: _em_cell(pdf, tol, rounds), schema)
+    cells = ex.groupBy(*CELL).agg(F.collect_list(F.struct("gene_id", "class_id", "molecules", "u")).alias("_rows"))
+    return cells.select(*CELL, F.inline(shares("_rows")))

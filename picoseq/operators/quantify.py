@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,39 +49,46 @@ def umi_edges(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return first.select(*keys, "umi_a", F.explode("_near").alias("umi_b")).filter(F.col("umi_a") < F.col("umi_b"))
 
 
-def _molecules(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one group's edges: each linked ``umi`` with the smallest of its component."""
-    nodes = np.sort(pd.unique(pd.concat([pdf["umi_a"], pdf["umi_b"]], ignore_index=True)))
-    index = {u: i for i, u in enumerate(nodes)}
-    parent = np.arange(len(nodes))
-
-    def find(x: int) -> int:
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for u, v in zip(pdf["umi_a"].map(index), pdf["umi_b"].map(index)):
-        ru, rv = find(u), find(v)
-        parent[max(ru, rv)] = min(ru, rv)
-    keys = {c: pdf[c].iloc[0] for c in pdf.columns if c not in ("umi_a", "umi_b")}
-    return pd.DataFrame({**keys, "umi": nodes, "molecule": nodes[[find(i) for i in range(len(nodes))]]})
-
-
-def _merges(pdf: pd.DataFrame) -> pd.DataFrame:
-    """How many UMIs of one group are joined to a smaller one."""
-    linked = _molecules(pdf)
-    out = linked.iloc[:1].drop(columns=["umi", "molecule"])
-    out["merges"] = int((linked["umi"] != linked["molecule"]).sum())
-    return out
+def first_linked(groups: np.ndarray, umis: np.ndarray) -> np.ndarray:
+    """For each UMI the position of the first one of its group that single substitutions chain it to."""
+    codes = umis.astype(f"S{UMI_LEN}").view(np.uint64)
+    near = []
+    for at in range(UMI_LEN):
+        masked = codes & ~(np.uint64(255) << np.uint64(8 * at))
+        order = np.lexsort((masked, groups))
+        opens = np.ones(len(order), bool)
+        opens[1:] = (np.diff(groups[order]) != 0) | (np.diff(masked[order]) != 0)
+        sizes = np.diff(np.flatnonzero(np.append(opens, True)))
+        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        if len(order):
+            near.append((order, np.cumsum(sizes) - sizes, sizes))
+    first, before = np.arange(len(codes)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        for order, starts, sizes in near:
+            first[order] = np.repeat(np.minimum.reduceat(first[order], starts), sizes)
+        first = first[first]
+    return first
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UMIs of all lists one after another, and the number of each one's list."""
+    sizes = np.diff(np.asarray(lists.offsets))
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False)
 
 
 def with_molecule(mol: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Add ``molecule``: the smallest of the UMIs that single substitutions link to a row's own."""
-    schema = ", ".join(f"{k} {mol.schema[k].dataType.simpleString()}" for k in keys) + ", umi string, molecule string"
-    linked = umi_edges(mol, keys).groupBy(*keys).applyInPandas(_molecules, schema)
+
+    @F.arrow_udf("array<string>")
+    def smallest(umis: pa.Array) -> pa.Array:
+        groups, flat = _flat(umis)
+        found = pa.array(flat[first_linked(groups, flat)], pa.string())
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(groups, np.arange(len(umis) + 1)), pa.int32()), found)
+
+    several = mol.groupBy(*keys).agg(F.array_sort(F.collect_set("umi")).alias("_umis")).filter(F.size("_umis") > 1)
+    linked = several.select(*keys, F.inline(F.arrays_zip(F.col("_umis").alias("umi"), smallest("_umis").alias("molecule"))))
+    linked = linked.filter("umi != molecule")
     return mol.join(linked, [*keys, "umi"], "left").withColumn("molecule", F.coalesce("molecule", "umi"))
 
 
@@ -122,28 +130,37 @@ def umi_components(mol: DataFrame, keys: list[str] = KEYS, method: str = "cluste
 
     'cluster': connected components of one-substitution links. 'directional':
     a UMI only absorbs a neighbour with at most about half its reads.
-    'exact': every distinct UMI is a molecule. Spark finds the edges; only
-    groups with at least one edge are passed, as their edge list, to a grouped
-    Arrow function. A group's edges are bounded by the UMI space (4^8 values),
-    whatever the group's read count.
+    'exact': every distinct UMI is a molecule. For 'cluster' the UMIs of a group
+    come together once, as a list, and many groups are chained at a time. A list is
+    bounded by the UMI space (4^8 values), whatever the group's read count.
     """
-    groups = mol.groupBy(*keys).agg(F.count(F.lit(1)).alias("umis"), F.sum("reads").alias("reads"))
+    groups = mol.groupBy(*keys)
+    umis, reads = F.count(F.lit(1)).alias("umis"), F.sum("reads").alias("reads")
     if method == "exact":
-        return groups.withColumn("molecules", F.col("umis")).select(*keys, "reads", "umis", "molecules")
-    edges = umi_edges(mol, keys)
-    schema = ", ".join(f"{k} {mol.schema[k].dataType.simpleString()}" for k in keys) + ", merges long"
+        return groups.agg(umis, reads).withColumn("molecules", F.col("umis")).select(*keys, "reads", "umis", "molecules")
     if method == "cluster":
-        merges = edges.groupBy(*keys).applyInPandas(_merges, schema)
-    elif method == "directional":
-        n = mol.select(*keys, "umi", "reads")
-        edges = edges.join(
-            n.withColumnsRenamed({"umi": "umi_a", "reads": "n_a"}), keys + ["umi_a"]
-        ).join(n.withColumnsRenamed({"umi": "umi_b", "reads": "n_b"}), keys + ["umi_b"])
-        merges = edges.groupBy(*keys).applyInPandas(_directional, schema)
-    else:
+
+        @F.arrow_udf("long")
+        def merges(umis: pa.Array) -> pa.Array:
+            numbers, flat = _flat(umis)
+            # Most groups have a single UMI.
+            several = np.bincount(numbers, minlength=len(umis))[numbers] > 1
+            own = numbers[several]
+            first = first_linked(own, flat[several])
+            return pa.array(np.bincount(own[first != np.arange(len(first))], minlength=len(umis)), pa.int64())
+
+        listed = groups.agg(umis, reads, F.collect_list("umi").alias("_umis"))
+        return listed.select(*keys, "reads", "umis", (F.col("umis") - merges("_umis")).alias("molecules"))
+    if method != "directional":
         raise ValueError(f"unknown UMI method {method}")
+    n = mol.select(*keys, "umi", "reads")
+    edges = umi_edges(mol, keys).join(
+        n.withColumnsRenamed({"umi": "umi_a", "reads": "n_a"}), keys + ["umi_a"]
+    ).join(n.withColumnsRenamed({"umi": "umi_b", "reads": "n_b"}), keys + ["umi_b"])
+    schema = ", ".join(f"{k} {mol.schema[k].dataType.simpleString()}" for k in keys) + ", merges long"
+    merges = edges.groupBy(*keys).applyInPandas(_directional, schema)
     return (
-        groups.join(merges, keys, "left")
+        groups.agg(umis, reads).join(merges, keys, "left")
         .withColumn("molecules", F.col("umis") - F.coalesce(F.col("merges"), F.lit(0)))
         .select(*keys, "reads", "umis", "molecules")
     )
