@@ -21,6 +21,10 @@ The genome is never shuffled. Its blocks are first searched with a filter of fix
 bit table of all seeds, and only the positions that pass it are joined to the seeds. They
 take the bases ahead of them along; only inserts longer than that fetch their windows
 from the blocks afterwards.
+
+A repeat of the genome has many copies, and many inserts come from it. Positions with the
+same bases ahead are therefore compared with an insert once, and an insert with more best
+placements than allowed is only counted.
 """
 
 from __future__ import annotations
@@ -161,14 +165,21 @@ def seed_positions(blocks: DataFrame, keys: DataFrame, seeds: list[list[tuple[in
     )
 
 
-def candidates(
-    blocks: DataFrame, queries: DataFrame, seeds: list[list[tuple[int, int]]], small: bool, longest: int | None = None
+def candidate_texts(
+    blocks: DataFrame,
+    queries: DataFrame,
+    seeds: list[list[tuple[int, int]]],
+    small: bool,
+    longest: int | None = None,
+    max_places: int | None = None,
 ) -> DataFrame:
-    """Genome windows that agree with a query in at least one seed.
+    """Texts of the genome that agree with a query in at least one seed.
 
     ``queries`` has (insert, strand, q, n) and is read several times. Returns these with
-    ``seed`` (its number), ``chrom``, ``start`` and ``window``, the genome's bases under the
-    query. Seeds with an unknown base find nothing. With ``small`` the seeds are broadcast.
+    ``seed`` (its number), ``window`` (the genome's bases under the query), ``copies`` and
+    ``places``, the ``chrom`` and ``start`` of each copy, or null if there are more than
+    ``max_places``. A text that goes on differently in the genome can come in several rows.
+    Seeds with an unknown base find nothing. With ``small`` the seeds are broadcast.
     ``longest`` is the greatest length of a query, if known.
     """
     texts = (f"concat({', '.join(f'substr(q, {first + 1}, {size})' for first, size in seed)})" for seed in seeds)
@@ -179,22 +190,42 @@ def candidates(
         + F.conv(F.translate("_bases", "ACGT", "0123"), 4, 10).cast("long"),
     ).drop("_bases")
     ahead = longest if longest and longest <= AHEAD else 0
-    found = seed_positions(blocks, keys, seeds, ahead).join(F.broadcast(keys) if small else keys, "key")
-    window = "substr(window, 1, n)"
-    if not ahead:
-        found = found.drop("window").join(blocks, ["chrom", "block_id"])
-        window = "CAST(substr(seq, CAST(start - block_start AS INT), n) AS STRING)"
-    return found.select(
-        "insert", "strand", "q", "n", "seed", "chrom", "start", F.expr(window).alias("window")
-    ).filter(F.length("window") == F.col("n"))
+    found = seed_positions(blocks, keys, seeds, ahead)
+    keys = F.broadcast(keys) if small else keys
+    place = F.struct("chrom", "start")
+    if ahead:
+        # Dealt by seed, the positions are grouped where they are joined.
+        found = found.repartition("key").groupBy("key", "window").agg(
+            F.count(F.lit(1)).alias("copies"), F.collect_list(place).alias("places")
+        )
+        if max_places is not None:
+            found = found.withColumn("places", F.when(F.col("copies") <= max_places, F.col("places")))
+        found = found.join(keys, "key").withColumn("window", F.expr("substr(window, 1, n)"))
+    else:
+        window = F.expr("CAST(substr(seq, CAST(start - block_start AS INT), n) AS STRING)")
+        found = found.drop("window").join(keys, "key").join(blocks, ["chrom", "block_id"]).withColumns(
+            {"window": window, "copies": F.lit(1).cast("long"), "places": F.array(place)}
+        )
+    return found.select("insert", "strand", "q", "n", "seed", "window", "copies", "places").filter(
+        F.length("window") == F.col("n")
+    )
 
 
-def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """All best placements of each distinct insert, before the locus limit.
+def candidates(
+    blocks: DataFrame, queries: DataFrame, seeds: list[list[tuple[int, int]]], small: bool, longest: int | None = None
+) -> DataFrame:
+    """The rows of :func:`candidate_texts` for each copy, with its ``chrom`` and ``start``."""
+    found = candidate_texts(blocks, queries, seeds, small, longest)
+    return found.select("insert", "strand", "q", "n", "seed", "window", F.inline("places"))
+
+
+def place_inserts(inserts: DataFrame, chunks: DataFrame, max_loci: int = MAX_LOCI) -> DataFrame:
+    """The best placements of each distinct insert.
 
     ``chunks`` are genome chunks ``(chrom, offset, seq)``. Returns insert,
     chrom, start, end, strand, nm, score and ``loci`` (the insert's number of
-    best placements). Blocks are extended by the longest insert, so a window
+    best placements). An insert with more than ``max_loci`` of them has a single row
+    without a place. Blocks are extended by the longest insert, so a window
     is always compared in full.
     """
     ins = cut_lineage(inserts.select("insert").filter(F.length("insert") >= MIN_MATCHED).distinct())
@@ -209,36 +240,45 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame) -> DataFrame:
 
     def found(queries: DataFrame, seeds: list[list[tuple[int, int]]]) -> DataFrame:
         small = 2 * len(seeds) * seed_bytes <= SEED_BROADCAST_BYTES
-        return candidates(blocks, _queries(queries).withColumn("n", F.length("q")), seeds, small, stats["longest"])
+        queries = _queries(queries).withColumn("n", F.length("q"))
+        return candidate_texts(blocks, queries, seeds, small, stats["longest"], max_loci)
+
+    def placed(texts: DataFrame, nm: int) -> DataFrame:
+        """Per insert: ``loci``, and the places with their strands unless there are too many."""
+        places = F.transform("places", lambda p: F.struct(p["chrom"], p["start"], F.col("strand").alias("strand")))
+        own = texts.select("insert", "copies", places.alias("places")).groupBy("insert").agg(
+            F.sum("copies").alias("loci"), F.flatten(F.collect_list("places")).alias("places")
+        )
+        listed = F.when(F.col("loci") <= max_loci, F.col("places"))
+        return cut_lineage(own.select("insert", "loci", F.lit(nm).alias("nm"), listed.alias("places")))
 
-    exact = found(ins, EXACT_SEED).filter("window = q AND instr(q, 'N') = 0")
-    exact = cut_lineage(exact.select("insert", "chrom", "start", "strand", "n", F.lit(0).alias("nm")))
+    exact = placed(found(ins, EXACT_SEED).filter("window = q AND instr(q, 'N') = 0"), 0)
 
     rest = cut_lineage(ins.filter(bases >= SEEDED).join(exact.select("insert"), "insert", "left_anti"))
     here = [f"substr({{}}, {4 * block + 1}, 4)" for block in range(SEEDED // 4)]
     changed = (f"WHEN {x.format('window')} != {x.format('q')} OR instr({x.format('q')}, 'N') > 0 THEN {i}" for i, x in enumerate(here))
-    one = (
+    one = placed(
         found(rest, ONE_MISMATCH_SEEDS)
         .filter(f"seed = CASE {' '.join(changed)} ELSE 0 END")
         # Strings of one length are one edit apart only by a substitution; an unknown base never matches.
-        .filter("levenshtein(translate(window, 'N', 'n'), q, 1) = 1")
-        .select("insert", "chrom", "start", "strand", "n", F.lit(1).alias("nm"))
+        .filter("levenshtein(translate(window, 'N', 'n'), q, 1) = 1"),
+        1,
     )
-
-    placed = cut_lineage(exact.unionByName(one))
-    loci = placed.groupBy("insert").agg(F.count(F.lit(1)).alias("loci"))
-    return placed.join(loci, "insert").select(
+    return exact.unionByName(one).select("insert", "nm", "loci", F.inline_outer("places")).select(
         "insert", "chrom", "start",
-        (F.col("start") + F.col("n") - 1).alias("end"),
+        (F.col("start") + bases - 1).alias("end"),
         "strand",
-        F.col("nm").cast("int"),
-        (F.col("n") - 2 * F.col("nm")).cast("int").alias("score"),
+        "nm",
+        (bases - 2 * F.col("nm")).cast("int").alias("score"),
         "loci",
     )
 
 
 def accepted(placements: DataFrame, max_loci: int = MAX_LOCI) -> DataFrame:
-    """Placements of inserts with at most ``max_loci`` best placements; ``nh`` is that count."""
+    """Placements of inserts with at most ``max_loci`` best placements; ``nh`` is that count.
+
+    ``max_loci`` is at most that of :func:`place_inserts`.
+    """
     return placements.filter(F.col("loci") <= max_loci).withColumn("nh", F.col("loci").cast("int")).drop("loci")
 
 

@@ -38,7 +38,7 @@ WHERE NOT c.hdr AND c.text <> ''
 
 
 def placements(spark: SparkSession, folder: str) -> DataFrame:
-    """All best placements of the distinct trimmed inserts, with their locus count."""
+    """The best placements of the distinct trimmed inserts, with their locus count."""
     return align.place_inserts(trimmed_inserts(spark, folder), genome_chunks(spark, folder))
 
 
@@ -59,7 +59,7 @@ def with_outcome(inserts: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def reads_and_placements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct reads with their inserts, and all best placements of those; both written once."""
+    """Distinct reads with their inserts, and the best placements of those; both written once."""
     reads = cut_lineage(trimmed_reads(spark, folder).select("run_id", "read_id", "insert", "insert_len"))
     kept = reads.filter(F.col("insert_len") >= MIN_INSERT)
     return reads, cut_lineage(align.place_inserts(kept, genome_chunks(spark, folder)))

@@ -108,3 +108,26 @@ def test_only_positions_with_a_seed_are_moved(spark):
     assert {r.start for r in moved} >= set(range(1001, 2001))
     assert len(moved) < 0.03 * len(genome)
     assert all(r.window == genome[r.start - 1 : r.start + 19] for r in moved)
+
+
+def test_copies_of_a_repeat_are_compared_once(spark):
+    rng = random.Random(11)
+    unit = "".join(rng.choices("ACGT", k=90))  # made up, as are the bases between its copies
+    genome = "".join(unit + "".join(rng.choices("ACGT", k=60)) for _ in range(60))
+    chunks = spark.createDataFrame([("chrT", 0, genome)], "chrom string, offset long, seq string")
+    blocks = genome_blocks(chunks, block=align.BLOCK, overlap=256).withColumn("seq", F.col("seq").cast("binary"))
+    other = {"A": "C", "C": "G", "G": "T", "T": "A"}
+    near = [unit[5 : 5 + i] + other[unit[5 + i]] + unit[6 + i : 35] for i in range(30)]
+    queries = spark.createDataFrame([(t,) for t in near], "insert string").selectExpr("insert", "'+' strand", "insert q", "length(insert) n")
+    texts = align.candidate_texts(blocks, queries, align.ONE_MISMATCH_SEEDS, True, 30, align.MAX_LOCI).collect()
+    assert {r.insert for r in texts} == set(near)
+    assert len(texts) <= len(align.ONE_MISMATCH_SEEDS) * len(near)
+    assert all(r.copies == 60 and r.places is None for r in texts)
+
+    # The last bases of a copy and the first ones after it stand in one place only.
+    inserts = spark.createDataFrame([(t,) for t in [*near, genome[70:100], unit[:30]]], "insert string")
+    placed = align.place_inserts(inserts, chunks).collect()
+    assert {(r.insert, r.start, r.nm, r.loci) for r in placed} == {
+        *((t, None, 1, 60) for t in near), (unit[:30], None, 0, 60), (genome[70:100], 71, 0, 1)
+    }
+    assert len(placed) == len(near) + 2
