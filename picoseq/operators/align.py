@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from picoseq.functions.dna import revcomp
@@ -175,20 +175,24 @@ def candidate_texts(
 ) -> DataFrame:
     """Texts of the genome that agree with a query in at least one seed.
 
-    ``queries`` has (insert, strand, q, n) and is read several times. Returns these with
-    ``seed`` (its number), ``window`` (the genome's bases under the query), ``copies`` and
-    ``places``, the ``chrom`` and ``start`` of each copy, or null if there are more than
-    ``max_places``. A text that goes on differently in the genome can come in several rows.
+    ``queries`` has ``strand`` and ``q``, the bases of an insert as they read on '+', and is read
+    several times. Returns these with the ``insert``, its length ``n``, ``seed`` (its number),
+    ``window`` (the genome's bases under the query), ``copies`` and ``places``, the ``chrom``
+    and ``start`` of each copy, or null if there are more than ``max_places``. A text that goes on differently in the genome can come in several rows.
     Seeds with an unknown base find nothing. With ``small`` the seeds are broadcast.
     ``longest`` is the greatest length of a query, if known.
     """
     texts = (f"concat({', '.join(f'substr(q, {first + 1}, {size})' for first, size in seed)})" for seed in seeds)
-    keys = queries.select("*", F.posexplode(F.expr(f"array({', '.join(texts)})")).alias("seed", "_bases"))
-    keys = keys.filter(F.col("_bases").rlike(f"^[ACGT]{{{SEED_BASES}}}$")).withColumn(
-        "key",
-        F.shiftleft(F.col("seed").cast("long"), 2 * SEED_BASES)
-        + F.conv(F.translate("_bases", "ACGT", "0123"), 4, 10).cast("long"),
-    ).drop("_bases")
+    # Each query moves once for every seed, so what follows from its bases is derived again afterwards.
+    keys = queries.select("strand", "q", F.posexplode(F.expr(f"array({', '.join(texts)})")).alias("_seed", "_bases"))
+    keys = keys.filter(F.col("_bases").rlike(f"^[ACGT]{{{SEED_BASES}}}$")).select(
+        "strand",
+        "q",
+        (
+            F.shiftleft(F.col("_seed").cast("long"), 2 * SEED_BASES)
+            + F.conv(F.translate("_bases", "ACGT", "0123"), 4, 10).cast("long")
+        ).alias("key"),
+    )
     ahead = longest if longest and longest <= AHEAD else 0
     found = seed_positions(blocks, keys, seeds, ahead)
     keys = F.broadcast(keys) if small else keys
@@ -200,14 +204,21 @@ def candidate_texts(
         )
         if max_places is not None:
             found = found.withColumn("places", F.when(F.col("copies") <= max_places, F.col("places")))
-        found = found.join(keys, "key").withColumn("window", F.expr("substr(window, 1, n)"))
+        found = found.join(keys, "key").withColumn("window", F.expr("substr(window, 1, length(q))"))
     else:
-        window = F.expr("CAST(substr(seq, CAST(start - block_start AS INT), n) AS STRING)")
+        window = F.expr("CAST(substr(seq, CAST(start - block_start AS INT), length(q)) AS STRING)")
         found = found.drop("window").join(keys, "key").join(blocks, ["chrom", "block_id"]).withColumns(
             {"window": window, "copies": F.lit(1).cast("long"), "places": F.array(place)}
         )
-    return found.select("insert", "strand", "q", "n", "seed", "window", "copies", "places").filter(
-        F.length("window") == F.col("n")
+    return found.filter("length(window) = length(q)").select(
+        F.when(F.col("strand") == "+", F.col("q")).otherwise(revcomp("q")).alias("insert"),
+        "strand",
+        "q",
+        F.length("q").alias("n"),
+        F.shiftright("key", 2 * SEED_BASES).cast("int").alias("seed"),
+        "window",
+        "copies",
+        "places",
     )
 
 
@@ -240,8 +251,7 @@ def place_inserts(inserts: DataFrame, chunks: DataFrame, max_loci: int = MAX_LOC
 
     def found(queries: DataFrame, seeds: list[list[tuple[int, int]]]) -> DataFrame:
         small = 2 * len(seeds) * seed_bytes <= SEED_BROADCAST_BYTES
-        queries = _queries(queries).withColumn("n", F.length("q"))
-        return candidate_texts(blocks, queries, seeds, small, stats["longest"], max_loci)
+        return candidate_texts(blocks, _queries(queries), seeds, small, stats["longest"], max_loci)
 
     def placed(texts: DataFrame, nm: int) -> DataFrame:
         """Per insert: ``loci``, and the places with their strands unless there are too many."""
@@ -282,14 +292,12 @@ def accepted(placements: DataFrame, max_loci: int = MAX_LOCI) -> DataFrame:
     return placements.filter(F.col("loci") <= max_loci).withColumn("nh", F.col("loci").cast("int")).drop("loci")
 
 
-def insert_outcomes(inserts: DataFrame, placements: DataFrame, min_len: int = 15, max_loci: int = MAX_LOCI) -> DataFrame:
-    """Per insert: 'too_short', 'unique', 'multi', 'too_many' or 'unmapped', with its locus count."""
-    loci = placements.select("insert", "loci").distinct()
-    return inserts.select("insert").distinct().join(loci, "insert", "left").withColumn(
-        "outcome",
+def outcome(min_len: int = 15, max_loci: int = MAX_LOCI) -> Column:
+    """'too_short', 'unique', 'multi', 'too_many' or 'unmapped' for an ``insert`` with its ``loci``, null if it has no placement."""
+    return (
         F.when(F.length("insert") < min_len, "too_short")
-        .when(F.col("loci").isNull(), "unmapped")
+        .when(F.col("insert").isNotNull() & F.col("loci").isNull(), "unmapped")
         .when(F.col("loci") == 1, "unique")
         .when(F.col("loci") <= max_loci, "multi")
-        .otherwise("too_many"),
+        .when(F.col("loci") > max_loci, "too_many")
     )

@@ -51,11 +51,8 @@ def align_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_outcome(inserts: DataFrame, placed: DataFrame) -> DataFrame:
     """Add the alignment ``outcome`` to rows carrying ``insert`` and ``insert_len``."""
-    kept = inserts.filter(F.col("insert_len") >= MIN_INSERT)
-    outcome = align.insert_outcomes(kept, placed).select("insert", "outcome")
-    return spread_join(inserts, outcome, "insert", "left").withColumn(
-        "outcome", F.when(F.col("insert_len") < MIN_INSERT, "too_short").otherwise(F.col("outcome"))
-    )
+    loci = placed.select("insert", "loci").distinct()
+    return spread_join(inserts, loci, "insert", "left").withColumn("outcome", align.outcome(MIN_INSERT)).drop("loci")
 
 
 def reads_and_placements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -60,17 +60,20 @@ def genome_blocks(chunks: DataFrame, block: int = BLOCK, overlap: int = 256) ->
         (F.col("offset") + F.col("_i") * piece).alias("offset"),
         F.expr(f"substr(seq, _i * {piece} + 1, {piece})").alias("seq"),
     )
-    grouped = chunks.withColumn("block_id", F.floor(F.col("offset") / F.lit(block)).cast("long")).groupBy(
-        "chrom", "block_id"
-    ).agg(
-        F.min("offset").alias("block_start"),
-        F.array_sort(F.collect_list(F.struct("offset", "seq"))).alias("_parts"),
-    )
-    cores = grouped.select(
-        "chrom", "block_id", "block_start",
-        F.array_join(F.transform("_parts", lambda p: p["seq"]), "").alias("core"),
-    )
-    nxt = cores.select(
+    chunks = chunks.withColumn("block_id", F.floor(F.col("offset") / F.lit(block)).cast("long"))
+
+    def joined(pieces: DataFrame) -> DataFrame:
+        parts = pieces.groupBy("chrom", "block_id").agg(
+            F.min("offset").alias("block_start"),
+            F.array_sort(F.collect_list(F.struct("offset", "seq"))).alias("_parts"),
+        )
+        text = F.array_join(F.transform("_parts", lambda p: p["seq"]), "")
+        return parts.select("chrom", "block_id", "block_start", text.alias("core"))
+
+    cores = joined(chunks)
+    # A block's first piece starts less than a piece after the block's border.
+    first = chunks.filter(F.col("offset") - F.col("block_id") * block < piece + overlap)
+    nxt = joined(first).select(
         "chrom",
         (F.col("block_id") - 1).alias("block_id"),
         F.substring("core", 1, overlap).alias("_ext"),

@@ -131,3 +131,23 @@ def test_copies_of_a_repeat_are_compared_once(spark):
         *((t, None, 1, 60) for t in near), (unit[:30], None, 0, 60), (genome[70:100], 71, 0, 1)
     }
     assert len(placed) == len(near) + 2
+
+
+@pytest.mark.parametrize("ahead", [0, 40], ids=["windows from blocks", "carried windows"])
+def test_queries_move_without_what_their_bases_tell(spark, ahead):
+    rng = random.Random(12)
+    genome = "".join(rng.choices("ACGT", k=3000))  # made up
+    blocks = spark.createDataFrame([("chrT", 0, 0, len(genome), genome.encode())], "chrom string, block_id long, block_start long, core_len int, seq binary")
+    queries = spark.createDataFrame([("+", genome[100:130]), ("-", genome[500:540])], "strand string, q string")
+    texts = align.candidate_texts(blocks, queries, align.ONE_MISMATCH_SEEDS, False, ahead)
+    assert {(r.insert, r.strand, r.n, r.seed, r.window == r.q) for r in texts.collect()} == {
+        row for i in range(5) for row in ((genome[100:130], "+", 30, i, True), (revcomp(genome[500:540]), "-", 40, i, True))
+    }
+
+
+def test_outcomes_of_reads(spark):
+    inserts = ["A" * 14, "C" * 20, "G" * 20, "T" * 20, "AC" * 10, None]
+    reads = spark.createDataFrame([(t, t and len(t)) for t in inserts], "insert string, insert_len int")
+    placed = spark.createDataFrame([("C" * 20, 1), ("G" * 20, 2), ("G" * 20, 2), ("T" * 20, 51)], "insert string, loci long")
+    got = [(r.insert, r.outcome) for r in alignment.with_outcome(reads, placed).collect()]
+    assert sorted(got, key=str) == sorted(zip(inserts, ["too_short", "unique", "multi", "too_many", "unmapped", None]), key=str)
